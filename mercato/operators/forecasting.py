@@ -1,0 +1,232 @@
+"""Seasonal ARIMA forecasting of many series as Spark jobs.
+
+Series are prepared with DataFrame operators (``series``), then each series is
+fitted inside ``groupBy(keys).applyInPandas``: one group holds one series of daily
+totals, whose length is bounded by the calendar, not by the number of stores. The
+result is a model table, one row per series, holding orders, coefficients, scalers
+and the end state; forecasts are a second grouped pass over the model rows joined to
+the steps to forecast. A series that is too short or fails gets a status and an
+error instead of stopping the job.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from mercato.operators import sarima as SA
+from mercato.operators import series as S
+
+
+@dataclass(frozen=True)
+class ForecastConfig:
+    """What a forecasting job does to each series."""
+
+    name: str = "all_families"
+    drop_zeros: bool = True
+    adf: bool = True
+    scale_y: bool = True
+    scale_x: bool = True
+    max_p: int = 5
+    max_q: int = 5
+    max_P: int = 2
+    max_Q: int = 2
+    m: int = 7
+    n_valid: int = 14
+    search_exog: bool = True
+
+
+# The job variants: every family with scaling and diagnostics; every family unscaled
+# keeping zero days; the early cached job with small orders; and the one-family job.
+ALL_FAMILIES = ForecastConfig()
+ALL_UNSCALED = ForecastConfig(name="all_unscaled", drop_zeros=False, adf=False, scale_y=False, scale_x=False)
+EARLY_CACHED = ForecastConfig(name="early_cached", drop_zeros=False, adf=False, scale_y=False, scale_x=False,
+                              max_p=3, max_q=3, max_P=1, max_Q=1, search_exog=False)
+SINGLE_FAMILY = ForecastConfig(name="single_family", scale_y=False)
+
+
+def config_json(cfg: ForecastConfig) -> str:
+    return json.dumps(asdict(cfg), sort_keys=True)
+
+
+def prepared(history: DataFrame, keys, cfg: ForecastConfig) -> DataFrame:
+    """Daily series per key, zero days dropped when the configuration says so, split
+    into training rows and the hold-out."""
+    daily = S.aggregate_series(history, keys)
+    if cfg.drop_zeros:
+        daily = S.drop_zero_periods(daily)
+    return S.holdout_split(daily, keys, cfg.n_valid)
+
+
+def _key_fields(df: DataFrame, keys) -> list[T.StructField]:
+    return [df.schema[k] for k in keys]
+
+
+MODEL_FIELDS = [
+    T.StructField("config", T.StringType()), T.StructField("status", T.StringType()),
+    T.StructField("error", T.StringType()), T.StructField("train_rows", T.IntegerType()),
+    T.StructField("last_train_date", T.DateType()),
+    T.StructField("p", T.IntegerType()), T.StructField("d", T.IntegerType()), T.StructField("q", T.IntegerType()),
+    T.StructField("sp", T.IntegerType()), T.StructField("sd", T.IntegerType()), T.StructField("sq", T.IntegerType()),
+    T.StructField("m", T.IntegerType()),
+    T.StructField("names", T.ArrayType(T.StringType())), T.StructField("params", T.ArrayType(T.DoubleType())),
+    T.StructField("se", T.ArrayType(T.DoubleType())), T.StructField("sigma2", T.DoubleType()),
+    T.StructField("llf", T.DoubleType()), T.StructField("aic", T.DoubleType()), T.StructField("bic", T.DoubleType()),
+    T.StructField("nobs", T.IntegerType()), T.StructField("ljung_box", T.DoubleType()),
+    T.StructField("u_tail", T.ArrayType(T.DoubleType())), T.StructField("e_tail", T.ArrayType(T.DoubleType())),
+    T.StructField("y_mean", T.DoubleType()), T.StructField("y_scale", T.DoubleType()),
+    T.StructField("x_mean", T.DoubleType()), T.StructField("x_scale", T.DoubleType()),
+    T.StructField("adf_stat", T.DoubleType()), T.StructField("adf_pvalue", T.DoubleType()),
+    T.StructField("n_models", T.IntegerType()), T.StructField("trace", T.StringType()),
+]
+
+
+def _scale(v: np.ndarray, on: bool):
+    if not on or len(v) == 0:
+        return 0.0, 1.0
+    mu, sd = float(np.mean(v)), float(np.std(v))
+    return mu, (sd if sd > 0 else 1.0)
+
+
+def _fit_one(pdf: pd.DataFrame, keys, cfg: ForecastConfig, fixed_order=None) -> dict:
+    pdf = pdf.sort_values("date")
+    row = {k: pdf[k].iloc[0] for k in keys}
+    row.update(config=config_json(cfg), train_rows=len(pdf), last_train_date=pdf["date"].iloc[-1], m=cfg.m)
+    sales = pdf["sales"].to_numpy(dtype=float)
+    x = pdf["onpromo"].to_numpy(dtype=float)
+    try:
+        if np.any(sales <= -1):
+            raise ValueError("sales at or below -1: log undefined")
+        if cfg.adf:
+            res = SA.adf(sales)
+            if res is not None:
+                row.update(adf_stat=float(res[0]), adf_pvalue=float(res[1]))
+        y = np.log1p(sales)
+        ym, ys = _scale(y, cfg.scale_y)
+        xm, xs = _scale(x, cfg.scale_x)
+        y_s, x_s = (y - ym) / ys, (x - xm) / xs
+        if fixed_order is None:
+            d, D = SA.choose_differencing(y_s, cfg.m)
+            search_x = x_s if cfg.search_exog else np.zeros_like(x_s)
+            best, trace = SA.stepwise(y_s, search_x, d, D, cfg.m, cfg.max_p, cfg.max_q, cfg.max_P, cfg.max_Q)
+            if best is None:
+                raise ValueError("no candidate order could be fitted")
+            order = best.order
+        else:
+            p, d, q, P, D, Q = fixed_order
+            order, trace = (p, q, P, Q, cfg.m), []
+        f = SA.fit(y_s, x_s, order, d, D)
+        if not np.all(np.isfinite(f.params)):
+            raise ValueError("non-finite coefficients")
+        p, q, P, Q, m = order
+        row.update(status="ok", p=p, d=d, q=q, sp=P, sd=D, sq=Q, names=f.names, params=f.params.tolist(),
+                   se=[float(v) for v in f.se], sigma2=f.sigma2, llf=f.llf, aic=f.aic, bic=f.bic, nobs=f.nobs,
+                   ljung_box=SA.ljung_box(f.resid), u_tail=f.u_tail.tolist(), e_tail=f.e_tail.tolist(),
+                   y_mean=ym, y_scale=ys, x_mean=xm, x_scale=xs, n_models=len(trace), trace=json.dumps(trace))
+    except Exception as exc:  # one series failing must not stop the others
+        row.update(status="failed", error=f"{type(exc).__name__}: {exc}")
+    return row
+
+
+def fit_models(split: DataFrame, keys, cfg: ForecastConfig, fixed_order=None) -> DataFrame:
+    """One model row per series from its training rows (``holdout_split`` output).
+
+    Series shorter than ``n_valid + 1`` rows never reach here; every other series
+    gets a row, with ``status`` ``ok`` or ``failed`` and the error."""
+    keys = list(keys)
+    train = split.filter(F.col("role") == "train").select(*keys, "date", "sales", "onpromo")
+    schema = T.StructType(_key_fields(train, keys) + MODEL_FIELDS)
+    names = [f.name for f in schema.fields]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        row = _fit_one(pdf, keys, cfg, fixed_order)
+        return pd.DataFrame([{n: row.get(n) for n in names}])
+
+    # Each group is one series; spread the series over the cluster rather than letting
+    # adaptive execution pack these small-but-costly groups into one task.
+    n_parts = max(1, split.sparkSession.sparkContext.defaultParallelism)
+    return train.repartition(n_parts, *keys).groupBy(*keys).applyInPandas(run, schema)
+
+
+def forecast(models: DataFrame, steps: DataFrame, keys) -> DataFrame:
+    """Forecast rows ``(keys, step, onpromo)`` from the model rows: ``y_log`` on the
+    log scale and ``predicted`` in sales units. Steps count from the end of training."""
+    keys = list(keys)
+    cols = ["params", "p", "d", "q", "sp", "sd", "sq", "m", "u_tail", "e_tail", "y_mean", "y_scale", "x_mean", "x_scale"]
+    ok = models.filter(F.col("status") == "ok").select(*keys, *cols)
+    j = steps.select(*keys, "step", "onpromo").join(ok, keys)
+    schema = T.StructType(_key_fields(steps, keys) + [
+        T.StructField("step", T.IntegerType()), T.StructField("y_log", T.DoubleType()),
+        T.StructField("predicted", T.DoubleType())])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("step")
+        first = pdf.iloc[0]
+        order = (int(first["p"]), int(first["q"]), int(first["sp"]), int(first["sq"]), int(first["m"]))
+        horizon = int(pdf["step"].max())
+        x_by_step = dict(zip(pdf["step"].astype(int), pdf["onpromo"].astype(float)))
+        x_path = np.array([x_by_step.get(s, 0.0) for s in range(1, horizon + 1)])
+        x_s = (x_path - first["x_mean"]) / first["x_scale"]
+        y_s = SA.forecast(first["params"], order, int(first["d"]), int(first["sd"]), first["u_tail"], first["e_tail"], x_s)
+        y_log = y_s * first["y_scale"] + first["y_mean"]
+        out = pd.DataFrame({k: first[k] for k in keys}, index=range(len(pdf)))
+        out["step"] = pdf["step"].astype("int32").to_numpy()
+        out["y_log"] = y_log[pdf["step"].astype(int).to_numpy() - 1]
+        out["predicted"] = np.expm1(out["y_log"])
+        return out
+
+    return j.groupBy(*keys).applyInPandas(run, schema)
+
+
+def holdout_metrics(split: DataFrame, models: DataFrame, keys) -> DataFrame:
+    """RMSE, MAE, R² and MAPE of each model on its hold-out rows."""
+    from mercato.operators import metrics as M
+
+    keys = list(keys)
+    hold = split.filter(F.col("role") == "holdout").select(*keys, "date", "step", "onpromo", F.col("sales").alias("actual"))
+    fc = forecast(models, hold, keys)
+    aligned = hold.join(fc, [*keys, "step"])
+    return aligned.groupBy(*keys).agg(
+        M.rmse("actual").alias("rmse"), M.mae("actual").alias("mae"), M.r2("actual").alias("r2"),
+        M.mape("actual").alias("mape"), M.zero_actuals("actual").alias("mape_skipped"),
+        F.count(F.lit(1)).alias("n_holdout"),
+    )
+
+
+def future_steps(future: DataFrame, keys) -> DataFrame:
+    return S.aggregate_future(future, keys).select(*keys, "date", "step", "onpromo")
+
+
+def attach(future: DataFrame, fc: DataFrame, keys) -> DataFrame:
+    """Every future store row with the forecast of its series for its date."""
+    return future.select("id", "date", "store_nbr", "family").join(
+        fc.select(*keys, "date", F.col("predicted").alias("predicted_sales")), [*keys, "date"])
+
+
+def summaries(models: DataFrame, keys) -> DataFrame:
+    """One row per model coefficient with its standard error and z value, and the
+    model's likelihood, information criteria and residual diagnostics."""
+    keys = list(keys)
+    ok = models.filter(F.col("status") == "ok")
+    z = F.arrays_zip(F.col("names").alias("term"), F.col("params").alias("coef"), F.col("se").alias("std_err"))
+    ex = ok.select(*keys, "p", "d", "q", "sp", "sd", "sq", "m", "llf", "aic", "bic", "sigma2", "nobs", "ljung_box",
+                   F.inline(z))
+    return ex.withColumn("z", F.try_divide(F.col("coef"), F.col("std_err")))
+
+
+def model_exists_for(models: DataFrame, history_models: DataFrame, keys) -> DataFrame:
+    """Stored model rows that still match a series: same keys, configuration and last
+    training date."""
+    return history_models.join(models.select(*keys, "config", "last_train_date"), [*keys, "config", "last_train_date"],
+                               "left_semi")
+
+
+def isfinite(x) -> bool:
+    return x is not None and math.isfinite(x)

@@ -132,48 +132,52 @@ def downsample(df: DataFrame, key: str, label: str, caps: dict, keep, seed: int
     return ranked.filter(cap.isNull() | (F.col("rank") < cap)).drop("rank")
 
 
-def swap_words(text, seed_hash1: Column, seed_hash2: Column, max_swaps: int = 2) -> Column:
-    """Swap up to ``min(max_swaps, n // 3)`` distinct, seeded positions in turn with
-    their right neighbour (a position on the last word does nothing); texts under three
-    words are returned unchanged. Words are split on white space and rejoined with
-    single spaces.
-
-    Two swaps applied in turn are one permutation of positions, so the result is a
-    single ``transform`` reading the original word array."""
-    t = F.col(text) if isinstance(text, str) else text
-    w = TX.words(t)
-    n = F.size(w)
-    k = F.least(F.lit(max_swaps), F.floor(n / 3))
-    p1 = F.pmod(seed_hash1, F.greatest(n, F.lit(1)))
+def swap_words(df: DataFrame, text: str, out: str, seed_hash1: Column, seed_hash2: Column,
+               max_swaps: int = 2) -> DataFrame:
+    """Add ``out``: the text with up to ``min(max_swaps, n // 3)`` distinct, seeded
+    positions swapped in turn with their right neighbour (a position on the last word
+    does nothing); texts under three words are kept unchanged. Words are split on
+    white space and rejoined with single spaces.
+
+    The word array and the positions are computed once as columns; two swaps applied
+    in turn are one permutation of positions, so the result is a single ``transform``
+    that reads the stored word array."""
+    t = F.col(text)
+    staged = df.withColumn("_w", TX.words(t)).withColumn("_n", F.size("_w"))
+    n = F.col("_n")
+    staged = staged.withColumn("_k", F.least(F.lit(max_swaps), F.floor(n / 3)))
+    staged = staged.withColumn("_p1", F.pmod(seed_hash1, F.greatest(n, F.lit(1))))
     raw2 = F.pmod(seed_hash2, F.greatest(n - 1, F.lit(1)))
-    p2 = F.when(raw2 >= p1, raw2 + 1).otherwise(raw2)
+    staged = staged.withColumn("_p2", F.when(raw2 >= F.col("_p1"), raw2 + 1).otherwise(raw2))
 
     def through(i: Column, p: Column, active: Column) -> Column:
         live = active & (p < n - 1)
         return F.when(live & (i == p), i + 1).when(live & (i == p + 1), i - 1).otherwise(i)
 
     def pick(x: Column, i: Column) -> Column:
-        j = through(through(i, p2, k >= 2), p1, k >= 1)
-        return F.element_at(w, (j + 1).cast("int"))
+        j = through(through(i, F.col("_p2"), F.col("_k") >= 2), F.col("_p1"), F.col("_k") >= 1)
+        return F.element_at(F.col("_w"), (j + 1).cast("int"))
 
-    swapped = F.array_join(F.transform(w, pick), " ")
-    return F.when(n < 3, t).otherwise(swapped)
+    swapped = F.array_join(F.transform("_w", pick), " ")
+    return staged.withColumn(out, F.when(n < 3, t).otherwise(swapped)).drop("_w", "_n", "_k", "_p1", "_p2")
 
 
-def insert_term(text, seed_hash1: Column, seed_hash2: Column, terms=LX.INSERTION_TERMS) -> dict[str, Column]:
-    """Insert one seeded term at a seeded position 0..n (ends included) when the text
-    has more than three words. Returns ``augmented`` and ``inserted``."""
-    t = F.col(text) if isinstance(text, str) else text
-    w = TX.words(t)
-    n = F.size(w)
+def insert_term(df: DataFrame, text: str, seed_hash1: Column, seed_hash2: Column,
+                terms=LX.INSERTION_TERMS) -> DataFrame:
+    """Add ``augmented`` and ``inserted``: one seeded term at a seeded position 0..n
+    (ends included) when the text has more than three words."""
+    t = F.col(text)
+    staged = df.withColumn("_w", TX.words(t)).withColumn("_n", F.size("_w"))
+    w, n = F.col("_w"), F.col("_n")
     term = F.element_at(F.array(*[F.lit(x) for x in terms]), (F.pmod(seed_hash1, F.lit(len(terms))) + 1).cast("int"))
-    pos = F.pmod(seed_hash2, n + 1).cast("int")
-    before = F.slice(w, 1, pos)
-    after = F.slice(w, pos + 1, F.greatest(n - pos, F.lit(0)))
-    grown = F.concat(before, F.array(term), after)
+    staged = staged.withColumn("_pos", F.pmod(seed_hash2, n + 1).cast("int")).withColumn("_term", term)
+    pos = F.col("_pos")
+    grown = F.concat(F.slice(w, 1, pos), F.array(F.col("_term")), F.slice(w, pos + 1, F.greatest(n - pos, F.lit(1))))
     do = n > 3
-    augmented = F.when(t.isNull(), F.lit(None).cast("string")).when(do, F.array_join(grown, " ")).otherwise(F.array_join(w, " "))
-    return {"augmented": augmented, "inserted": F.when(do, term)}
+    augmented = (F.when(t.isNull(), F.lit(None).cast("string"))
+                 .when(do, F.array_join(grown, " ")).otherwise(F.array_join(w, " ")))
+    return staged.withColumn("augmented", augmented).withColumn("inserted", F.when(do, F.col("_term"))).drop(
+        "_w", "_n", "_pos", "_term")
 
 
 OVERSAMPLE_CHUNK = 100_000
@@ -205,6 +209,7 @@ def oversample(df: DataFrame, key: str, label: str, text: str, grow=("negative",
     src = ranked.join(draws, [label, "rank"])
     h1 = seeded_hash(seed, label, "draw", F.lit(1))
     h2 = seeded_hash(seed, label, "draw", F.lit(2))
-    extra = src.select(key, label, swap_words(text, h1, h2).alias(text), F.lit(True).alias("augmented"))
+    extra = swap_words(src, text, "_swapped", h1, h2).select(
+        key, label, F.col("_swapped").alias(text), F.lit(True).alias("augmented"))
     base = df.select(key, label, text, F.lit(False).alias("augmented"))
     return base.unionByName(extra)

@@ -1,0 +1,386 @@
+"""Per-series numerics for seasonal ARIMA with a regressor, used inside grouped pandas
+functions: one call handles one series (a family's daily totals: about 1,650 values
+whatever the number of stores), and Spark runs the series in parallel.
+
+* ``adf``: augmented Dickey-Fuller test with lag chosen by AIC on a common sample,
+  MacKinnon p-value and critical values.
+* ``choose_differencing``: seasonal differencing when the seasonal strength is high,
+  then ordinary differencing while a KPSS test rejects level stationarity.
+* ``fit``: regression with multiplicative seasonal ARMA errors, estimated by
+  conditional sum of squares with a Levenberg-Marquardt loop; standard errors from
+  the Gauss-Newton approximation.
+* ``stepwise``: stepwise AIC search over orders (Hyndman and Khandakar 2008).
+* ``forecast``: point forecasts from the stored end state, with future regressors.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+# MacKinnon (1994) response surface for the p-value of the ADF t-statistic with a
+# constant, and MacKinnon (2010) critical-value polynomials c0 + c1/n + c2/n^2 + c3/n^3
+# for 1 %, 5 % and 10 %.
+ADF_TAU_MIN, ADF_TAU_MAX, ADF_TAU_STAR = -18.83, 2.74, -1.61
+ADF_SMALLP = (2.1659, 1.4412, 0.038269)
+ADF_LARGEP = (1.7339, 0.93202, -0.12745, -0.010368)
+ADF_CRIT = {
+    "1%": (-3.43035, -6.5393, -16.786, -79.433),
+    "5%": (-2.86154, -2.8903, -4.234, -40.040),
+    "10%": (-2.56677, -1.5384, -2.809, 0.0),
+}
+KPSS_CRIT_5 = 0.463
+SEASONAL_STRENGTH_LIMIT = 0.64
+
+
+def _norm_cdf(z: float) -> float:
+    return 0.5 * (1.0 + math.erf(z / math.sqrt(2.0)))
+
+
+def adf_pvalue(tau: float) -> float:
+    if tau > ADF_TAU_MAX:
+        return 1.0
+    if tau < ADF_TAU_MIN:
+        return 0.0
+    if tau <= ADF_TAU_STAR:
+        c = ADF_SMALLP
+        return _norm_cdf(c[0] + c[1] * tau + c[2] * tau * tau)
+    c = ADF_LARGEP
+    return _norm_cdf(c[0] + c[1] * tau + c[2] * tau ** 2 + c[3] * tau ** 3)
+
+
+def adf_critical(n: int) -> dict:
+    return {k: c[0] + c[1] / n + c[2] / n ** 2 + c[3] / n ** 3 for k, c in ADF_CRIT.items()}
+
+
+def _ols(yv: np.ndarray, xm: np.ndarray):
+    beta, *_ = np.linalg.lstsq(xm, yv, rcond=None)
+    resid = yv - xm @ beta
+    return beta, float(resid @ resid)
+
+
+def _adf_design(y: np.ndarray, k: int, start: int):
+    dy = np.diff(y)
+    rows = np.arange(start, len(dy))
+    cols = [np.ones(len(rows)), y[rows]]
+    for j in range(1, k + 1):
+        cols.append(dy[rows - j])
+    return dy[rows], np.column_stack(cols)
+
+
+def adf(y: np.ndarray):
+    """ADF test with a constant. Returns ``(stat, pvalue, lags, nobs, crit)`` or None
+    when the series is too short."""
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    maxlag = min(int(math.ceil(12.0 * (n / 100.0) ** 0.25)), n // 2 - 2)
+    if maxlag < 0:
+        return None
+    best_k, best_aic = 0, None
+    for k in range(maxlag + 1):
+        yv, xm = _adf_design(y, k, maxlag)
+        if len(yv) <= xm.shape[1]:
+            continue
+        _, ssr = _ols(yv, xm)
+        nobs = len(yv)
+        llf = -nobs / 2.0 * (math.log(2 * math.pi * max(ssr, 1e-300) / nobs) + 1)
+        aic = -2 * llf + 2 * xm.shape[1]
+        if best_aic is None or aic < best_aic:
+            best_k, best_aic = k, aic
+    yv, xm = _adf_design(y, best_k, best_k)
+    nobs, npar = xm.shape
+    if nobs <= npar:
+        return None
+    beta, ssr = _ols(yv, xm)
+    sigma2 = ssr / (nobs - npar)
+    cov = sigma2 * np.linalg.pinv(xm.T @ xm)
+    se = math.sqrt(cov[1, 1]) if cov[1, 1] > 0 else float("nan")
+    stat = beta[1] / se if se and se == se else float("nan")
+    return stat, adf_pvalue(stat), best_k, nobs, adf_critical(nobs)
+
+
+def kpss(x: np.ndarray) -> float:
+    """KPSS level-stationarity statistic with a Newey-West variance
+    (lag ``trunc(3 sqrt(n) / 13)``)."""
+    x = np.asarray(x, dtype=float)
+    n = len(x)
+    e = x - x.mean()
+    s = np.cumsum(e)
+    lags = int(3 * math.sqrt(n) / 13)
+    var = e @ e / n
+    for j in range(1, lags + 1):
+        var += 2 * (1 - j / (lags + 1)) * (e[j:] @ e[:-j]) / n
+    return float(s @ s / (n * n * var)) if var > 0 else 0.0
+
+
+def seasonal_strength(x: np.ndarray, m: int) -> float:
+    """Strength of the period-``m`` pattern: 1 - var(remainder) / var(seasonal +
+    remainder), with a centred moving-average trend and position means as the
+    seasonal part."""
+    x = np.asarray(x, dtype=float)
+    n = len(x)
+    if n < 2 * m + 1:
+        return 0.0
+    kernel = np.ones(m) / m if m % 2 else np.r_[0.5, np.ones(m - 1), 0.5] / m
+    trend = np.convolve(x, kernel, mode="same")
+    half = len(kernel) // 2
+    trend[:half] = np.nan
+    trend[n - half:] = np.nan
+    detr = x - trend
+    pos = np.arange(n) % m
+    season = np.array([np.nanmean(detr[pos == i]) for i in range(m)])
+    season -= season.mean()
+    rem = detr - season[pos]
+    ok = ~np.isnan(rem)
+    denom = np.var(detr[ok])
+    return float(max(0.0, 1 - np.var(rem[ok]) / denom)) if denom > 0 else 0.0
+
+
+def difference(x: np.ndarray, d: int, D: int, m: int) -> np.ndarray:
+    x = np.asarray(x, dtype=float)
+    for _ in range(D):
+        x = x[m:] - x[:-m]
+    for _ in range(d):
+        x = np.diff(x)
+    return x
+
+
+def choose_differencing(y: np.ndarray, m: int = 7, max_d: int = 2, max_D: int = 1):
+    """``(d, D)``: seasonal differencing when the seasonal strength reaches 0.64,
+    then ordinary differencing while KPSS exceeds its 5 % critical value."""
+    y = np.asarray(y, dtype=float)
+    D = 0
+    while D < max_D and seasonal_strength(difference(y, 0, D, m), m) >= SEASONAL_STRENGTH_LIMIT:
+        D += 1
+    d = 0
+    while d < max_d:
+        z = difference(y, d, D, m)
+        if len(z) < 10 or np.allclose(z, z[0]) or kpss(z) <= KPSS_CRIT_5:
+            break
+        d += 1
+    return d, D
+
+
+def _lag_poly(coefs, m: int, sign: float) -> np.ndarray:
+    """``1 + sign * sum c_i B^(i m)`` as an array of coefficients."""
+    out = np.zeros(len(coefs) * m + 1)
+    out[0] = 1.0
+    for i, c in enumerate(coefs):
+        out[(i + 1) * m] = sign * c
+    return out
+
+
+def _polys(params: np.ndarray, order):
+    p, q, P, Q, m = order
+    phi, theta = params[1:1 + p], params[1 + p:1 + p + q]
+    sphi, stheta = params[1 + p + q:1 + p + q + P], params[1 + p + q + P:1 + p + q + P + Q]
+    ar = np.convolve(_lag_poly(phi, 1, -1.0), _lag_poly(sphi, m, -1.0))
+    ma = np.convolve(_lag_poly(theta, 1, 1.0), _lag_poly(stheta, m, 1.0))
+    return ar, ma
+
+
+def _roots_ok(poly: np.ndarray) -> bool:
+    nz = np.nonzero(np.abs(poly) > 0)[0]
+    if len(nz) <= 1:
+        return True
+    roots = np.roots(poly[: nz[-1] + 1][::-1])
+    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
+
+
+def _innovations(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    pa = len(ar) - 1
+    u = np.convolve(w, ar)[pa:len(w)] if pa else w.copy()
+    lags = [(j, c) for j, c in enumerate(ma) if j > 0 and c != 0.0]
+    if not lags:
+        return u
+    e = [0.0] * len(u)
+    uu = u.tolist()
+    for t in range(len(uu)):
+        s = uu[t]
+        for j, c in lags:
+            if t >= j:
+                s -= c * e[t - j]
+        e[t] = s
+    return np.asarray(e)
+
+
+class Fit:
+    """A fitted model: orders, parameters, likelihood and the end state forecasts
+    start from."""
+
+    def __init__(self, **kw):
+        self.__dict__.update(kw)
+
+
+def param_names(order) -> list[str]:
+    p, q, P, Q, m = order
+    return (["x"] + [f"ar.L{i}" for i in range(1, p + 1)] + [f"ma.L{i}" for i in range(1, q + 1)]
+            + [f"ar.S.L{m * i}" for i in range(1, P + 1)] + [f"ma.S.L{m * i}" for i in range(1, Q + 1)])
+
+
+def fit(y: np.ndarray, x: np.ndarray, order=(0, 0, 0, 0, 7), d: int = 0, D: int = 0, maxiter: int = 15) -> Fit:
+    """Conditional-sum-of-squares fit of ``y = beta x + u`` where the differenced
+    ``u`` follows a multiplicative seasonal ARMA. Non-stationary or non-invertible
+    candidates are rejected inside the search."""
+    p, q, P, Q, m = order
+    y = np.asarray(y, dtype=float)
+    x = np.asarray(x, dtype=float)
+    dy, dx = difference(y, d, D, m), difference(x, d, D, m)
+    if len(dy) < p + q + m * (P + Q) + 3:
+        raise ValueError("series too short for this order")
+    sxx = dx @ dx
+    beta0 = (dx @ dy) / sxx if sxx > 0 else 0.0
+    k = 1 + p + q + P + Q
+    bad = np.full(len(dy), 1e6)
+
+    def resid(theta: np.ndarray) -> np.ndarray:
+        ar, ma = _polys(theta, order)
+        if not (_roots_ok(ar) and _roots_ok(ma)):
+            return bad[: len(dy) - (len(ar) - 1)]
+        return _innovations(dy - theta[0] * dx, ar, ma)
+
+    theta = np.zeros(k)
+    theta[0] = beta0
+    r = resid(theta)
+    f = r @ r
+    lam = 1e-3
+    jac = None
+    for _ in range(maxiter):
+        h = 1e-6 * np.maximum(1.0, np.abs(theta))
+        jac = np.empty((len(r), k))
+        for i in range(k):
+            tp = theta.copy()
+            tp[i] += h[i]
+            jac[:, i] = (resid(tp) - r) / h[i]
+        g = jac.T @ r
+        hm = jac.T @ jac
+        improved = False
+        for _ in range(6):
+            try:
+                step = np.linalg.solve(hm + lam * np.diag(np.diag(hm) + 1e-12), -g)
+            except np.linalg.LinAlgError:
+                lam *= 10
+                continue
+            tn = theta + step
+            rn = resid(tn)
+            fn = rn @ rn
+            if fn < f:
+                done = (f - fn) < 1e-9 * max(f, 1e-12)
+                theta, r, f, lam, improved = tn, rn, fn, max(lam / 10, 1e-12), True
+                break
+            lam *= 10
+        if not improved or done:
+            break
+    n_e = len(r)
+    sigma2 = f / n_e
+    llf = -n_e / 2.0 * (math.log(2 * math.pi * max(sigma2, 1e-300)) + 1)
+    n_par = k + 1
+    if jac is None:
+        se = np.full(k, np.nan)
+    else:
+        cov = sigma2 * np.linalg.pinv(jac.T @ jac)
+        se = np.sqrt(np.clip(np.diag(cov), 0, None))
+    ar, ma = _polys(theta, order)
+    full_ar = np.convolve(ar, np.convolve(_diff_poly(d, 1), _diff_poly(D, m)))
+    u = y - theta[0] * x
+    state_len = len(full_ar) - 1
+    e_len = len(ma) - 1
+    resid_all = np.concatenate([np.zeros(max(0, len(y) - len(r))), r])
+    return Fit(order=order, d=d, D=D, params=theta, se=se, names=param_names(order), sigma2=sigma2, llf=llf,
+               aic=-2 * llf + 2 * n_par, bic=-2 * llf + n_par * math.log(n_e), nobs=n_e,
+               u_tail=u[len(u) - state_len:] if state_len else np.zeros(0),
+               e_tail=resid_all[len(resid_all) - e_len:] if e_len else np.zeros(0),
+               resid=r)
+
+
+def _diff_poly(n: int, lag: int) -> np.ndarray:
+    out = np.array([1.0])
+    step = np.zeros(lag + 1)
+    step[0], step[lag] = 1.0, -1.0
+    for _ in range(n):
+        out = np.convolve(out, step)
+    return out
+
+
+def forecast(params, order, d: int, D: int, u_tail, e_tail, x_future) -> np.ndarray:
+    """Point forecasts of y for each future regressor value, continuing from the end
+    state (future innovations zero)."""
+    params = np.asarray(params, dtype=float)
+    p, q, P, Q, m = order
+    ar, ma = _polys(params, order)
+    full_ar = np.convolve(ar, np.convolve(_diff_poly(d, 1), _diff_poly(D, m)))
+    u = list(np.asarray(u_tail, dtype=float))
+    e = list(np.asarray(e_tail, dtype=float))
+    na, nm = len(full_ar) - 1, len(ma) - 1
+    out = []
+    for xf in np.asarray(x_future, dtype=float):
+        val = 0.0
+        for i in range(1, na + 1):
+            val -= full_ar[i] * u[-i]
+        for j in range(1, nm + 1):
+            if ma[j] != 0.0 and len(e) >= j:
+                val += ma[j] * e[-j]
+        u.append(val)
+        e.append(0.0)
+        out.append(params[0] * xf + val)
+    return np.asarray(out)
+
+
+def ljung_box(resid: np.ndarray, lags: int = 10) -> float:
+    """Ljung-Box Q statistic of the residuals."""
+    r = np.asarray(resid, dtype=float)
+    r = r - r.mean()
+    n = len(r)
+    den = r @ r
+    if den == 0 or n <= lags:
+        return float("nan")
+    q = 0.0
+    for k in range(1, lags + 1):
+        rho = (r[k:] @ r[:-k]) / den
+        q += rho * rho / (n - k)
+    return float(n * (n + 2) * q)
+
+
+def stepwise(y, x, d: int, D: int, m: int = 7, max_p: int = 5, max_q: int = 5, max_P: int = 2, max_Q: int = 2,
+             max_models: int = 60, seasonal: bool = True):
+    """Stepwise AIC search from zero orders; failed candidates are ignored. Returns
+    the best fit and the trace ``[(p, q, P, Q, aic)]``."""
+    fits, trace = {}, []
+
+    def attempt(o):
+        p, q, P, Q = o
+        if o in fits or p < 0 or q < 0 or P < 0 or Q < 0 or p > max_p or q > max_q or P > max_P or Q > max_Q:
+            return
+        if len(fits) >= max_models:
+            return
+        try:
+            f = fit(y, x, (p, q, P, Q, m), d, D)
+            fits[o] = f if np.isfinite(f.aic) and f.sigma2 < 1e11 else None
+        except (ValueError, np.linalg.LinAlgError, FloatingPointError):
+            fits[o] = None
+        trace.append((p, q, P, Q, fits[o].aic if fits[o] is not None else float("nan")))
+
+    starts = [(0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)] if seasonal else [(0, 0, 0, 0), (1, 0, 0, 0), (0, 1, 0, 0)]
+    for s in starts:
+        attempt(s)
+
+    def best_key():
+        ok = [(f.aic, o) for o, f in fits.items() if f is not None]
+        return min(ok)[1] if ok else None
+
+    best = best_key()
+    while best is not None:
+        p, q, P, Q = best
+        moves = [(p + 1, q, P, Q), (p - 1, q, P, Q), (p, q + 1, P, Q), (p, q - 1, P, Q),
+                 (p + 1, q + 1, P, Q), (p - 1, q - 1, P, Q)]
+        if seasonal:
+            moves += [(p, q, P + 1, Q), (p, q, P - 1, Q), (p, q, P, Q + 1), (p, q, P, Q - 1),
+                      (p, q, P + 1, Q + 1), (p, q, P - 1, Q - 1)]
+        for mv in moves:
+            attempt(mv)
+        nb = best_key()
+        if nb == best or len(fits) >= max_models:
+            break
+        best = nb
+    return (fits[best] if best is not None else None), trace

@@ -13,11 +13,13 @@ import hashlib
 import logging
 import os
 
+import pandas as pd
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import text as TX
@@ -57,7 +59,11 @@ def _balanced_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weighted(train: DataFrame, label: str = "label") -> DataFrame:
-    w = TJ.class_weights(train, label).select(label, F.col("weight").alias("w"))
+    """Each training row weighted ``n / (k * n_c)`` from the training rows' counts;
+    the weight table has one row per class and is broadcast."""
+    counts = SM.class_counts(train, label)
+    everything = Window.partitionBy()
+    w = counts.select(label, (F.sum("n_c").over(everything) / (F.count(F.lit(1)).over(everything) * F.col("n_c"))).alias("w"))
     return train.join(F.broadcast(w), label)
 
 
@@ -287,7 +293,6 @@ def encode_texts(df: DataFrame, text: str, tokenizer_file: str, max_length: int
     """Token ids of each text with a ``tokenizers`` JSON file, cut to ``max_length``;
     encoding runs per Arrow batch in the Python workers."""
     from pyspark.sql import types as T
-    import pandas as pd
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pd.Series) -> pd.Series:

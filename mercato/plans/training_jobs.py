@@ -157,28 +157,21 @@ def assign_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def swap_words_augment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A word-swapped copy of each article's cleaned content."""
-    df = _clean(spark, data_dir)
+    df = _clean(spark, data_dir).select("article_id", "content_clean")
     h1 = SM.seeded_hash(SEED, "article_id", F.lit(1))
     h2 = SM.seeded_hash(SEED, "article_id", F.lit(2))
-    return df.select(
-        "article_id",
-        F.size(TX.words("content_clean")).cast("int").alias("n_words"),
-        SM.swap_words("content_clean", h1, h2).alias("augmented"),
-    )
+    out = SM.swap_words(df, "content_clean", "augmented", h1, h2)
+    return out.select("article_id", F.size(TX.words("content_clean")).cast("int").alias("n_words"), "augmented")
 
 
 def insert_term_augment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of each article's cleaned content with one finance term inserted."""
-    df = _clean(spark, data_dir)
+    df = _clean(spark, data_dir).select("article_id", "content_clean")
     h1 = SM.seeded_hash(SEED, "article_id", F.lit(3))
     h2 = SM.seeded_hash(SEED, "article_id", F.lit(4))
-    cols = SM.insert_term("content_clean", h1, h2)
-    return df.select(
-        "article_id",
-        F.size(TX.words("content_clean")).cast("int").alias("n_words"),
-        cols["augmented"].alias("augmented"),
-        cols["inserted"].alias("inserted"),
-    )
+    out = SM.insert_term(df, "content_clean", h1, h2)
+    return out.select("article_id", F.size(TX.words("content_clean")).cast("int").alias("n_words"),
+                      "augmented", "inserted")
 
 
 def oversample_minority_classes(spark: SparkSession, data_dir: str) -> DataFrame:
