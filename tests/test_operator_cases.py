@@ -132,13 +132,19 @@ def test_argmax_first_on_ties(spark):
 
 
 def test_adf_separates_noise_from_walk():
-    rng = np.random.default_rng(7)
-    noise = rng.normal(size=2000)
-    walk = np.cumsum(rng.normal(size=2000))
-    assert SA.adf(noise)[1] < 0.05
-    assert SA.adf(walk)[1] > 0.05
-    assert SA.choose_differencing(noise)[0] == 0
-    assert SA.choose_differencing(walk)[0] == 1
+    # Both tests run at the 5 % level, so over ten seeded series white noise may be
+    # rejected about once; the random walk should always be differenced once.
+    noise_ok, walk_ok, d_noise, d_walk = 0, 0, 0, 0
+    for seed in range(10):
+        rng = np.random.default_rng(seed)
+        noise = rng.normal(size=2000)
+        walk = np.cumsum(rng.normal(size=2000))
+        noise_ok += SA.adf(noise)[1] < 0.05
+        walk_ok += SA.adf(walk)[1] > 0.05
+        d_noise += SA.choose_differencing(noise)[0] == 0
+        d_walk += SA.choose_differencing(walk)[0] == 1
+    assert noise_ok == 10 and walk_ok >= 8
+    assert d_noise >= 8 and d_walk == 10
 
 
 def test_adf_pvalue_at_critical_values():
