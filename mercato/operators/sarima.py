@@ -185,24 +185,44 @@ def _roots_ok(poly: np.ndarray) -> bool:
     if len(nz) <= 1:
         return True
     roots = np.roots(poly[: nz[-1] + 1][::-1])
-    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
+    return bool(np.all(np.abs(roots) > 1.0 + 1e-3))
+
+
+def _next_pow2(n: int) -> int:
+    return 1 << max(1, (int(n) - 1).bit_length())
 
 
 def _innovations(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Conditional innovations ``e`` with ``ar(B) w = ma(B) e`` and zero start.
+
+    The MA part is inverted in the frequency domain: the impulse response of
+    ``1 / ma(B)`` is read off a long FFT (the model is invertible, so it decays
+    geometrically and the wrap-around is negligible), and ``e`` is the causal
+    convolution of the AR-filtered series with it. This replaces a Python loop over
+    every time step."""
     pa = len(ar) - 1
-    u = np.convolve(w, ar)[pa:len(w)] if pa else w.copy()
-    lags = [(j, c) for j, c in enumerate(ma) if j > 0 and c != 0.0]
-    if not lags:
+    u = np.convolve(w, ar)[pa:len(w)] if pa else np.asarray(w, dtype=float).copy()
+    if not np.any(ma[1:] != 0.0) or len(u) == 0:
         return u
-    e = [0.0] * len(u)
-    uu = u.tolist()
-    for t in range(len(uu)):
-        s = uu[t]
-        for j, c in lags:
-            if t >= j:
-                s -= c * e[t - j]
+    n = len(u)
+    big = _next_pow2(max(8 * n, 8192))
+    psi = np.fft.irfft(1.0 / np.fft.rfft(ma, big), big)[:n]
+    size = _next_pow2(2 * n)
+    return np.fft.irfft(np.fft.rfft(u, size) * np.fft.rfft(psi, size), size)[:n]
+
+
+def _innovations_loop(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """The same innovations by direct recursion, kept as the reference for tests."""
+    pa = len(ar) - 1
+    u = np.convolve(w, ar)[pa:len(w)] if pa else np.asarray(w, dtype=float).copy()
+    e = np.zeros(len(u))
+    for t in range(len(u)):
+        s = u[t]
+        for j in range(1, len(ma)):
+            if ma[j] != 0.0 and t >= j:
+                s -= ma[j] * e[t - j]
         e[t] = s
-    return np.asarray(e)
+    return e
 
 
 class Fit:

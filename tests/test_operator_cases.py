@@ -181,3 +181,11 @@ def test_sarima_forecast_of_seasonal_difference_matches_closed_form():
         s = n - 7 + (i % 7)
         assert fc[i] == pytest.approx(y[s] + beta * (xf[i] - x[s]), rel=1e-6)
     assert math.isfinite(f.aic)
+
+
+def test_frequency_domain_innovations_match_recursion():
+    rng = np.random.default_rng(11)
+    w = rng.normal(size=1500)
+    params = np.array([0.0, 0.3, -0.4, 0.2, 0.5])
+    ar, ma = SA._polys(params, (1, 1, 1, 1, 7))
+    assert np.allclose(SA._innovations(w, ar, ma), SA._innovations_loop(w, ar, ma), atol=1e-9)
