@@ -1,0 +1,33 @@
+"""Numeric column expressions of the forecasting and evaluation jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _c(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def to_log(c) -> Column:
+    """``ln(1 + sales)``; null at or below -1."""
+    return F.log1p(_c(c))
+
+
+def to_sales(c, mean=0.0, scale=1.0) -> Column:
+    """Undo scaling, then the log: ``exp(c * scale + mean) - 1`` (not clipped)."""
+    m = _c(mean) if not isinstance(mean, (int, float)) else F.lit(float(mean))
+    s = _c(scale) if not isinstance(scale, (int, float)) else F.lit(float(scale))
+    return F.expm1(_c(c) * s + m)
+
+
+def argmax(c) -> Column:
+    """0-based index of the first largest element of an array."""
+    a = _c(c)
+    return (F.array_position(a, F.array_max(a)) - 1).cast("int")
+
+
+def preview(df, n: int, *order):
+    """The first ``n`` rows in a given order (a sorted top-n, planned as a limit)."""
+    return df.orderBy(*order).limit(n)

@@ -1,0 +1,17 @@
+"""The model store: fitted series models kept as a Parquet table, one row per series.
+
+Rows carry the series keys, the configuration (as JSON) and the last training date,
+so a later run can tell whether a stored model still matches its series."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def save_models(models: DataFrame, path: str) -> str:
+    models.write.mode("overwrite").parquet(path)
+    return path
+
+
+def load_models(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)

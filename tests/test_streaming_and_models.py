@@ -44,10 +44,35 @@ def test_weighted_classifier_beats_majority(spark):
     assert _accuracy(rows) > _majority_share([r["label"] for r in rows])
 
 
-def test_embedding_classifier_beats_majority(spark):
+def test_embedding_classifier_laws(spark):
     _fresh_output(spark)
-    rows = C.train_classifier_on_embeddings(spark, data_dir("sf0.01")).collect()
-    assert _accuracy(rows) > _majority_share([r["label"] for r in rows])
+    d = data_dir("sf0.01")
+    rows = C.train_classifier_on_embeddings(spark, d).collect()
+    labels = {r["label"] for r in spark.read.parquet(f"{d}/embeddings.parquet").collect() if r["label"] is not None}
+    assert len({r["vec_id"] for r in rows}) == len(rows)
+    assert {r["predicted"] for r in rows} <= labels
+    again = {r["vec_id"] for r in C.train_classifier_on_embeddings(spark, d).collect()}
+    assert again == {r["vec_id"] for r in rows}
+
+
+def test_embedding_classifier_learns_separable_classes(spark):
+    import numpy as np
+    import pandas as pd
+
+    # Made-up embeddings for the test: four clusters in 64 dimensions, plus odd rows.
+    rng = np.random.default_rng(0)
+    centres = rng.normal(size=(4, 64))
+    labels = rng.integers(0, 4, 400)
+    vecs = centres[labels] + 0.3 * rng.normal(size=(400, 64))
+    rows = [(i, [float(v) for v in vecs[i]], int(labels[i])) for i in range(400)]
+    rows += [(1000, None, 1), (1001, [0.0] * 63, 2), (1002, [float("nan")] + [0.0] * 63, 3), (1003, [0.0] * 64, None)]
+    folder = tempfile.mkdtemp(prefix="run-")
+    pdf = pd.DataFrame(rows, columns=["vec_id", "embedding", "label"])
+    spark.createDataFrame(pdf, "vec_id long, embedding array<float>, label int").write.parquet(f"{folder}/embeddings.parquet")
+    _fresh_output(spark)
+    out = C.train_classifier_on_embeddings(spark, folder).collect()
+    assert len(out) == 80 and all(r["vec_id"] < 1000 for r in out)
+    assert _accuracy(out) > _majority_share([r["label"] for r in out]) + 0.3
 
 
 def test_sentiment_classifier_beats_majority(spark):
