@@ -206,11 +206,12 @@ class FocalSoftmax:
 def evaluate(model: FocalSoftmax, feats: DataFrame, label: str) -> dict:
     """Focal loss, accuracy and macro-F1 of the model on labelled rows, as Spark
     aggregates over the scored rows."""
-    scored = model.score(feats).withColumn("split", F.lit("eval")).withColumn("run_id", F.lit(0))
-    loss = EV.focal_loss_table(scored.withColumnRenamed(label, "label"), ["run_id", "split"],
-                               gamma=model.gamma, alpha=model.alpha).first()
-    preds = scored.select("run_id", "split", F.col(label).alias("label"), EV.argmax().alias("predicted"))
+    scored = model.score(feats).select(F.lit(0).alias("run_id"), F.lit("eval").alias("split"),
+                                       F.col(label).alias("label"), "logits").cache()
+    loss = EV.focal_loss_table(scored, ["run_id", "split"], gamma=model.gamma, alpha=model.alpha).first()
+    preds = scored.select("run_id", "split", "label", EV.argmax().alias("predicted"))
     m = EV.summary_metrics(preds).first()
+    scored.unpersist()
     return {"val_loss": loss["focal_loss"] if loss else None, "val_accuracy": m["accuracy"] if m else None,
             "val_macro_f1": m["macro_f1"] if m else None}
 

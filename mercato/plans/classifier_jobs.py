@@ -28,7 +28,7 @@ from mercato.operators import evaluation as EV
 from mercato.operators import sampling as SM
 from mercato.plans import news_jobs as NJ
 from mercato.plans import training_jobs as TJ
-from mercato.plans.common import load
+from mercato.plans.common import load, spread
 from mercato.session import output_dir, output_root
 from mercato.sources import tables
 
@@ -191,8 +191,8 @@ def train_focal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     split.write.mode("overwrite").parquet(f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
     model = CL.FocalSoftmax()
-    train = model.features(split.filter(F.col("split") == "train"), "text").cache()
-    val = model.features(split.filter(F.col("split") == "validation"), "text").cache()
+    train = model.features(spread(split.filter(F.col("split") == "train")), "text").cache()
+    val = model.features(spread(split.filter(F.col("split") == "validation")), "text").cache()
     history = CL.train_with_early_stopping(model, train, val, "label", "val_macro_f1", True, 5)
     train.unpersist(), val.unpersist()
     model.save(spark, model_path(spark, "focal_classifier", data_dir))
@@ -228,8 +228,8 @@ def _sentiment_job(spark: SparkSession, data_dir: str, job: str, metric: str, pa
     augmented.write.mode("overwrite").parquet(f"{out}/train")
     train_aug = spark.read.parquet(f"{out}/train")
     model = CL.FocalSoftmax(max_tokens=max_tokens)
-    train = model.features(train_aug, "training_text").cache()
-    val = model.features(split.filter(F.col("split") == "validation"), "training_text").cache()
+    train = model.features(spread(train_aug), "training_text").cache()
+    val = model.features(spread(split.filter(F.col("split") == "validation")), "training_text").cache()
     history = CL.train_with_early_stopping(model, train, val, "label", metric, True, patience)
     train.unpersist(), val.unpersist()
     _history_frame(spark, history).coalesce(1).write.mode("overwrite").json(f"{out}/history.json")

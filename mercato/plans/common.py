@@ -8,14 +8,29 @@ from mercato.session import output_dir
 from mercato.sources import tables
 
 
+# Tables whose rows carry long text: per-row work on them is heavy, so they are
+# spread over the cluster when the files give fewer input partitions than cores.
+TEXT_TABLES = {"news_articles", "news_clean"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism when its input splits are
+    fewer; large inputs already have enough splits and are left as they are."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name == "sales_history":
         return tables.read_sales(spark, tables.table_path(data_dir, name))
     if name == "sales_future":
         return tables.read_sales(spark, tables.table_path(data_dir, name), future=True)
     if name == "news_articles":
-        return tables.read_news(spark, tables.table_path(data_dir, name))
-    return tables.read_table(spark, data_dir, name)
+        return spread(tables.read_news(spark, tables.table_path(data_dir, name)))
+    df = tables.read_table(spark, data_dir, name)
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def materialize(spark: SparkSession, df: DataFrame, job: str, name: str = "result") -> DataFrame:

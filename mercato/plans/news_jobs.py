@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import text as TX
 from mercato.operators import labelling as LB
-from mercato.plans.common import load
+from mercato.plans.common import load, spread
 from mercato.session import output_dir
 from mercato.sources import tables
 
@@ -40,8 +40,8 @@ def combined_article_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct positive, negative, neutral and strong market terms per article."""
-    news = load(spark, data_dir, "news_articles")
-    hits = LB.lexicon_hits(F.lower(TX.combine_text()))
+    news = load(spark, data_dir, "news_articles").select("article_id", F.lower(TX.combine_text()).alias("_lt"))
+    hits = LB.lexicon_hits(F.col("_lt"))
     return news.select("article_id", *[c.alias(n) for n, c in hits.items()])
 
 
@@ -76,7 +76,7 @@ def label_news_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = tables.missing_columns(raw)
     if missing:
         log.warning("news input lacks expected columns %s", missing)
-    labelled = LB.label_articles(tables.conform_news(raw), lexicon_from(spark, data_dir))
+    labelled = LB.label_articles(spread(tables.conform_news(raw)), lexicon_from(spark, data_dir))
     out = output_dir(spark, "label_news")
     labelled.write.mode("overwrite").parquet(f"{out}/labelled.parquet")
     stored = spark.read.parquet(f"{out}/labelled.parquet")
