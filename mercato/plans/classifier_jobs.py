@@ -83,13 +83,14 @@ def _log_loss(model, rows: DataFrame) -> float:
     return p.agg(F.avg(-F.log(F.greatest(F.col("p"), F.lit(1e-12))))).first()[0]
 
 
-def fit_weighted_logistic(train: DataFrame, val: DataFrame, patience: int = 2, step: int = 10, max_rounds: int = 8):
+def fit_weighted_logistic(train: DataFrame, val: DataFrame, patience: int = 2, first: int = 5, max_rounds: int = 5):
     """MLlib weighted logistic regression with early stopping on validation loss:
-    fits with 10, 20, … iterations and keeps the best, stopping after ``patience``
-    rounds without a strictly lower loss."""
+    fits with 5, 10, 20, … iterations (doubling each round) and keeps the best,
+    stopping after ``patience`` rounds without a strictly lower loss."""
     best, best_loss, waited = None, None, 0
-    for r in range(1, max_rounds + 1):
-        model = _weighted_pipeline(step * r).fit(train)
+    train = train.cache()
+    for r in range(max_rounds):
+        model = _weighted_pipeline(first * (2 ** r)).fit(train)
         loss = _log_loss(model, val)
         if best_loss is None or loss < best_loss:
             best, best_loss, waited = model, loss, 0
@@ -97,6 +98,7 @@ def fit_weighted_logistic(train: DataFrame, val: DataFrame, patience: int = 2, s
             waited += 1
             if waited >= patience:
                 break
+    train.unpersist()
     return best
 
 

@@ -224,7 +224,9 @@ def resume_series_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart of the fitting job: reuse stored models that still match, fit only the
     missing families; ``reused`` tells which."""
     cfg = FC.ALL_FAMILIES
-    split = FC.prepared(_history(spark, data_dir), FAMILY, cfg)
+    out = output_dir(spark, "resume_series_fits")
+    FC.prepared(_history(spark, data_dir), FAMILY, cfg).write.mode("overwrite").parquet(f"{out}/split")
+    split = spark.read.parquet(f"{out}/split")
     models = resume_fits(spark, split, FAMILY, cfg, model_path(spark, "resumable_models", data_dir))
     return models.select("family", "status", "reused", "last_train_date", "p", "d", "q", "sp", "sd", "sq", "aic", "error")
 
