@@ -213,3 +213,23 @@ def oversample(df: DataFrame, key: str, label: str, text: str, grow=("negative",
         key, label, F.col("_swapped").alias(text), F.lit(True).alias("augmented"))
     base = df.select(key, label, text, F.lit(False).alias("augmented"))
     return base.unionByName(extra)
+
+
+def assign_batches(df: DataFrame, key: str, size: int = 32, seed: int = SEED, length_col: str | None = None,
+                   length_step: int = 16) -> DataFrame:
+    """Add ``batch``: rows in a seeded random order cut into batches of ``size``, the
+    last one partial. With ``length_col`` rows of similar length (``length //
+    length_step``) are ordered together first, so batches hold texts of similar
+    length; the order inside each length group stays random."""
+    if length_col is None:
+        ranked = shuffle_positions(df, key, seed)
+    else:
+        grouped = df.withColumn("_lb", F.floor(F.col(length_col) / length_step))
+        within = seeded_rank(grouped, key, seed, within=["_lb"])
+        counts = grouped.groupBy("_lb").agg(F.count(F.lit(1)).alias("_c"))
+        # One row per length group: a running sum over this small table.
+        prior = Window.orderBy("_lb").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(prior), F.lit(0))).drop("_c")
+        ranked = within.join(F.broadcast(offsets), "_lb").withColumn(
+            "position", F.col("_off") + F.col("rank")).drop("_lb", "_off", "rank")
+    return ranked.withColumn("batch", F.floor(F.col("position") / size).cast("int"))

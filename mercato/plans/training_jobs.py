@@ -83,6 +83,7 @@ def class_imbalance_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_weights(df: DataFrame, label: str = "sentiment") -> DataFrame:
     """Balanced weights ``n / (k * n_c)`` with 0-based codes in label order."""
     counts = SM.class_counts(df, label)
+    # One row per class: codes and totals are windows over this small table.
     everything = Window.partitionBy()
     return counts.select(
         label,
@@ -102,6 +103,7 @@ def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = _clean(spark, data_dir).filter(F.col("sentiment").isNotNull()).groupBy("sentiment").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
+    # One row per distinct label: numbering this small table on one partition is intended.
     code = (F.row_number().over(Window.orderBy("sentiment")) - 1).cast("int")
     return counts.select("sentiment", code.alias("code"), "n_rows")
 
@@ -151,8 +153,8 @@ def seeded_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded shuffle of the valid rows cut into batches of 32, last one partial."""
-    s = SM.shuffle_positions(_valid(spark, data_dir).select("article_id"), "article_id", SEED)
-    return s.select("article_id", F.floor(F.col("position") / BATCH_SIZE).cast("int").alias("batch"))
+    s = SM.assign_batches(_valid(spark, data_dir).select("article_id"), "article_id", BATCH_SIZE, SEED)
+    return s.select("article_id", "batch")
 
 
 def swap_words_augment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ def test_labelling_has_no_python_udf(spark):
     d = data_dir("sf0.01")
     lex = LB.PolarityLexicon(tables.read_table(spark, d, "polarity_lexicon"))
     plan = _plan(LB.label_articles(load(spark, d, "news_articles"), lex))
-    assert "EvalPython" not in plan and "Exchange" not in plan
+    # Small inputs are spread round-robin over the cores; labelling itself adds no
+    # shuffle on any key.
+    assert "EvalPython" not in plan and "hashpartitioning" not in plan
 
 
 def test_family_filter_and_pruning_reach_the_scan(spark):

@@ -114,3 +114,18 @@ def test_insert_term_round_trip(spark):
         words = r["augmented"].split()
         i = words.index(r["inserted"])
         assert words[:i] + words[i + 1:] == "w1 w2 w3 w4 w5".split()
+
+
+def test_length_grouped_batches(spark):
+    d = data_dir("sf0.01")
+    df = spark.read.parquet(f"{d}/news_clean.parquet").select("article_id", F.length("content_clean").alias("n"))
+    df = df.fillna({"n": 0})
+    rows = SM.assign_batches(df, "article_id", 32, 42, length_col="n").collect()
+    sizes = Counter(r["batch"] for r in rows)
+    nb = math.ceil(len(rows) / 32)
+    assert sorted(sizes) == list(range(nb)) and all(sizes[b] == 32 for b in range(nb - 1))
+    by_batch = {}
+    for r in rows:
+        by_batch.setdefault(r["batch"], []).append(r["n"] // 16)
+    firsts = [min(by_batch[b]) for b in range(nb)]
+    assert firsts == sorted(firsts)
