@@ -96,11 +96,14 @@ def missing_columns(df: DataFrame, expected=NEWS_EXPECTED) -> list[str]:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
-    """Write a result. CSV gets a header and quotes multi-line text so it reads back
-    equal; no index column is ever added."""
+    """Write a result. CSV gets a header, quotes multi-line text and keeps leading
+    and trailing spaces so text reads back equal; empty and null fields share one
+    spelling in CSV, so jobs keep a Parquet copy for exact values. No index column is
+    ever added."""
     w = df.write.mode(mode)
     if fmt == "csv":
-        w.option("header", True).option("escape", '"').option("quoteAll", False).csv(path)
+        (w.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     elif fmt == "json":
         w.json(path)
     else:
@@ -120,7 +123,8 @@ def write_per_series(df: DataFrame, path: str, keys: list[str], name_col: str |
     out = df.repartition(part)
     w = out.write.mode("overwrite").partitionBy(part)
     if fmt == "csv":
-        w.option("header", True).option("escape", '"').csv(path)
+        (w.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         w.parquet(path)
     return path
