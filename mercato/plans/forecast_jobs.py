@@ -164,7 +164,9 @@ def forecast_single_family(spark: SparkSession, data_dir: str, family: str = "PA
     out, models, stored = _forecast_job(spark, data_dir, FC.SINGLE_FAMILY, "forecast_single_family",
                                         history=history, future=future)
     name = family.replace(" ", "_").replace("/", "_").replace("\\", "_")
-    stored.write.mode("overwrite").option("header", True).csv(f"{out}/forecast_{name}.csv")
+    tables.write_table(stored, f"{out}/forecast_{name}.csv", fmt="csv")
+    metrics = spark.read.option("header", True).option("inferSchema", True).csv(f"{out}/metrics.csv")
+    tables.write_table(metrics, f"{out}/metrics_{name}.csv", fmt="csv")
     return stored
 
 
@@ -177,7 +179,8 @@ def forecast_all_unscaled(spark: SparkSession, data_dir: str) -> DataFrame:
     split = spark.read.parquet(f"{out}/split")
     models = FC.fit_models(split, FAMILY, FC.ALL_UNSCALED)
     path = model_path(spark, "seasonal_models_unscaled", data_dir)
-    models.write.mode("overwrite").partitionBy("status").parquet(path)
+    # One stored model per family: the model table is partitioned by family.
+    models.write.mode("overwrite").partitionBy("family").parquet(path)
     models = spark.read.parquet(path)
     return FC.holdout_metrics(split, models, FAMILY)
 
