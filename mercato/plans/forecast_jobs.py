@@ -271,3 +271,19 @@ def forecast_review_one_family(spark: SparkSession, data_dir: str, family: str =
         fc.select("family", "date", F.lit("forecast").alias("kind"), F.col("predicted").alias("value")))
     chart.write.mode("overwrite").parquet(f"{out}/chart")
     return report.select("family", "rmse", "mae", "r2", "mape", "mean_sales", "relative_rmse")
+
+
+def store_family_sarima_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out accuracy of the searched seasonal ARIMA for every store-and-family
+    series: the all-family job with one model per store and family, so the number of
+    grouped fits grows with the stores while each series stays calendar-bounded."""
+    keys = ["store_nbr", "family"]
+    cfg = FC.ALL_FAMILIES
+    out = output_dir(spark, "store_family_sarima")
+    FC.prepared(_history(spark, data_dir), keys, cfg).write.mode("overwrite").parquet(f"{out}/split")
+    split = spark.read.parquet(f"{out}/split")
+    FC.fit_models(split, keys, cfg).write.mode("overwrite").parquet(f"{out}/models")
+    models = spark.read.parquet(f"{out}/models")
+    metrics = FC.holdout_metrics(split, models, keys)
+    orders = models.select(*keys, "status", "p", "d", "q", "sp", "sd", "sq", "aic")
+    return orders.join(metrics, keys, "left")
