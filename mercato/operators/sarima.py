@@ -32,6 +32,11 @@ ADF_CRIT = {
 }
 KPSS_CRIT_5 = 0.463
 SEASONAL_STRENGTH_LIMIT = 0.64
+# AR and MA roots must lie at least this far outside the unit circle; it bounds the
+# decay of the inverse MA filter, so a frequency-domain inverse of length 4n is exact
+# to rounding (0.995^(4n) is below 1e-17 for n >= 2000 and tiny for shorter series
+# padded to 4,096).
+INVERTIBILITY_MARGIN = 1.005
 
 
 def _norm_cdf(z: float) -> float:
@@ -185,7 +190,7 @@ def _roots_ok(poly: np.ndarray) -> bool:
     if len(nz) <= 1:
         return True
     roots = np.roots(poly[: nz[-1] + 1][::-1])
-    return bool(np.all(np.abs(roots) > 1.0 + 1e-3))
+    return bool(np.all(np.abs(roots) > INVERTIBILITY_MARGIN))
 
 
 def _next_pow2(n: int) -> int:
@@ -205,7 +210,7 @@ def _innovations(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
     if not np.any(ma[1:] != 0.0) or len(u) == 0:
         return u
     n = len(u)
-    big = _next_pow2(max(8 * n, 8192))
+    big = _next_pow2(max(4 * n, 4096))
     psi = np.fft.irfft(1.0 / np.fft.rfft(ma, big), big)[:n]
     size = _next_pow2(2 * n)
     return np.fft.irfft(np.fft.rfft(u, size) * np.fft.rfft(psi, size), size)[:n]
@@ -363,7 +368,7 @@ def ljung_box(resid: np.ndarray, lags: int = 10) -> float:
 
 
 def stepwise(y, x, d: int, D: int, m: int = 7, max_p: int = 5, max_q: int = 5, max_P: int = 2, max_Q: int = 2,
-             max_models: int = 60, seasonal: bool = True):
+             max_models: int = 60, seasonal: bool = True, search_iter: int = 8):
     """Stepwise AIC search from zero orders; failed candidates are ignored. Returns
     the best fit and the trace ``[(p, q, P, Q, aic)]``."""
     fits, trace = {}, []
@@ -375,7 +380,7 @@ def stepwise(y, x, d: int, D: int, m: int = 7, max_p: int = 5, max_q: int = 5, m
         if len(fits) >= max_models:
             return
         try:
-            f = fit(y, x, (p, q, P, Q, m), d, D)
+            f = fit(y, x, (p, q, P, Q, m), d, D, maxiter=search_iter)
             fits[o] = f if np.isfinite(f.aic) and f.sigma2 < 1e11 else None
         except (ValueError, np.linalg.LinAlgError, FloatingPointError):
             fits[o] = None
