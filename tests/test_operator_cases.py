@@ -189,3 +189,19 @@ def test_frequency_domain_innovations_match_recursion():
     params = np.array([0.0, 0.3, -0.4, 0.2, 0.5])
     ar, ma = SA._polys(params, (1, 1, 1, 1, 7))
     assert np.allclose(SA._innovations(w, ar, ma), SA._innovations_loop(w, ar, ma), atol=1e-9)
+
+
+def test_scaling_round_trips_and_centres_training_rows(spark):
+    import os
+
+    from mercato.plans import series_jobs as J
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    scaled = J.scaled_training_series(spark, d)
+    scalers = J.series_scalers(spark, d)
+    split = J.holdout_split_rows(spark, d)
+    j = scaled.join(scalers, "family").join(split.select("family", "date", "sales"), ["family", "date"])
+    back = j.select((F.expm1(F.col("y_scaled") * F.col("y_scale") + F.col("y_mean")) - F.col("sales")).alias("err"))
+    assert back.agg(F.max(F.abs("err"))).first()[0] < 1e-6
+    means = scaled.filter(F.col("role") == "train").groupBy("family").agg(F.avg("y_scaled").alias("m"))
+    assert means.agg(F.max(F.abs("m"))).first()[0] < 1e-9
