@@ -205,3 +205,22 @@ def test_scaling_round_trips_and_centres_training_rows(spark):
     assert back.agg(F.max(F.abs("err"))).first()[0] < 1e-6
     means = scaled.filter(F.col("role") == "train").groupBy("family").agg(F.avg("y_scaled").alias("m"))
     assert means.agg(F.max(F.abs("m"))).first()[0] < 1e-9
+
+
+def test_fixed_order_skips_series_without_a_full_season_of_training(spark):
+    import datetime as dt
+
+    from mercato.operators import seasonal_diff as SD
+
+    # Made-up store rows for the test: 16 selling days (2 training rows), 21 days
+    # (7 training rows), a day with repeated rows, and a family with a return below -1.
+    rows = []
+    for fam, days in (("SHORT", 16), ("OK", 21), ("NEG", 30)):
+        for i in range(days):
+            rows.append((i, dt.date(2023, 1, 1) + dt.timedelta(days=i), 1, fam, float(10 + i % 5), i % 3))
+    rows.append((999, dt.date(2023, 1, 3), 2, "OK", 5.0, None))
+    rows.append((1000, dt.date(2023, 1, 5), 1, "NEG", -30.0, 0))
+    hist = spark.createDataFrame(rows, "id long, date date, store_nbr int, family string, sales double, onpromotion long")
+    got = {r["family"]: r for r in SD.holdout_accuracy(hist, ["family"]).collect()}
+    assert set(got) == {"OK"}
+    assert got["OK"]["train_rows"] == 7
