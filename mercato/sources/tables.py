@@ -28,6 +28,9 @@ SALES_HISTORY_SCHEMA = T.StructType(
 
 SALES_FUTURE_SCHEMA = T.StructType([f for f in SALES_HISTORY_SCHEMA.fields if f.name != "sales"])
 
+# Tasks that may share the writing of one series' output folder.
+WRITE_SALT = 8
+
 # The text columns a raw news file is expected to carry.
 NEWS_EXPECTED = ["title", "description", "content", "publishedAt", "url"]
 
@@ -117,10 +120,12 @@ def read_csv_back(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 def write_per_series(df: DataFrame, path: str, keys: list[str], name_col: str | None = None, fmt: str = "csv") -> str:
     """One output folder per series, named after it (``name_col`` holds a safe file
-    name; the raw key is used otherwise). Rows are shuffled once by the name so each
-    series lands in a few files."""
+    name; the raw key is used otherwise). Rows are shuffled by the name plus a small
+    row-hash salt, so a series holding a large share of the rows is written by several
+    tasks into a few files rather than by one task."""
     part = name_col or keys[0]
-    out = df.repartition(part)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITE_SALT))
+    out = df.repartition(F.col(part), salt)
     w = out.write.mode("overwrite").partitionBy(part)
     if fmt == "csv":
         (w.option("header", True).option("escape", '"')
