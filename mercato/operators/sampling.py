@@ -7,8 +7,9 @@ Ranking rows inside a class with one window partitioned by the class would put a
 whole class, possibly a third of the table, in a single task. Ranks are instead built
 in two levels: rows are spread over hash buckets, each bucket is numbered by a window
 partitioned by ``(class, bucket)``, and bucket offsets come from a small table of
-per-bucket counts. The bucket count grows with the data, so no task holds more than
-about ``ROWS_PER_BUCKET`` rows.
+per-bucket counts. A bucket is the leading bits of the hash, so the order is plain hash
+order however many buckets there are; their number grows with the data, so that no task
+holds more than about ``ROWS_PER_BUCKET`` rows.
 """
 
 from __future__ import annotations
@@ -30,28 +31,30 @@ def seeded_hash(seed: int, *cols) -> Column:
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-def _bucket_count(n: int) -> int:
-    return max(1, math.ceil(n / ROWS_PER_BUCKET))
+def bucket_bits(n: int) -> int:
+    """Leading hash bits that cut ``n`` rows into buckets of about ``ROWS_PER_BUCKET``."""
+    return max(0, math.ceil(math.log2(max(n, 1) / ROWS_PER_BUCKET)))
 
 
-def seeded_rank(df: DataFrame, key: str, seed: int = SEED, within=None, n_rows: int | None = None) -> DataFrame:
+def seeded_rank(df: DataFrame, key: str, seed: int = SEED, within=None, n_rows: int | None = None,
+                bits: int | None = None) -> DataFrame:
     """Add ``rank``: a 0-based position in a random order fixed by ``seed``, counted
     within the groups of ``within`` (or over the whole table).
 
-    The order is by (bucket, hash, key), bucket = hash mod B; ties cannot reorder
-    between runs because the key breaks them."""
+    The order is by (hash, key). ``bits`` leading hash bits name a row's bucket; they
+    are taken from the row count when absent and never change the order."""
     within = list(within or [])
-    n = n_rows if n_rows is not None else df.count()
-    b = _bucket_count(n)
-    h = seeded_hash(seed, key)
-    staged = df.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(b)).cast("int"))
+    if bits is None:
+        bits = bucket_bits(n_rows if n_rows is not None else df.count())
+    bucket = F.shiftright("_h", 64 - bits).cast("int") if bits else F.lit(0)
+    staged = df.withColumn("_h", seeded_hash(seed, key)).withColumn("_b", bucket)
     counts = staged.groupBy(*within, "_b").agg(F.count(F.lit(1)).alias("_c"))
     # One row per (group, bucket): a running sum over this small table.
     prior = Window.partitionBy(*within).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(prior), F.lit(0))).drop("_c")
     w = Window.partitionBy(*within, "_b").orderBy("_h", key)
     ranked = staged.withColumn("_r", F.row_number().over(w) - 1)
-    joined = ranked.join(F.broadcast(offsets) if b <= 100_000 else offsets, [*within, "_b"])
+    joined = ranked.join(offsets, [*within, "_b"])
     return joined.withColumn("rank", (F.col("_off") + F.col("_r")).cast("long")).drop("_h", "_b", "_r", "_off")
 
 
@@ -77,8 +80,10 @@ def largest_remainder_quotas(counts: DataFrame, label: str, share: float) -> Dat
     everything = Window.partitionBy()
     c = counts.withColumn("_n", F.sum("n_c").over(everything))
     c = c.withColumn("_total", F.ceil(F.lit(float(share)) * F.col("_n")).cast("long"))
-    c = c.withColumn("_base", F.floor(F.col("_total") * F.col("n_c") / F.col("_n")).cast("long"))
-    c = c.withColumn("_rem", F.col("_total") * F.col("n_c") - F.col("_base") * F.col("_n"))
+    # The product of two row counts outgrows a long at tens of billions of rows.
+    product = F.col("_total").cast("decimal(19,0)") * F.col("n_c").cast("decimal(19,0)")
+    c = c.withColumn("_rem", (product % F.col("_n")).cast("long"))
+    c = c.withColumn("_base", ((product - F.col("_rem")) / F.col("_n")).cast("long"))
     c = c.withColumn("_extra", F.col("_total") - F.sum("_base").over(everything))
     order = Window.orderBy(F.desc("_rem"), F.col(label))
     c = c.withColumn("_pos", F.row_number().over(order))
