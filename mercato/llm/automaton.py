@@ -130,7 +130,7 @@ class Automaton:
         sets = sorted({letters for reads in nfa.reads for letters, _ in reads}, key=sorted)
         signature = np.array([[b in s for s in sets] for b in range(256)])
         _, self.byte_class = np.unique(signature, axis=0, return_inverse=True)
-        self.byte_class = self.byte_class.ravel().astype(np.intp)
+        self.byte_class = self.byte_class.ravel().astype(np.uint8)
         sample = [int(np.argmax(self.byte_class == c)) for c in range(self.byte_class.max() + 1)]
 
         always = nfa.closure([root])

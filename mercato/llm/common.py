@@ -9,9 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from mercato.session import checkpoint_dir, ship_package
 
 
+# Texts can be long: small batches keep the memory of Python workers small.
+BATCH_ROWS = 1000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Let Python workers run this package's functions on small batches of texts."""
+    ship_package()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def scratch(spark: SparkSession, name: str) -> str:
     """A new folder name for one run, in the checkpoint folder that all executors share."""
-    ship_package()
+    prepare(spark)
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -24,5 +34,5 @@ def settle(df: DataFrame, name: str) -> DataFrame:
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    ship_package()
+    prepare(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

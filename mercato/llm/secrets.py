@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.automaton import Automaton
+from mercato.llm.common import prepare
 
 
 class Rule(NamedTuple):
@@ -67,6 +68,7 @@ def find_secrets(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text")
     """All columns and ``spans``: rule number, start and exclusive end, in code points, of
     the leftmost non-overlapping matches of every rule, by start and then rule. A text that
     is null or empty has none."""
+    prepare(docs.sparkSession)
     automaton = Automaton([r.scan for r in rules])
     compiled = [re.compile(r.pattern) for r in rules]
     kind = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())]))
