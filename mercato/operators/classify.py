@@ -16,7 +16,6 @@ other rows and scoring needs no vocabulary. Two trainers are offered:
 from __future__ import annotations
 
 import json
-import os
 
 import numpy as np
 import pandas as pd
@@ -183,9 +182,8 @@ class FocalSoftmax:
         """Weights as a Parquet table (one row per feature with any weight) plus the
         text encoding and loss settings as JSON."""
         nz = np.nonzero(np.any(self.w != 0, axis=1))[0]
-        pdf = pd.DataFrame({"j": np.concatenate([nz, [-1]]).astype(np.int64),
-                            "w": list(np.vstack([self.w[nz], self.b[None, :]]))})
-        spark.createDataFrame(pdf, "j long, w array<double>").write.mode("overwrite").parquet(f"{path}/weights")
+        rows = [*zip(nz.tolist(), self.w[nz].tolist()), (-1, self.b.tolist())]
+        spark.createDataFrame(rows, "j long, w array<double>").write.mode("overwrite").parquet(f"{path}/weights")
         meta = {"n_classes": self.k, "n_features": self.f, "alpha": self.alpha, "gamma": self.gamma,
                 "max_tokens": self.max_tokens, "token_pattern": TOKEN_PATTERN, "hash": "xxhash64"}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
@@ -241,11 +239,3 @@ def train_with_early_stopping(model: FocalSoftmax, train: DataFrame, val: DataFr
     for h in history:
         h["is_best"] = h["epoch"] == best_epoch
     return history
-
-
-def save_json(spark: SparkSession, rows: list[dict], path: str) -> None:
-    spark.createDataFrame(pd.DataFrame(rows)).coalesce(1).write.mode("overwrite").json(path)
-
-
-def model_exists(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "meta")) if "://" not in path else False

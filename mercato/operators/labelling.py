@@ -5,9 +5,7 @@ shuffle; it runs unchanged on a streaming DataFrame.
 
 * ``lexicon_hits`` counts distinct market terms found as lower-case substrings.
 * ``polarity`` scores opinion words from a lexicon table, with intensifiers and
-  negations, using higher-order array functions over a map literal built from the
-  table. The table's size is checked first; past the bound the scoring switches to a
-  join of the exploded tokens with the table.
+  negations, using higher-order array functions over literals built from the table.
 * ``label_articles`` combines them into a Positive / Negative / Neutral label and a
   confidence score.
 """
@@ -20,9 +18,6 @@ from pyspark.sql import functions as F
 from mercato.functions import lexicon as LX
 from mercato.functions import text as TX
 
-# Largest opinion lexicon inlined into the plan as a map literal.
-MAX_INLINE_LEXICON = 20_000
-
 
 def _count_terms(text: Column, terms) -> Column:
     total = F.lit(0)
@@ -44,104 +39,56 @@ def lexicon_hits(lower_text: Column) -> dict[str, Column]:
 
 
 class PolarityLexicon:
-    """An opinion lexicon ``(word, polarity, intensity, kind)`` ready for scoring."""
+    """An opinion lexicon ``(word, polarity, intensity, kind)`` ready for scoring. It is a
+    vocabulary, so its size does not depend on the articles. Where a word is listed twice,
+    the first kind, then the smallest value counts."""
 
     def __init__(self, table: DataFrame):
-        self.table = table.select(
-            F.lower("word").alias("word"), "polarity", "intensity", "kind"
-        ).dropDuplicates(["word"])
-        n = self.table.count()
-        self.inline = n <= MAX_INLINE_LEXICON
-        self.entries = self.table.collect() if self.inline else None
-
-    def _map(self, value: str) -> Column:
-        pairs = []
-        for r in self.entries:
-            v = r[value]
-            pairs += [F.lit(r["word"]), F.lit(None).cast("double") if v is None else F.lit(float(v))]
-        if not pairs:
-            return F.create_map().cast("map<string,double>")
-        return F.create_map(*pairs)
-
-    def _kind_map(self) -> Column:
-        pairs = []
-        for r in self.entries:
-            pairs += [F.lit(r["word"]), F.lit(r["kind"])]
-        if not pairs:
-            return F.create_map().cast("map<string,string>")
-        return F.create_map(*pairs)
-
-
-def _scores_inline(df: DataFrame, lower_text: str, lex: PolarityLexicon) -> DataFrame:
-    """Adds ``_scores``: one clamped score per opinion word of the text.
-
-    Each token is looked up once to get its kind; only the positions holding an
-    opinion word are then scored, reading the kinds of the one or two tokens before.
-    """
-    kind = lex._kind_map()
-    pol = lex._map("polarity")
-    inten = lex._map("intensity")
-    tok, kinds = F.col("_tok"), F.col("_kind")
-    staged = df.withColumn("_tok", TX.letter_tokens(F.col(lower_text))).withColumn(
-        "_kind", F.transform("_tok", lambda t: F.try_element_at(kind, t))
-    )
+        rows = table.select(F.lower("word").alias("word"), "kind", F.coalesce("polarity", "intensity").alias("value"))
+        entries = rows.filter("word is not null").groupBy("word").agg(F.min(F.struct("kind", "value")).alias("e")).collect()
+        self.values: dict[str, dict[str, float | None]] = {"word": {}, "intensifier": {}, "negation": {}}
+        for r in entries:
+            if r["e"]["kind"] in self.values:
+                self.values[r["e"]["kind"]][r["word"]] = r["e"]["value"]
+
+    def has(self, token: Column, kind: str) -> Column:
+        """Whether the token is of the kind; Spark tests long lists with a hash set."""
+        return F.coalesce(token.isin(list(self.values[kind])), F.lit(False))
+
+    def value(self, token: Column, kind: str) -> Column:
+        pairs = [F.lit(x).cast(t) for word, v in self.values[kind].items() for x, t in ((word, "string"), (v, "double"))]
+        return F.try_element_at(F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>"), token)
+
+
+def polarity_columns(df: DataFrame, lower_text: str, lex: PolarityLexicon) -> DataFrame:
+    """Add ``polarity`` (mean of the scoring tokens, 0 when none) and ``n_scored``.
+
+    Every token is only tested for being an opinion word; values are looked up for those
+    found and the one or two tokens before them. A word without a polarity is no score."""
+    tok = F.col("_tok")
+    staged = df.withColumn("_tok", TX.letter_tokens(F.col(lower_text)))
     n = F.size(tok)
     positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    words = F.filter(positions, lambda i: F.element_at(kinds, i) == "word")
+    words = F.filter(positions, lambda i: lex.has(F.element_at(tok, i), "word"))
 
     def score(i: Column) -> Column:
-        k1 = F.when(i > 1, F.element_at(kinds, i - 1))
-        k2 = F.when(i > 2, F.element_at(kinds, i - 2))
-        w1 = F.when(i > 1, F.element_at(tok, i - 1))
-        w2 = F.when(i > 2, F.element_at(tok, i - 2))
-        mult = F.when(k1 == "intensifier", F.try_element_at(inten, w1)).otherwise(F.lit(1.0))
+        before, second = F.get(tok, i - 2), F.get(tok, i - 3)
+        intensified = lex.has(before, "intensifier")
+        mult = F.when(intensified, lex.value(before, "intensifier")).otherwise(F.lit(1.0))
         neg = (
-            F.when(k1 == "negation", F.try_element_at(inten, w1))
-            .when((k1 == "intensifier") & (k2 == "negation"), F.try_element_at(inten, w2))
+            F.when(lex.has(before, "negation"), lex.value(before, "negation"))
+            .when(intensified & lex.has(second, "negation"), lex.value(second, "negation"))
             .otherwise(F.lit(1.0))
         )
-        s = F.try_element_at(pol, F.element_at(tok, i)) * mult * neg
-        return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s))
+        s = lex.value(F.element_at(tok, i), "word") * mult * neg
+        return F.when(s.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s)))
 
     scores = F.filter(F.transform(words, score), lambda x: x.isNotNull())
-    return staged.withColumn("_scores", scores).drop("_tok", "_kind")
-
-
-def polarity_columns(df: DataFrame, lower_text: str, lex: PolarityLexicon, key: str) -> DataFrame:
-    """Add ``polarity`` (mean of the scoring tokens, 0 when none) and ``n_scored``."""
-    if lex.inline:
-        staged = _scores_inline(df, lower_text, lex)
-        scores = F.col("_scores")
-        total = F.aggregate(scores, F.lit(0.0), lambda acc, x: acc + x)
-        n = F.size(scores)
-        return staged.withColumn("n_scored", n.cast("int")).withColumn(
-            "polarity", F.when(n > 0, total / n).otherwise(F.lit(0.0))
-        ).drop("_scores")
-    return _polarity_by_join(df, lower_text, lex, key)
-
-
-def _polarity_by_join(df: DataFrame, lower_text: str, lex: PolarityLexicon, key: str) -> DataFrame:
-    """Scoring for a lexicon too large to inline: explode tokens with their position,
-    join the lexicon, and look up the one or two preceding tokens by position."""
-    toks = df.select(key, F.posexplode(TX.letter_tokens(F.col(lower_text))).alias("pos", "tok"))
-    matched = toks.join(lex.table.withColumnRenamed("word", "tok"), "tok")
-    cur = matched.filter(F.col("kind") == "word").select(key, "pos", "polarity")
-    mods = matched.filter(F.col("kind") != "word").select(key, "pos", "kind", "intensity")
-    p1 = mods.select(key, (F.col("pos") + 1).alias("pos"), F.col("kind").alias("k1"), F.col("intensity").alias("i1"))
-    p2 = mods.select(key, (F.col("pos") + 2).alias("pos"), F.col("kind").alias("k2"), F.col("intensity").alias("i2"))
-    j = cur.join(p1, [key, "pos"], "left").join(p2, [key, "pos"], "left")
-    mult = F.when(F.col("k1") == "intensifier", F.col("i1")).otherwise(F.lit(1.0))
-    neg = (
-        F.when(F.col("k1") == "negation", F.col("i1"))
-        .when((F.col("k1") == "intensifier") & (F.col("k2") == "negation"), F.col("i2"))
-        .otherwise(F.lit(1.0))
-    )
-    s = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("polarity") * mult * neg))
-    agg = j.groupBy(key).agg(F.avg(s).alias("p"), F.count(F.lit(1)).alias("c"))
-    out = df.join(agg, key, "left")
-    return out.withColumn("n_scored", F.coalesce("c", F.lit(0)).cast("int")).withColumn(
-        "polarity", F.coalesce("p", F.lit(0.0))
-    ).drop("p", "c")
+    staged = staged.withColumn("_scores", scores)
+    total = F.aggregate("_scores", F.lit(0.0), lambda acc, x: acc + x)
+    count = F.size("_scores")
+    return staged.withColumn("n_scored", count.cast("int")).withColumn(
+        "polarity", F.when(count > 0, total / count).otherwise(F.lit(0.0))).drop("_tok", "_scores")
 
 
 def sentiment_vote(pos_hits: Column, neg_hits: Column, neu_hits: Column, polarity: Column,
@@ -163,14 +110,14 @@ def confidence(strong_hits: Column, polarity: Column) -> Column:
     return F.round(F.least(F.lit(1.0), strong_hits.cast("double") + F.abs(polarity)), 3)
 
 
-def label_articles(articles: DataFrame, lexicon: PolarityLexicon, key: str = "article_id",
+def label_articles(articles: DataFrame, lexicon: PolarityLexicon,
                    cols=("title", "description", "content")) -> DataFrame:
     """The input columns plus ``stock_sentiment``, ``confidence_score`` and
     ``polarity_score``. Blank combined text is Neutral with zero scores."""
     text = TX.combine_text(cols)
     base = articles.withColumn("_lt", F.lower(text))
     hits = lexicon_hits(F.col("_lt"))
-    withp = polarity_columns(base, "_lt", lexicon, key)
+    withp = polarity_columns(base, "_lt", lexicon)
     blank = F.col("_lt") == ""
     pol = F.when(blank, F.lit(0.0)).otherwise(F.col("polarity"))
     out = withp.select(

@@ -110,15 +110,19 @@ def prepared_split(history: DataFrame, keys=None, n_valid: int = S.HOLDOUT_ROWS)
 
 
 def future_forecast(history: DataFrame, future: DataFrame, keys=None, n_valid: int = S.HOLDOUT_ROWS,
-                    m: int = SEASON, forecast_keys=None) -> DataFrame:
+                    m: int = SEASON, forecast_keys=None, refit: bool = False) -> DataFrame:
     """Forecast every future store row from the model of its series.
 
     ``forecast_keys`` are the series keys the model is fitted on (default ``keys``);
     with ``["family"]`` every store of a family receives the whole-family forecast for
-    the date. Rows of series without a model are absent."""
+    the date. With ``refit`` the hold-out rows are training rows too, and the forecast
+    starts after the last day of the history. Rows of series without a model, or with less
+    than a season of training rows, are absent."""
     fkeys = S._keys(forecast_keys or keys)
     split = prepared_split(history, fkeys, n_valid)
-    models = fit(split, fkeys, m)
+    if refit:
+        split = split.withColumn("role", F.lit("train")).withColumn("train_rows", F.col("train_rows") + n_valid)
+    models = fit(split, fkeys, m).filter(F.size("anchor_y") == m)
     steps = S.aggregate_future(future, fkeys).select(*fkeys, "date", "step", "onpromo")
     fc = forecast(models, steps, fkeys).filter(F.col("predicted").isNotNull()).select(*fkeys, "date", F.col("predicted").alias("predicted_sales"))
     rows = future.select("id", "date", "store_nbr", "family")

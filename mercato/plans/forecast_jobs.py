@@ -1,43 +1,20 @@
-"""Seasonal ARIMA forecasting jobs over ``sales_history`` and ``sales_future``.
-
-The jobs share one shape: roll store rows up into series, fit one model per series in
-a grouped pandas function, keep the models as a table, forecast the hold-out and the
-future from the stored models, and attach forecasts to the future store rows.
-"""
+"""Tests of the daily family series."""
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.functions import text as TX
-from mercato.operators import forecasting as FC
-from mercato.operators import sarima as SA
 from mercato.operators import series as S
-from mercato.plans import series_jobs as SJ
-from mercato.plans.classifier_jobs import _exists, model_path
+from mercato.operators import stationarity as ST
 from mercato.plans.common import load
-from mercato.session import output_dir
-from mercato.sources import tables
-
-log = logging.getLogger("mercato")
 
 FAMILY = ["family"]
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "sales_history")
-
-
-def _future(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "sales_future")
-
-
 def stationarity_adf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Augmented Dickey-Fuller test per family on the raw training sales."""
-    split = FC.prepared(_history(spark, data_dir), FAMILY, FC.ALL_FAMILIES)
+    split = S.holdout_split(S.drop_zero_periods(S.aggregate_series(load(spark, data_dir, "sales_history"), FAMILY)), FAMILY)
     train = split.filter(F.col("role") == "train").select("family", "date", "sales")
     schema = ("family string, statistic double, p_value double, n_lags int, n_obs int, crit_1 double, "
               "crit_5 double, crit_10 double, stationary boolean")
@@ -46,7 +23,7 @@ def stationarity_adf(spark: SparkSession, data_dir: str) -> DataFrame:
         import pandas as pd
 
         y = pdf.sort_values("date")["sales"].to_numpy(dtype=float)
-        res = SA.adf(y)
+        res = ST.adf(y)
         if res is None:
             return pd.DataFrame(columns=["family", "statistic", "p_value", "n_lags", "n_obs", "crit_1", "crit_5",
                                          "crit_10", "stationary"])
@@ -56,234 +33,3 @@ def stationarity_adf(spark: SparkSession, data_dir: str) -> DataFrame:
                               "stationary": bool(p < 0.05)}])
 
     return train.groupBy("family").applyInPandas(run, schema)
-
-
-def select_differencing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ordinary and seasonal (period 7) differencing orders chosen per family from
-    its log training series, with the seasonal strength and KPSS statistic behind
-    them."""
-    split = FC.prepared(_history(spark, data_dir), FAMILY, FC.ALL_FAMILIES)
-    train = split.filter(F.col("role") == "train").select("family", "date", "sales")
-    schema = "family string, d int, sd int, seasonal_strength double, kpss double, n_obs int"
-
-    def run(pdf):
-        import numpy as np
-        import pandas as pd
-
-        s = pdf.sort_values("date")["sales"].to_numpy(dtype=float)
-        if np.any(s <= -1):
-            return pd.DataFrame(columns=["family", "d", "sd", "seasonal_strength", "kpss", "n_obs"])
-        y = np.log1p(s)
-        d, D = SA.choose_differencing(y, 7)
-        return pd.DataFrame([{"family": pdf["family"].iloc[0], "d": d, "sd": D,
-                              "seasonal_strength": SA.seasonal_strength(y, 7),
-                              "kpss": SA.kpss(SA.difference(y, d, D, 7)), "n_obs": len(y)}])
-
-    return train.groupBy("family").applyInPandas(run, schema)
-
-
-def _fitted(spark: SparkSession, data_dir: str, cfg: FC.ForecastConfig = FC.ALL_FAMILIES, keys=FAMILY):
-    split = FC.prepared(_history(spark, data_dir), keys, cfg)
-    out = output_dir(spark, f"models_{cfg.name}")
-    split.write.mode("overwrite").parquet(f"{out}/split")
-    split = spark.read.parquet(f"{out}/split")
-    FC.fit_models(split, keys, cfg).write.mode("overwrite").parquet(f"{out}/models")
-    return split, spark.read.parquet(f"{out}/models")
-
-
-def select_seasonal_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders chosen per family by stepwise AIC search (p, q up to 5; P, Q up to 2;
-    period 7) with promotions as regressor, and the search trace."""
-    _, models = _fitted(spark, data_dir)
-    return models.select("family", "status", "p", "d", "q", "sp", "sd", "sq", "m", "aic", "n_models", "trace", "error")
-
-
-def fit_seasonal_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one model per family and store the model table for reuse."""
-    _, models = _fitted(spark, data_dir)
-    path = model_path(spark, "seasonal_models", data_dir)
-    models.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def model_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients with standard errors and z values, likelihood, AIC, BIC and the
-    Ljung-Box statistic of each fitted family model."""
-    return FC.summaries(stored_models(spark, data_dir), FAMILY)
-
-
-def stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored family models for these inputs, fitted first when none exist."""
-    path = model_path(spark, "seasonal_models", data_dir)
-    if not _exists(spark, path):
-        return fit_seasonal_models(spark, data_dir)
-    return spark.read.parquet(path)
-
-
-def _forecast_job(spark: SparkSession, data_dir: str, cfg: FC.ForecastConfig, job: str, keys=FAMILY,
-                  history: DataFrame | None = None, future: DataFrame | None = None):
-    history = history if history is not None else _history(spark, data_dir)
-    future = future if future is not None else _future(spark, data_dir)
-    split = FC.prepared(history, keys, cfg)
-    out = output_dir(spark, job)
-    split.write.mode("overwrite").parquet(f"{out}/split")
-    split = spark.read.parquet(f"{out}/split")
-    FC.fit_models(split, keys, cfg).write.mode("overwrite").parquet(f"{out}/models")
-    models = spark.read.parquet(f"{out}/models")
-    for r in models.filter(F.col("status") != "ok").select(*keys, "error").collect():
-        log.warning("series %s not modelled: %s", [r[k] for k in keys], r["error"])
-    metrics = FC.holdout_metrics(split, models, keys)
-    metrics.write.mode("overwrite").option("header", True).csv(f"{out}/metrics.csv")
-    fc = FC.forecast(models, FC.future_steps(future, keys), keys)
-    steps = FC.future_steps(future, keys).select(*keys, "date", "step")
-    fc = fc.join(steps, [*keys, "step"])
-    rows = FC.attach(future, fc, keys)
-    rows.write.mode("overwrite").parquet(f"{out}/forecast.parquet")
-    stored = spark.read.parquet(f"{out}/forecast.parquet")
-    tables.write_table(stored.orderBy("family", "date", "store_nbr"), f"{out}/forecast.csv", fmt="csv")
-    return out, models, stored
-
-
-def forecast_all_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole forecasting job: daily family series, stationarity test, stepwise
-    order search and fit with promotions on scaled log sales, hold-out metrics,
-    forecasts attached to every future store row, per-family outputs and the model
-    table. Returns the forecast store rows."""
-    out, models, stored = _forecast_job(spark, data_dir, FC.ALL_FAMILIES, "forecast_all_families")
-    named = stored.withColumn("file_name", TX.safe_file_name("family"))
-    tables.write_per_series(named, f"{out}/by_family", FAMILY, name_col="file_name")
-    models.write.mode("overwrite").parquet(model_path(spark, "seasonal_models_all", data_dir))
-    return stored
-
-
-def forecast_single_family(spark: SparkSession, data_dir: str, family: str = "PANTRY") -> DataFrame:
-    """One family by exact name: fails on empty history, warns on empty future, fits
-    and scores it like the all-family job and writes outputs named after it."""
-    history = SJ.family_history(spark, data_dir, family)
-    future = S.select_group(_future(spark, data_dir), "family", family)
-    out, models, stored = _forecast_job(spark, data_dir, FC.SINGLE_FAMILY, "forecast_single_family",
-                                        history=history, future=future)
-    name = family.replace(" ", "_").replace("/", "_").replace("\\", "_")
-    tables.write_table(stored, f"{out}/forecast_{name}.csv", fmt="csv")
-    metrics = spark.read.option("header", True).option("inferSchema", True).csv(f"{out}/metrics.csv")
-    tables.write_table(metrics, f"{out}/metrics_{name}.csv", fmt="csv")
-    return stored
-
-
-def forecast_all_unscaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Variant keeping zero-sales days, without stationarity test or scaling; saves
-    one model row per family and returns the hold-out metrics."""
-    split = FC.prepared(_history(spark, data_dir), FAMILY, FC.ALL_UNSCALED)
-    out = output_dir(spark, "forecast_all_unscaled")
-    split.write.mode("overwrite").parquet(f"{out}/split")
-    split = spark.read.parquet(f"{out}/split")
-    models = FC.fit_models(split, FAMILY, FC.ALL_UNSCALED)
-    path = model_path(spark, "seasonal_models_unscaled", data_dir)
-    # One stored model per family: the model table is partitioned by family.
-    models.write.mode("overwrite").partitionBy("family").parquet(path)
-    models = spark.read.parquet(path)
-    return FC.holdout_metrics(split, models, FAMILY)
-
-
-def forecast_with_model_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Early job: reuse a stored model per family when one matches the family, the
-    configuration and the last training date, fit the others (orders up to 3 and 1),
-    and rank families by hold-out RMSE."""
-    cfg = FC.EARLY_CACHED
-    split = FC.prepared(_history(spark, data_dir), FAMILY, cfg)
-    out = output_dir(spark, "forecast_with_model_cache")
-    split.write.mode("overwrite").parquet(f"{out}/split")
-    split = spark.read.parquet(f"{out}/split")
-    models = resume_fits(spark, split, FAMILY, cfg, model_path(spark, "early_cached_models", data_dir))
-    metrics = FC.holdout_metrics(split, models, FAMILY)
-    names = models.select("family", F.concat(TX.early_model_name("family"), F.lit("_sarimax")).alias("model"))
-    ranked = metrics.join(names, "family").select("family", "rmse", "model")
-    # One row per family: ranking this small result on one partition is intended.
-    return ranked.withColumn("rank", F.row_number().over(Window.orderBy("rmse", "family")).cast("int"))
-
-
-def resume_fits(spark: SparkSession, split: DataFrame, keys, cfg: FC.ForecastConfig, store: str) -> DataFrame:
-    """Models for every series of ``split``: stored rows that match the series'
-    keys, configuration and last training date are reused; only the rest are fitted.
-    The store is rewritten with the union."""
-    train_end = split.filter(F.col("role") == "train").groupBy(*keys).agg(F.max("date").alias("last_train_date"))
-    wanted = train_end.withColumn("config", F.lit(FC.config_json(cfg)))
-    if _exists(spark, store):
-        stored = spark.read.parquet(store)
-        reused = stored.join(wanted, [*keys, "config", "last_train_date"], "left_semi").withColumn("reused", F.lit(True))
-    else:
-        reused = None
-    missing = wanted if reused is None else wanted.join(reused.select(*keys), keys, "left_anti")
-    todo = split.join(missing.select(*keys), keys, "left_semi")
-    fresh = FC.fit_models(todo, keys, cfg).withColumn("reused", F.lit(False))
-    merged = fresh if reused is None else reused.unionByName(fresh)
-    tmp = output_dir(spark, "model_store_update")
-    merged.write.mode("overwrite").parquet(tmp)
-    spark.read.parquet(tmp).write.mode("overwrite").parquet(store)
-    return spark.read.parquet(store)
-
-
-def resume_series_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restart of the fitting job: reuse stored models that still match, fit only the
-    missing families; ``reused`` tells which."""
-    cfg = FC.ALL_FAMILIES
-    out = output_dir(spark, "resume_series_fits")
-    FC.prepared(_history(spark, data_dir), FAMILY, cfg).write.mode("overwrite").parquet(f"{out}/split")
-    split = spark.read.parquet(f"{out}/split")
-    models = resume_fits(spark, split, FAMILY, cfg, model_path(spark, "resumable_models", data_dir))
-    return models.select("family", "status", "reused", "last_train_date", "p", "d", "q", "sp", "sd", "sq", "aic", "error")
-
-
-def forecast_from_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out and future point forecasts in sales units from the stored family
-    models and the future promotion totals."""
-    models = stored_models(spark, data_dir)
-    split = FC.prepared(_history(spark, data_dir), FAMILY, FC.ALL_FAMILIES)
-    hold = split.filter(F.col("role") == "holdout").select("family", "date", "step", "onpromo")
-    fh = FC.forecast(models, hold, FAMILY).join(hold.select("family", "step", "date"), ["family", "step"])
-    steps = FC.future_steps(_future(spark, data_dir), FAMILY)
-    ff = FC.forecast(models, steps, FAMILY).join(steps.select("family", "step", "date"), ["family", "step"])
-    return fh.select("family", "date", F.lit("holdout").alias("kind"), "step", F.col("predicted").alias("predicted_sales")).unionByName(
-        ff.select("family", "date", F.lit("future").alias("kind"), "step", F.col("predicted").alias("predicted_sales")))
-
-
-def forecast_review_one_family(spark: SparkSession, data_dir: str, family: str = "PANTRY",
-                               start: str = "2023-04-01") -> DataFrame:
-    """Early one-family review: fit, report RMSE, MAE, R², MAPE and RMSE relative to
-    the mean sales of the whole series, and write recent history beside the
-    forecast for a chart. Returns the metrics row."""
-    history = SJ.family_history(spark, data_dir, family)
-    future = S.select_group(_future(spark, data_dir), "family", family)
-    cfg = FC.EARLY_CACHED
-    split = FC.prepared(history, FAMILY, cfg)
-    models = FC.fit_models(split, FAMILY, cfg)
-    out = output_dir(spark, "forecast_review")
-    models.write.mode("overwrite").parquet(f"{out}/models")
-    models = spark.read.parquet(f"{out}/models")
-    metrics = FC.holdout_metrics(split, models, FAMILY)
-    mean_sales = S.aggregate_series(history, FAMILY).groupBy("family").agg(F.avg("sales").alias("mean_sales"))
-    report = metrics.join(mean_sales, "family").withColumn(
-        "relative_rmse", 100 * F.try_divide(F.col("rmse"), F.col("mean_sales")))
-    steps = FC.future_steps(future, FAMILY)
-    fc = FC.forecast(models, steps, FAMILY).join(steps.select("family", "step", "date"), ["family", "step"])
-    chart = S.since(S.aggregate_series(history, FAMILY), start).select(
-        "family", "date", F.lit("history").alias("kind"), F.col("sales").alias("value")).unionByName(
-        fc.select("family", "date", F.lit("forecast").alias("kind"), F.col("predicted").alias("value")))
-    chart.write.mode("overwrite").parquet(f"{out}/chart")
-    return report.select("family", "rmse", "mae", "r2", "mape", "mean_sales", "relative_rmse")
-
-
-def store_family_sarima_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out accuracy of the searched seasonal ARIMA for every store-and-family
-    series: the all-family job with one model per store and family, so the number of
-    grouped fits grows with the stores while each series stays calendar-bounded."""
-    keys = ["store_nbr", "family"]
-    cfg = FC.ALL_FAMILIES
-    out = output_dir(spark, "store_family_sarima")
-    FC.prepared(_history(spark, data_dir), keys, cfg).write.mode("overwrite").parquet(f"{out}/split")
-    split = spark.read.parquet(f"{out}/split")
-    FC.fit_models(split, keys, cfg).write.mode("overwrite").parquet(f"{out}/models")
-    models = spark.read.parquet(f"{out}/models")
-    metrics = FC.holdout_metrics(split, models, keys)
-    orders = models.select(*keys, "status", "p", "d", "q", "sp", "sd", "sq", "aic")
-    return orders.join(metrics, keys, "left")

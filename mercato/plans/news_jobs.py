@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import text as TX
@@ -52,7 +52,7 @@ def lexicon_from(spark: SparkSession, data_dir: str) -> LB.PolarityLexicon:
 def article_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opinion-word polarity in [-1, 1] per article, with the number of scored words."""
     news = load(spark, data_dir, "news_articles").select("article_id", F.lower(TX.combine_text()).alias("_lt"))
-    scored = LB.polarity_columns(news, "_lt", lexicon_from(spark, data_dir), "article_id")
+    scored = LB.polarity_columns(news, "_lt", lexicon_from(spark, data_dir))
     return scored.select("article_id", "polarity", "n_scored")
 
 
@@ -160,3 +160,25 @@ def high_confidence_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     n = stored.count()
     log.info("%d high-confidence articles", n)
     return stored.withColumn("n_high", F.lit(n).cast("bigint"))
+
+
+def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the lexicon labels of articles agree with their cleaned sentiment: rows
+    per pair of labels, with the share of equal labels and Cohen's kappa on each."""
+    words = ["negative", "neutral", "positive"]
+    lexicon = labelled_articles(spark, data_dir).select("article_id", "stock_sentiment")
+    clean = load(spark, data_dir, "news_clean").filter(F.col("sentiment").isin(words)).select("article_id", "sentiment")
+    found = clean.join(lexicon, "article_id").groupBy("sentiment", "stock_sentiment").agg(F.count(F.lit(1)).alias("n"))
+    pairs = spark.createDataFrame([(a, b.capitalize()) for a in words for b in words], "sentiment string, stock_sentiment string")
+    # Nine rows from here on.
+    table = pairs.join(found, ["sentiment", "stock_sentiment"], "left").withColumn("n_rows", F.coalesce("n", F.lit(0)).cast("long"))
+    everything = Window.partitionBy(F.lit(0))
+    total = F.sum("n_rows").over(everything)
+    same = F.col("sentiment") == F.lower("stock_sentiment")
+    row, column = (F.sum("n_rows").over(Window.partitionBy(c)) for c in ("sentiment", "stock_sentiment"))
+    table = table.withColumn("total", total).withColumn("chance", F.when(same, row.cast("double") * column))
+    share = F.sum(F.when(same, F.col("n_rows"))).over(everything) / F.nullif("total", F.lit(0))
+    table = table.withColumn("agreement", share).withColumn(
+        "e", F.sum("chance").over(everything) / F.nullif(F.col("total").cast("double") * F.col("total"), F.lit(0.0)))
+    kappa = F.when(F.col("e") < 1, (F.col("agreement") - F.col("e")) / (1 - F.col("e")))
+    return table.select("sentiment", "stock_sentiment", "n_rows", "agreement", kappa.alias("kappa"))

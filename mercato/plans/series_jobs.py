@@ -67,6 +67,12 @@ def weekly_family_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.select("family", "week_start", "sales", "onpromo", "n_days")
 
 
+def monthly_family_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One monthly series per family; months without rows are absent."""
+    m = S.aggregate_series(load(spark, data_dir, "sales_history"), FAMILY, "M")
+    return m.select("family", "month_start", "sales", "onpromo", "n_days")
+
+
 def daily_series_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily family series with missing days between first and last date as zeros."""
     return S.fill_calendar(S.aggregate_series(load(spark, data_dir, "sales_history"), FAMILY), FAMILY)
@@ -171,6 +177,24 @@ def future_forecast_fixed_order(spark: SparkSession, data_dir: str) -> DataFrame
     return stored
 
 
+def future_forecast_refitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every future store row with the whole-family forecast of a model fitted to the full
+    history. Saves the models, the forecasts, and the families left without a model."""
+    history, future = load(spark, data_dir, "sales_history"), load(spark, data_dir, "sales_future")
+    out = output_dir(spark, "future_forecast_refitted")
+    split = SD.prepared_split(history, FAMILY)
+    split = split.withColumn("role", F.lit("train")).withColumn("train_rows", F.col("train_rows") + S.HOLDOUT_ROWS)
+    SD.fit(split, FAMILY).write.parquet(f"{out}/models")
+    SD.future_forecast(history, future, forecast_keys=FAMILY, refit=True).write.parquet(f"{out}/forecast.parquet")
+    stored = spark.read.parquet(f"{out}/forecast.parquet")
+    tables.write_table(stored, f"{out}/forecast.csv", fmt="csv")
+    modelled = spark.read.parquet(f"{out}/models").select("family")
+    reason = F.lit("too short, or a day's sales at or below -1")
+    left_out = history.select("family").distinct().join(modelled, "family", "left_anti").withColumn("reason", reason)
+    tables.write_report(left_out, f"{out}/left_out.json")
+    return stored
+
+
 def store_family_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of the fixed model for every store-and-family series."""
     acc = SD.holdout_accuracy(load(spark, data_dir, "sales_history"), STORE_FAMILY)

@@ -21,6 +21,13 @@ SELECT family, CAST(date_trunc('week', date) AS DATE) AS week_start,
 FROM sales_history GROUP BY 1, 2
 """
 
+MONTHLY_FAMILY_SERIES_SQL = """
+SELECT family, CAST(date_trunc('month', date) AS DATE) AS month_start,
+       coalesce(sum(sales), 0.0)::DOUBLE AS sales, coalesce(sum(onpromotion), 0)::DOUBLE AS onpromo,
+       CAST(count(DISTINCT date) AS INTEGER) AS n_days
+FROM sales_history GROUP BY 1, 2
+"""
+
 DAILY_SERIES_GAP_FILLED_SQL = f"""
 WITH d AS ({DAILY_FAMILY_SERIES_SQL}),
 b AS (SELECT family, min(date) AS lo, max(date) AS hi FROM d GROUP BY family),

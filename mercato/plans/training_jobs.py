@@ -157,6 +157,20 @@ def assign_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("article_id", "batch")
 
 
+def length_grouped_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches of 32 texts of similar length. Rows in random order are cut into groups of up
+    to 50 batches, and each group is ordered from long to short; a text counts at most 128
+    words."""
+    length = F.least(F.size(TX.words(TX.join_clean_text())), F.lit(128))
+    rows = _valid(spark, data_dir).select("article_id", length.cast("int").alias("length"))
+    n = rows.count()
+    m = max(1, min(50, n // 128))
+    mixed = SM.seeded_rank(rows, "article_id", SEED, n_rows=n)
+    mixed = mixed.withColumn("group", F.floor(F.col("rank") / (BATCH_SIZE * m)))
+    place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("length"), "rank")) - 1
+    return mixed.select("article_id", "length", (F.col("group") * m + F.floor(place / BATCH_SIZE)).cast("int").alias("batch"))
+
+
 def swap_words_augment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A word-swapped copy of each article's cleaned content."""
     df = _clean(spark, data_dir).select("article_id", "content_clean")

@@ -3,6 +3,7 @@ finding the shared folders that jobs write to."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -57,19 +58,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a job's outputs, under ``mercato.output.dir`` when
-    the session sets it, else beside the checkpoints."""
-    root = spark.conf.get(_OUTPUT_CONF, None)
-    if not root:
-        root = os.path.join(checkpoint_dir(spark), "outputs")
-        spark.conf.set(_OUTPUT_CONF, root)
-    return f"{root.rstrip('/')}/{job}/{uuid.uuid4().hex[:12]}"
+    """A new folder for one run of a job's outputs, under ``output_root``."""
+    return f"{output_root(spark)}/{job}/{uuid.uuid4().hex[:12]}"
+
+
+def input_key(data_dir: str) -> str:
+    """A short name for an input folder, the same in every session."""
+    path = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
 
 
 def output_root(spark: SparkSession) -> str:
-    """The root under which jobs keep outputs that later jobs read (saved models)."""
+    """The root under which jobs keep outputs that later jobs read: ``mercato.output.dir``,
+    else a folder in the shared checkpoint folder, which later sessions find again."""
     root = spark.conf.get(_OUTPUT_CONF, None)
     if not root:
-        root = os.path.join(checkpoint_dir(spark), "outputs")
+        root = f"{(spark.conf.get('spark.checkpoint.dir', None) or checkpoint_dir(spark)).rstrip('/')}/outputs"
         spark.conf.set(_OUTPUT_CONF, root)
     return root.rstrip("/")

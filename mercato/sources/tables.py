@@ -28,9 +28,6 @@ SALES_HISTORY_SCHEMA = T.StructType(
 
 SALES_FUTURE_SCHEMA = T.StructType([f for f in SALES_HISTORY_SCHEMA.fields if f.name != "sales"])
 
-# Tasks that may share the writing of one series' output folder.
-WRITE_SALT = 8
-
 # The text columns a raw news file is expected to carry.
 NEWS_EXPECTED = ["title", "description", "content", "publishedAt", "url"]
 
@@ -100,9 +97,7 @@ def missing_columns(df: DataFrame, expected=NEWS_EXPECTED) -> list[str]:
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
     """Write a result. CSV gets a header, quotes multi-line text and keeps leading
-    and trailing spaces so text reads back equal; empty and null fields share one
-    spelling in CSV, so jobs keep a Parquet copy for exact values. No index column is
-    ever added."""
+    and trailing spaces so text reads back equal. No index column is ever added."""
     w = df.write.mode(mode)
     if fmt == "csv":
         (w.option("header", True).option("escape", '"')
@@ -120,12 +115,10 @@ def read_csv_back(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 def write_per_series(df: DataFrame, path: str, keys: list[str], name_col: str | None = None, fmt: str = "csv") -> str:
     """One output folder per series, named after it (``name_col`` holds a safe file
-    name; the raw key is used otherwise). Rows are shuffled by the name plus a small
-    row-hash salt, so a series holding a large share of the rows is written by several
-    tasks into a few files rather than by one task."""
+    name; the raw key is used otherwise). Rows are rebalanced by the name: adaptive
+    execution splits a large series over as many tasks as its size asks for."""
     part = name_col or keys[0]
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITE_SALT))
-    out = df.repartition(F.col(part), salt)
+    out = df.hint("rebalance", F.col(part))
     w = out.write.mode("overwrite").partitionBy(part)
     if fmt == "csv":
         (w.option("header", True).option("escape", '"')

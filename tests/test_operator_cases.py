@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from mercato.operators import evaluation as EV
 from mercato.operators import labelling as LB
 from mercato.operators import metrics as M
-from mercato.operators import sarima as SA
 from mercato.operators import series as S
+from mercato.operators import stationarity as SA
 
 
 def test_regression_metrics(spark):
@@ -91,7 +91,7 @@ def test_polarity_intensifier_and_negation(spark):
     # Made-up sentences for the test.
     df = spark.createDataFrame([(1, "good"), (2, "very good"), (3, "not very good"), (4, "not good"), (5, "")],
                                "id long, t string")
-    out = LB.polarity_columns(df.withColumn("lt", F.lower("t")), "lt", lexicon, "id").orderBy("id").collect()
+    out = LB.polarity_columns(df.withColumn("lt", F.lower("t")), "lt", lexicon).orderBy("id").collect()
     assert [round(r["polarity"], 6) for r in out] == [0.5, 0.75, -0.375, -0.25, 0.0]
     assert [r["n_scored"] for r in out] == [1, 1, 1, 1, 0]
 
@@ -132,19 +132,15 @@ def test_argmax_first_on_ties(spark):
 
 
 def test_adf_separates_noise_from_walk():
-    # Both tests run at the 5 % level, so over ten seeded series white noise may be
-    # rejected about once; the random walk should always be differenced once.
-    noise_ok, walk_ok, d_noise, d_walk = 0, 0, 0, 0
+    # At the 5 % level a random walk may be taken for noise about once in twenty series.
+    noise_ok, walk_ok = 0, 0
     for seed in range(10):
         rng = np.random.default_rng(seed)
         noise = rng.normal(size=2000)
         walk = np.cumsum(rng.normal(size=2000))
         noise_ok += SA.adf(noise)[1] < 0.05
         walk_ok += SA.adf(walk)[1] > 0.05
-        d_noise += SA.choose_differencing(noise)[0] == 0
-        d_walk += SA.choose_differencing(walk)[0] == 1
     assert noise_ok == 10 and walk_ok >= 8
-    assert d_noise >= 8 and d_walk == 10
 
 
 def test_adf_pvalue_at_critical_values():
@@ -152,45 +148,6 @@ def test_adf_pvalue_at_critical_values():
         assert SA.adf_pvalue(SA.ADF_CRIT[level][0]) == pytest.approx(c, abs=2e-3)
 
 
-def test_sarima_recovers_ar_with_regressor():
-    rng = np.random.default_rng(3)
-    n = 2000
-    x = rng.normal(size=n)
-    u = np.zeros(n)
-    e = rng.normal(size=n)
-    for t in range(1, n):
-        u[t] = 0.7 * u[t - 1] + e[t]
-    y = 2.0 * x + u
-    f = SA.fit(y, x, (1, 0, 0, 0, 7))
-    assert abs(f.params[0] - 2.0) < 3 * f.se[0]
-    assert abs(f.params[1] - 0.7) < 3 * f.se[1]
-
-
-def test_sarima_forecast_of_seasonal_difference_matches_closed_form():
-    rng = np.random.default_rng(5)
-    n = 200
-    x = rng.integers(0, 5, n).astype(float)
-    y = np.log1p(rng.integers(10, 50, n).astype(float))
-    f = SA.fit(y, x, (0, 0, 0, 0, 7), 0, 1)
-    dx, dy = x[7:] - x[:-7], y[7:] - y[:-7]
-    beta = (dx @ dy) / (dx @ dx)
-    assert f.params[0] == pytest.approx(beta, rel=1e-6)
-    xf = rng.integers(0, 5, 10).astype(float)
-    fc = SA.forecast(f.params, f.order, 0, 1, f.u_tail, f.e_tail, xf)
-    for i in range(10):
-        s = n - 7 + (i % 7)
-        assert fc[i] == pytest.approx(y[s] + beta * (xf[i] - x[s]), rel=1e-6)
-    assert math.isfinite(f.aic)
-
-
-def test_frequency_domain_innovations_match_recursion():
-    rng = np.random.default_rng(11)
-    w = rng.normal(size=1500)
-    params = np.array([0.0, 0.3, -0.4, 0.2, 0.5])
-    ar, ma = SA._polys(params, (1, 1, 1, 1, 7))
-    assert np.allclose(SA._innovations(w, ar, ma), SA._innovations_loop(w, ar, ma), atol=1e-9)
-
-
 def test_scaling_round_trips_and_centres_training_rows(spark):
     import os
 

@@ -129,3 +129,24 @@ def test_length_grouped_batches(spark):
         by_batch.setdefault(r["batch"], []).append(r["n"] // 16)
     firsts = [min(by_batch[b]) for b in range(nb)]
     assert firsts == sorted(firsts)
+
+
+def test_rank_does_not_depend_on_the_number_of_buckets(spark):
+    df = spark.range(5000).select("id", (F.col("id") % 3).alias("c"))
+    ranks = [{r["id"]: r["rank"] for r in SM.seeded_rank(df, "id", within=["c"], bits=b).collect()} for b in (0, 2, 6)]
+    assert ranks[0] == ranks[1] == ranks[2]
+
+
+def test_quotas_of_very_large_classes(spark):
+    counts = spark.createDataFrame([("a", 10_000_000_000), ("b", 10_000_000_001), ("c", 3)], "label string, n_c long")
+    quotas = {r["label"]: r["quota"] for r in SM.largest_remainder_quotas(counts, "label", 0.2).collect()}
+    assert quotas == {"a": 2_000_000_000, "b": 2_000_000_000, "c": 1}
+
+
+def test_length_grouped_batches(spark):
+    rows = T.length_grouped_batches(spark, data_dir("sf0.01")).collect()
+    m = max(1, min(50, len(rows) // 128))
+    sizes = Counter(r["batch"] for r in rows)
+    assert sorted(sizes) == list(range(len(sizes))) and all(sizes[b] == 32 for b in range(len(sizes) - 1))
+    by_batch = {b: [r["length"] for r in rows if r["batch"] == b] for b in sizes}
+    assert all(max(by_batch[b + 1]) <= min(by_batch[b]) for b in range(len(sizes) - 1) if b // m == (b + 1) // m)

@@ -12,6 +12,7 @@ from mercato.plans import series_sql as Q
 CASES = [
     (J.daily_family_series, Q.DAILY_FAMILY_SERIES_SQL),
     (J.weekly_family_series, Q.WEEKLY_FAMILY_SERIES_SQL),
+    (J.monthly_family_series, Q.MONTHLY_FAMILY_SERIES_SQL),
     (J.daily_series_gap_filled, Q.DAILY_SERIES_GAP_FILLED_SQL),
     (J.zero_sales_days, Q.ZERO_SALES_DAYS_SQL),
     (J.series_eligibility, Q.SERIES_ELIGIBILITY_SQL),

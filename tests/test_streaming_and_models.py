@@ -8,7 +8,6 @@ from conftest import data_dir
 from oracle import assert_same_rows
 
 from mercato.plans import classifier_jobs as C
-from mercato.plans import forecast_jobs as FJ
 from mercato.plans import news_jobs as N
 from mercato.streaming import news_stream as ST
 
@@ -81,10 +80,39 @@ def test_sentiment_classifier_beats_majority(spark):
     assert _accuracy(rows) > _majority_share([r["label"] for r in rows])
 
 
-def test_forecast_job_isolates_failures(spark):
+def test_stream_over_a_folder_resumes_and_counts_every_article_once(spark):
     _fresh_output(spark)
-    d = data_dir("odd")
-    models = FJ.select_seasonal_order(spark, d).collect()
-    ok = [m for m in models if m["status"] == "ok"]
-    assert ok, "no family was modelled"
-    assert all(m["error"] for m in models if m["status"] != "ok")
+    source = data_dir("sf0.01")
+    folder = tempfile.mkdtemp(prefix="run-")
+    articles = spark.read.parquet(f"{source}/news_articles.parquet")
+    spark.read.parquet(f"{source}/polarity_lexicon.parquet").write.parquet(f"{folder}/polarity_lexicon.parquet")
+    table = f"{folder}/news_articles.parquet"
+    articles.filter("article_id % 2 = 0").write.parquet(table)
+    assert ST.label_news_stream(spark, folder).count() == articles.filter("article_id % 2 = 0").count()
+    articles.filter("article_id % 2 = 1").write.mode("append").parquet(table)
+    streamed = ST.label_news_stream(spark, folder)
+    batch = N.label_news_articles(spark, folder)
+    assert_same_rows(streamed.select(*batch.columns), batch.toPandas(), key=["article_id"])
+
+
+def test_models_are_saved_and_used_without_arrow(spark):
+    _fresh_output(spark)
+    d = data_dir("sf0.01")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    try:
+        history = C.train_focal_classifier(spark, d).collect()
+        assert 1 <= len(history) <= 8 and sum(h["is_best"] for h in history) == 1
+        assert max(history, key=lambda h: (h["val_macro_f1"], -h["epoch"]))["is_best"]
+        scored = C.score_articles(spark, d).collect()
+        assert len({r["article_id"] for r in scored}) == len(scored) > 0
+        assert all(r["predicted"] == r["logits"].index(max(r["logits"])) for r in scored)
+        assert ST.score_news_stream(spark, d).count() == len(scored)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+
+
+def test_saved_classifier_reports_its_whole_test_split(spark):
+    _fresh_output(spark)
+    d = data_dir("sf0.01")
+    test_rows = C.train_weighted_classifier(spark, d).count()
+    assert sum(r["n_rows"] for r in C.evaluate_saved_classifier(spark, d).collect()) == test_rows
