@@ -32,7 +32,8 @@ CAPACITY = 2048
 SEPARATOR = 0
 # Pieces above this share of the capacity are grouped; the rest fill gaps.
 LARGE_SHARE = 0.125
-GROUPS = 32
+# Few groups suit corpora with many short texts, many groups those without.
+GROUPS = (32, 128)
 # Leading hash bits that spread the pieces of one length over tasks.
 SPREAD_BITS = 8
 
@@ -99,7 +100,7 @@ def _configuration(sizes: list[int], left: list[int], capacity: int) -> list[int
     return list(best[max(best)])
 
 
-def plan(counts: dict[int, int], capacity: int = CAPACITY, n_groups: int = GROUPS) -> list[tuple[int, int, int, int, int]]:
+def plan(counts: dict[int, int], capacity: int = CAPACITY, n_groups: int = GROUPS[0]) -> list[tuple[int, int, int, int, int]]:
     """Places for all pieces, given how many have each length. A row (length, first, n,
     sequence, offset) puts the pieces of that length numbered ``first`` to ``first + n - 1``
     at ``offset`` of ``n`` consecutive sequences."""
@@ -167,7 +168,9 @@ def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to settled pieces. Pieces of one length are
     numbered in hash order, in buckets, so a very common length is no task's burden."""
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    rows = np.array(sorted(plan(counts, capacity)) or np.empty((0, 5)), np.int64)
+    plans = [plan(counts, capacity, n) for n in GROUPS]
+    shortest = min(plans, key=lambda p: max((first + n for _, _, n, first, _ in p), default=0))
+    rows = np.array(sorted(shortest) or np.empty((0, 5)), np.int64)
     shift = 1 << 44
     keys = rows[:, 0] * shift + rows[:, 1]
 
