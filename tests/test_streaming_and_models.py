@@ -1,5 +1,5 @@
 """Streaming labelling equals the batch job; classifiers beat the majority class;
-the forecasting job isolates failing series."""
+saved models are found again."""
 
 import tempfile
 from collections import Counter
