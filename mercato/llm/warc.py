@@ -1,8 +1,9 @@
 """Web pages as WARC archives, with an index in global order.
 
 Archives are written by Spark's text writer: a record is one row, and the blank lines that
-end a record are the line separator. They are read back whole and cut by the lengths that
-the records state, so payloads may hold anything.
+end a record are the line separator. Archives are compressed with gzip. They are read back
+whole and cut by the lengths that the records state, so payloads may hold anything; a
+record's position counts the bytes of the plain archive.
 
 Every archive yields one run of index entries in local order. The runs are merged like
 sorted files on disk: Spark deals ranges of the key space to tasks, and each task merges
@@ -12,6 +13,7 @@ its part of all runs with a loser tree, one comparison per level and entry.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 from urllib.parse import urlsplit
@@ -79,7 +81,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         F.octet_length(block).cast("string"), F.lit("\r\n\r\n"), block)
     total = pages.select(F.sum(F.octet_length(F.col("html").cast("string")))).first()[0] or 0
     spread = rows.select(lines.alias("value")).repartition(max(1, -(-total // ARCHIVE_BYTES)))
-    spread.write.option("lineSep", RECORD_END).text(path)
+    spread.write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
 def url_key(url: str) -> str:
@@ -119,7 +121,7 @@ def index_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 run = []
-                for position, fields, block in read_records(content.as_py()):
+                for position, fields, block in read_records(gzip.decompress(content.as_py())):
                     head, _, payload = block.partition(b"\r\n\r\n")
                     size, digest = int(head.rsplit(b" ", 1)[1]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
                     if fields["WARC-Type"] == "response":
