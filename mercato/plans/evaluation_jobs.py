@@ -63,3 +63,20 @@ def best_epoch_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each logged run stops under its configuration's rule, and its best epoch."""
     log = EV.latest_epochs(load(spark, data_dir, "epoch_metrics"))
     return EV.early_stopping(log)
+
+
+def doubtful_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels to look at again: the mean class probabilities of all runs that scored the
+    article put another class above the given label."""
+    top = F.array_max("logits")
+    powers = [F.exp(F.col("logits")[c] - top) for c in range(3)]
+    scored = _scores(spark, data_dir).filter(EV.usable()).select(
+        "article_id", "label", *[(p / (powers[0] + powers[1] + powers[2])).alias(f"p{c}") for c, p in enumerate(powers)])
+    means = scored.groupBy("article_id", "label").agg(
+        F.array(*[F.avg(f"p{c}") for c in range(3)]).alias("p"), F.count(F.lit(1)).alias("n_scores"))
+    best = F.array_max("p")
+    doubtful = means.select(
+        "article_id", "label", (F.array_position("p", best) - 1).cast("int").alias("suggested"),
+        F.get("p", F.col("label")).alias("label_prob"), best.alias("suggested_prob"), "n_scores")
+    titles = load(spark, data_dir, "news_articles").select("article_id", "title")
+    return doubtful.filter("suggested_prob > label_prob").join(titles, "article_id", "left")

@@ -88,3 +88,15 @@ SELECT r.run_id, r.config, r.n_epochs, CAST(se.epoch AS INTEGER) AS stopped_epoc
 FROM r JOIN l se ON se.run_id = r.run_id AND se.k = r.stop_k
 LEFT JOIN b ON b.run_id = r.run_id
 """
+
+DOUBTFUL_LABELS_SQL = """
+WITH u AS (SELECT article_id, label, logits AS l, list_max(logits) AS m FROM article_scores
+           WHERE len(logits) = 3 AND len(list_filter(logits, lambda x: x IS NULL OR isnan(x))) = 0),
+e AS (SELECT article_id, label, exp(l[1] - m) AS a, exp(l[2] - m) AS b, exp(l[3] - m) AS c FROM u),
+g AS (SELECT article_id, label, [avg(a / (a + b + c)), avg(b / (a + b + c)), avg(c / (a + b + c))] AS p, count(*) AS n_scores
+      FROM e GROUP BY 1, 2)
+SELECT g.article_id, g.label, CAST(list_position(p, list_max(p)) - 1 AS INTEGER) AS suggested, p[label + 1] AS label_prob,
+       list_max(p) AS suggested_prob, n_scores, n.title
+FROM g LEFT JOIN news_articles n ON g.article_id = n.article_id
+WHERE list_max(p) > p[label + 1]
+"""

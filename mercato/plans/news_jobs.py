@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import text as TX
 from mercato.operators import labelling as LB
-from mercato.plans.common import load, spread
+from mercato.plans.common import load, materialize, spread
 from mercato.session import output_dir
 from mercato.sources import tables
 
@@ -182,3 +182,28 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         "e", F.sum("chance").over(everything) / F.nullif(F.col("total").cast("double") * F.col("total"), F.lit(0.0)))
     kappa = F.when(F.col("e") < 1, (F.col("agreement") - F.col("e")) / (1 - F.col("e")))
     return table.select("sentiment", "stock_sentiment", "n_rows", "agreement", kappa.alias("kappa"))
+
+
+def written_day(published: str = "publishedAt") -> Column:
+    """The date that a text starts with, as YYYY-MM-DD or DD/MM/YYYY; null if there is none
+    or no such date exists."""
+    days = [F.try_to_timestamp(F.regexp_extract(published, pattern, 0), F.lit(fmt)).cast("date")
+            for pattern, fmt in ((r"^\d{4}-\d{2}-\d{2}", "yyyy-MM-dd"), (r"^\d{2}/\d{2}/\d{4}", "dd/MM/yyyy"))]
+    return F.coalesce(*days)
+
+
+def daily_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles, labels and mean polarity per day of publication. An article that was
+    fetched again counts once, as first fetched; those without a day are counted in a report."""
+    facts = F.struct("publishedAt", "stock_sentiment", "polarity_score")
+    fetched = load(spark, data_dir, "news_articles").select("article_id", "url", "publishedAt")
+    labels = labelled_articles(spark, data_dir).select("article_id", "stock_sentiment", "polarity_score")
+    articles = fetched.join(labels, "article_id").groupBy("url").agg(F.min_by(facts, "article_id").alias("a")).select("a.*")
+    counts = [F.count_if(F.col("stock_sentiment") == label).alias(f"n_{label.lower()}")
+              for label in ("Positive", "Neutral", "Negative")]
+    days = articles.groupBy(written_day().alias("day")).agg(
+        F.count(F.lit(1)).alias("n_articles"), *counts, F.avg("polarity_score").alias("mean_polarity"))
+    stored = materialize(spark, days, "daily_news_sentiment", "days")
+    undated = stored.filter("day is null").select(F.col("n_articles").alias("articles_without_day"))
+    tables.write_report(undated, f"{output_dir(spark, 'daily_news_sentiment')}/undated.json")
+    return stored.filter("day is not null")

@@ -96,3 +96,15 @@ SELECT article_id, stock_sentiment, confidence_score,
        (SELECT count(*) FROM l) AS n_high
 FROM l
 """
+
+DAILY_NEWS_SENTIMENT_SQL = f"""
+WITH l AS (SELECT n.url, n.publishedAt AS p, s.stock_sentiment AS label, s.polarity_score
+           FROM news_articles n JOIN ({LABEL_NEWS_ARTICLES_SQL}) s ON n.article_id = s.article_id
+           QUALIFY row_number() OVER (PARTITION BY n.url ORDER BY n.article_id) = 1),
+d AS (SELECT *, CAST(coalesce(try_strptime(regexp_extract(p, '^\\d{{4}}-\\d{{2}}-\\d{{2}}'), '%Y-%m-%d'),
+                              try_strptime(regexp_extract(p, '^\\d{{2}}/\\d{{2}}/\\d{{4}}'), '%d/%m/%Y')) AS DATE) AS day FROM l)
+SELECT day, count(*) AS n_articles, count(*) FILTER (WHERE label = 'Positive') AS n_positive,
+       count(*) FILTER (WHERE label = 'Neutral') AS n_neutral, count(*) FILTER (WHERE label = 'Negative') AS n_negative,
+       avg(polarity_score) AS mean_polarity
+FROM d WHERE day IS NOT NULL GROUP BY day
+"""
