@@ -16,19 +16,26 @@ def _star(links: DataFrame) -> DataFrame:
     return links.join(least, "u").withColumn("low", F.least("low", "u"))
 
 
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node has a single smaller neighbour or only larger ones (u > v)."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).unionByName(
+        links.select(F.col("v").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))
+    nodes = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return nodes.filter("smaller > 1 or (smaller = 1 and larger = 1)").count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node of
     ``edges`` (columns ``u`` and ``v``, integers, in any order; loops and repeats allowed).
 
     Large-star ties a node's larger neighbours to its smallest one, small-star the node and
-    its smaller neighbours. Both keep connectivity; links stop changing when every
-    component is a star around its smallest node."""
+    its smaller neighbours. Both keep connectivity; the work is done when every component
+    is a star around its smallest node."""
     def down(a, b):
         return F.greatest(a, b).alias("u"), F.least(a, b).alias("v")
 
     links = settle(edges.select(*down(F.col("u"), F.col("v"))).filter("u != v").distinct(), "links")
-    state = None
-    while True:
+    while not _is_settled(links):
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _star(both).filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         large = settle(large, "large-star")
@@ -36,9 +43,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = small.select(F.col("v").alias("u"), F.col("low").alias("v")).union(
             small.select("u", F.col("low").alias("v"))).filter("u != v").distinct()
         links = settle(small, "small-star")
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if now == state:
-            break
-        state = now
     centres = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(centres)

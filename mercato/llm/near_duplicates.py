@@ -6,8 +6,9 @@
    that agree in a whole band of the signature share a bucket.
 3. In every bucket one class leads and is compared with the others, which makes as many
    comparisons as the bucket has classes. That ties groups of near copies together.
-4. Where a bucket still holds several components, the pairs between components are
-   compared too, in blocks of bounded size and by signature first, so no link is lost.
+4. Where a bucket still holds several components, its members meet in blocks of bounded
+   size, by signature first. Those that resemble a member of another component are compared
+   there on full sets, and each two components that belong together yield one link.
 5. Links are confirmed on the full sets; alternating stars give the components.
 """
 
@@ -29,7 +30,8 @@ SIMILARITY = 0.85
 BANDS, ROWS = 30, 7
 # Deviations below the bound at which a signature still counts as promising.
 SLACK = 6
-BLOCK = 512
+# Members of a bucket that meet at once, and the shingles they may hold together.
+BLOCK, BLOCK_SHINGLES = 512, 2**20
 
 _rng = np.random.default_rng(11)
 _FACTORS = (_rng.integers(0, 2**31, BANDS * ROWS, np.uint32) << np.uint32(1)) | np.uint32(1)
@@ -70,37 +72,47 @@ def _describe(docs: DataFrame) -> DataFrame:
 
 
 def _sign(docs: DataFrame) -> DataFrame:
-    """Per row: band keys, the signature's low bytes and the full set."""
+    """Per row: set size, band keys and the signature's low bytes."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         weights = np.random.default_rng(13).integers(1, 2**63, (BANDS, ROWS), np.uint64)
         salt = np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         for batch in batches:
-            keys, lows = [], []
+            sizes, keys, lows = [], [], []
             for text in batch.column(1):
-                mins = signature(shingler.shingles(text.as_py()))
+                shingles = shingler.shingles(text.as_py())
+                mins = signature(shingles)
+                sizes.append(len(shingles))
                 bands = (mins.reshape(BANDS, ROWS) * weights).sum(axis=1, dtype=np.uint64) + salt
                 keys.append(bands.view(np.int64))
                 lows.append(mins.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.list_(pa.int64())), pa.array(lows, pa.binary())],
-                ["node", "buckets", "low"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
+                 pa.array(lows, pa.binary())], ["node", "size", "buckets", "low"])
 
-    return docs.select("doc_id", "text").mapInArrow(work, "node long, buckets array<long>, low binary")
+    return docs.select("doc_id", "text").mapInArrow(work, "node long, size long, buckets array<long>, low binary")
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (u, v) whose full sets are similar enough. Only sets of documents
-    in some pair are built, and every pair carries its first set to the second."""
-    hundredths = round(100 * similarity)
+def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The full sets (``items``) of the documents in ``nodes``."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
             found = [shingler.shingles(t.as_py()).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["node", "items"])
 
+    named = settle(nodes.select(F.col("node").alias("doc_id")).distinct(), "set-members")
+    return settle(docs.join(named, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
+        work, "node long, items binary"), "sets")
+
+
+def _confirm(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (u, v) whose full sets are similar enough. Only sets of documents
+    in some pair are built, and every pair carries its first set to the second."""
+    hundredths = round(100 * similarity)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -113,46 +125,89 @@ def _confirm(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
                 keep.append(100 * common >= hundredths * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    named = settle(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "pair-members")
-    items = settle(docs.join(named, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
-        sets, "node long, items binary"), "pair-sets")
+    items = _sets(docs, pairs.select(F.explode(F.array("u", "v")).alias("node")))
     first = pairs.join(items.select(F.col("node").alias("u"), F.col("items").alias("x")), "u")
     both = settle(first, "pairs-half").join(items.select(F.col("node").alias("v"), F.col("items").alias("y")), "v")
     return both.select("u", "v", "x", "y").mapInArrow(compare, "u long, v long")
 
 
-def _between_components(buckets: DataFrame, signed: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
-    """Promising pairs of different components that share a bucket. A bucket's members
-    are dealt into blocks of about ``BLOCK``, and every two blocks meet in one row."""
+def _contenders(buckets: DataFrame, signed: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
+    """Members of buckets with several components that look similar to a member of another
+    component. A bucket's members are dealt into blocks, and every two blocks meet
+    (``bucket``, ``p``, ``q``)."""
     named = components.select("node", "component")
     members = settle(buckets.join(named, "node", "left").withColumn(
         "component", F.coalesce("component", "node")), "bucket-members")
     mixed = members.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = settle(mixed.filter("low != high").select("bucket", "n"), "mixed-buckets")
-    n_blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = members.join(mixed, "bucket").withColumn("blocks", n_blocks).withColumn(
-        "mine", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"),
+        F.min("component").alias("low"), F.max("component").alias("high"))
+    n_blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    mixed = settle(mixed.filter("low != high").select("bucket", n_blocks.alias("blocks")), "mixed-buckets")
+    dealt = members.drop("size").join(mixed, "bucket").withColumn("mine", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.join(signed.select("node", "low"), "node")
     meetings = dealt.groupBy("bucket", F.least("mine", "other").alias("p"), F.greatest("mine", "other").alias("q")).agg(
         F.collect_list("node").alias("nodes"), F.collect_list("component").alias("owners"),
         F.collect_list("low").alias("lows"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            us, vs = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for nodes, owners, lows in zip(*batch.columns):
+            rows, found, owned = [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for row, (nodes, owners, lows) in enumerate(zip(*batch.columns[3:])):
                 node, owner = (np.array(x.values) for x in (nodes, owners))
                 low = np.frombuffer(b"".join(lows.as_py()), np.uint8).reshape(len(node), -1)
+                similar = np.zeros(len(node), bool)
                 for i in range(len(node) - 1):
                     share = (low[i + 1:] == low[i]).mean(axis=1)
-                    j = np.flatnonzero(_promising(share, similarity) & (owner[i + 1:] != owner[i])) + i + 1
-                    us.append(np.minimum(node[i], node[j]))
-                    vs.append(np.maximum(node[i], node[j]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (us, vs)], ["u", "v"])
+                    mates = _promising(share, similarity) & (owner[i + 1:] != owner[i])
+                    similar[i] |= mates.any()
+                    similar[i + 1:] |= mates
+                chosen, first = np.unique(node[similar], return_index=True)
+                rows += [row] * len(chosen)
+                found.append(chosen)
+                owned.append(owner[similar][first])
+            yield pa.RecordBatch.from_arrays(
+                [*[c.take(pa.array(rows, pa.int64())) for c in batch.columns[:3]],
+                 *[pa.array(np.concatenate(x)) for x in (found, owned)]], ["bucket", "p", "q", "node", "owner"])
+
+    return meetings.mapInArrow(look, "bucket long, p int, q int, node long, owner long")
+
+
+def tie_components(node: np.ndarray, owner: np.ndarray, sets: list[np.ndarray], hundredths: int) -> list[tuple[int, int]]:
+    """Links that join all components (``owner``) with similar enough members. Components
+    that a link has joined count as one from then on."""
+    owner, links = owner.copy(), []
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    marked = np.zeros(len(codes), bool)
+    for i in range(len(node) - 1):
+        if (owner[i + 1:] == owner[i]).all():
+            continue
+        mine = codes[ends[i] - sizes[i]:ends[i]]
+        marked[mine] = True
+        common = np.add.reduceat(marked[codes[ends[i]:]], ends[i:-1] - ends[i], dtype=np.int64)
+        marked[mine] = False
+        similar = np.flatnonzero(100 * common >= hundredths * (sizes[i] + sizes[i + 1:] - common)) + i + 1
+        for j in similar:
+            if owner[j] != owner[i]:
+                links.append((int(node[i]), int(node[j])))
+                owner[owner == owner[j]] = owner[i]
+    return links
+
+
+def _tie(contenders: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Links (u, v) between components, from the full sets of those that meet."""
+    hundredths = round(100 * similarity)
+
+    def compare(meeting: pa.Table) -> pa.Table:
+        node, owner = (meeting.column(c).to_numpy() for c in ("node", "owner"))
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in meeting.column("items")]
+        links = np.array(tie_components(node, owner, sets, hundredths), np.int64).reshape(-1, 2)
+        return pa.table({"u": links[:, 0], "v": links[:, 1]})
 
-    return meetings.select("nodes", "owners", "lows").mapInArrow(compare, "u long, v long").distinct()
+    return contenders.join(_sets(docs, contenders), "node").groupBy("bucket", "p", "q").applyInArrow(
+        compare, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -168,7 +223,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     heads = classes.select(F.col("node").alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = settle(_sign(texts.join(heads, "doc_id", "left_semi")), "signatures")
-    buckets = signed.select("node", F.explode("buckets").alias("bucket"))
+    buckets = signed.select("node", "size", F.explode("buckets").alias("bucket"))
     lead = F.min(F.struct(F.xxhash64("node", "bucket").alias("draw"), "node"))
     leaders = buckets.groupBy("bucket").agg(lead.alias("lead"), F.count(F.lit(1)).alias("n"))
     leaders = settle(leaders.filter("n > 1").select("bucket", F.col("lead.node").alias("leader")), "leaders")
@@ -177,10 +232,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         F.least("node", "leader").alias("u"), F.greatest("node", "leader").alias("v")).distinct()
     links = settle(_confirm(settle(pairs, "leader-pairs"), texts, similarity), "leader-links")
     components = settle(connected_components(links), "components")
-    rest = settle(_between_components(shared.select("node", "bucket"), signed, components, similarity), "other-pairs")
+    rest = settle(_contenders(shared.select("node", "size", "bucket"), signed, components, similarity), "contenders")
     if not rest.isEmpty():
-        more = settle(_confirm(rest, texts, similarity), "other-links")
-        components = settle(connected_components(links.unionByName(more)), "components")
+        more = settle(_tie(rest, texts, similarity), "other-links")
+        stars = components.select(F.col("node").alias("u"), F.col("component").alias("v"))
+        components = settle(connected_components(stars.unionByName(more)), "components")
 
     # Copies follow the class they belong to.
     members = rows.join(classes, ["n_shingles", "a", "b"], "left").join(components, "node", "left")
