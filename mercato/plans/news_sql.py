@@ -108,3 +108,17 @@ SELECT day, count(*) AS n_articles, count(*) FILTER (WHERE label = 'Positive') A
        avg(polarity_score) AS mean_polarity
 FROM d WHERE day IS NOT NULL GROUP BY day
 """
+
+LABEL_AGREEMENT_SQL = f"""
+WITH words AS (SELECT unnest(['negative', 'neutral', 'positive']) AS word),
+l AS (SELECT c.sentiment, lower(s.stock_sentiment) AS label
+      FROM news_clean c JOIN ({LABEL_NEWS_ARTICLES_SQL}) s ON c.article_id = s.article_id
+      WHERE c.sentiment IN (SELECT word FROM words)),
+chance AS (SELECT sum((SELECT count(*) FROM l WHERE sentiment = word) * (SELECT count(*) FROM l WHERE label = word))
+                  / nullif((SELECT count(*) FROM l) ** 2, 0) AS e FROM words),
+agreed AS (SELECT avg(CASE WHEN sentiment = label THEN 1.0 ELSE 0.0 END) AS agreement FROM l)
+SELECT a.word AS sentiment, upper(b.word[1]) || b.word[2:] AS stock_sentiment,
+       (SELECT count(*) FROM l WHERE sentiment = a.word AND label = b.word) AS n_rows,
+       agreement, CASE WHEN e < 1 THEN (agreement - e) / (1 - e) END AS kappa
+FROM words a CROSS JOIN words b CROSS JOIN chance CROSS JOIN agreed
+"""

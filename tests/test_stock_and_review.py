@@ -16,6 +16,7 @@ from mercato.plans import stock_sql as KQ
 CASES = [
     (K.clean_sales_history, KQ.CLEAN_SALES_HISTORY_SQL),
     (N.daily_news_sentiment, NQ.DAILY_NEWS_SENTIMENT_SQL),
+    (N.label_agreement, NQ.LABEL_AGREEMENT_SQL),
     (E.doubtful_labels, EQ.DOUBTFUL_LABELS_SQL),
 ]
 
