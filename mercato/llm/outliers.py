@@ -4,7 +4,8 @@ Each text is described by a few statistics. For every language and source, the m
 covariance determinant picks the most compact part of the documents: starting from robust
 centres, it keeps the share ``CORE`` with the smallest Mahalanobis distances, estimates
 mean and covariance anew from those, and repeats. Junk can therefore not hide itself by
-widening the spread. Documents far from the estimate are rejected.
+widening the spread. The covariance is scaled up to that of all clean documents, and
+documents that lie further out than nearly all clean ones would are rejected.
 
 All work is SQL expressions and aggregates: a group of any size sends one row of sums per
 task, and a 4 x 4 covariance is inverted by its Cholesky factor, written out as columns.
@@ -22,14 +23,16 @@ from mercato.llm.common import settle
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 FEATURES = ["word_length", "symbol_rate", "line_repeats", "word_repeats"]
-# Standard deviations that a feature has at least: several are 0 in nearly all clean texts.
-LEAST_SPREAD = [0.12, 0.15, 0.1, 0.1]
+# Standard deviations added to each feature, as several are 0 in nearly all clean texts: 3 %
+# of word length, 3 symbols in 100 words, and a tenth of the lines or words, since one line
+# that comes twice is already a large share of a short text.
+LEAST_SPREAD = [0.03, 0.03, 0.1, 0.1]
 CORE = 0.75
 STEPS = 4
 # Groups with fewer documents use the estimate of their language, then that of all.
 LEAST_GROUP = 200
 # Share of documents that a normal distribution would put beyond the limit.
-TAIL = 1e-7
+TAIL = 0.001
 LEAST_WORDS = 50
 
 
@@ -82,13 +85,13 @@ def _group_keys() -> list[Column]:
 
 
 def _estimate(members: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance per ``group_key``; a feature's variance
-    never falls below its least spread."""
+    """Mean and Cholesky factor of the covariance per ``group_key``, scaled from the core to
+    the whole group; a feature's variance never falls below its least spread."""
     d = len(FEATURES)
     pairs = [(i, j) for i in range(d) for j in range(i + 1)]
     sums = members.groupBy("group_key").agg(
         *[F.avg(f).alias(f"m{i}") for i, f in enumerate(FEATURES)],
-        *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i, j in pairs])
+        *[(core_scale() * F.covar_pop(FEATURES[i], FEATURES[j])).alias(f"c{i}{j}") for i, j in pairs])
     for i, j in pairs:
         rest = F.col(f"c{i}{j}")
         for k in range(j):
@@ -121,6 +124,13 @@ def distance_limit(tail: float = TAIL) -> float:
     return high
 
 
+def core_scale(core: float = CORE) -> float:
+    """How much larger the covariance of a normal vector of four features is than that of
+    its share ``core`` with the smallest distances."""
+    x = distance_limit(1 - core)
+    return core / (1 - math.exp(-x / 2) * (1 + x / 2 + x * x / 8))
+
+
 def robust_estimates(features: DataFrame) -> DataFrame:
     """The minimum-covariance-determinant estimate of every group with its row count."""
     rows = features.select(*FEATURES, F.explode(F.array(*_group_keys())).alias("group_key"))
