@@ -1,6 +1,6 @@
 """Near-duplicate documents: MinHash signatures, banding, exact confirmation, components.
 
-1. A document's set holds its distinct 3-word shingles. Documents with equal sets form a
+1. A document's set holds its distinct word shingles. Documents with equal sets form a
    class and go on as one, so exact copies cost nothing further.
 2. The minima of many universal hash functions over the set form its signature. Classes
    that agree in a whole band of the signature share a bucket.
@@ -14,7 +14,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,40 +25,56 @@ from pyspark.sql import functions as F
 
 from mercato.llm.common import settle
 from mercato.llm.components import connected_components
-from mercato.llm.shingles import Shingler
+from mercato.llm.shingles import SIZE, Shingler
 
 SIMILARITY = 0.85
-# A pair at the similarity bound misses all 30 bands of 7 with a chance of one in 100,000.
-BANDS, ROWS = 30, 7
+# Chance that a pair at the similarity bound misses all bands, and most hash functions used.
+MISS, MOST_HASHES = 1e-5, 256
 # Deviations below the bound at which a signature still counts as promising.
 SLACK = 6
 # Members of a bucket that meet at once, and the shingles they may hold together.
 BLOCK, BLOCK_SHINGLES = 512, 2**20
 
-_rng = np.random.default_rng(11)
-_FACTORS = (_rng.integers(0, 2**31, BANDS * ROWS, np.uint32) << np.uint32(1)) | np.uint32(1)
-_SHIFTS = _rng.integers(0, 2**32, BANDS * ROWS, np.uint32)
 
+def banding(similarity: float) -> tuple[int, int]:
+    """Number of bands and hash functions in each: the longest bands that keep to ``MISS``
+    and ``MOST_HASHES``."""
+    best = None
+    for rows in range(1, MOST_HASHES + 1):
+        bands = math.ceil(math.log(MISS) / math.log1p(-min(similarity, 0.99) ** rows))
+        if best and bands * rows > MOST_HASHES:
+            break
+        best = bands, rows
+    return best
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of every hash function over the set."""
+
+@cache
+def _hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(11)
+    factors = (rng.integers(0, 2**31, n, np.uint32) << np.uint32(1)) | np.uint32(1)
+    return factors, rng.integers(0, 2**32, n, np.uint32)
+
+
+def signature(shingles: np.ndarray, n: int) -> np.ndarray:
+    """The smallest value of each of ``n`` hash functions over the set."""
+    factors, shifts = _hash_functions(n)
     x = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
-    least = np.full(len(_FACTORS), 2**32 - 1, np.uint32)
+    least = np.full(n, 2**32 - 1, np.uint32)
     for i in range(0, len(x), 1024):
-        np.minimum(least, (x[i:i + 1024] * _FACTORS + _SHIFTS).min(axis=0), out=least)
+        np.minimum(least, (x[i:i + 1024] * factors + shifts).min(axis=0), out=least)
     return least
 
 
 def _promising(share: np.ndarray, similarity: float) -> np.ndarray:
-    spread = (similarity * (1 - similarity) / len(_FACTORS)) ** 0.5
+    spread = (similarity * (1 - similarity) / math.prod(banding(similarity))) ** 0.5
     return share >= similarity - SLACK * spread
 
 
-def _describe(docs: DataFrame) -> DataFrame:
+def _describe(docs: DataFrame, size: int) -> DataFrame:
     """Per row: set size and a digest of the set."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler = Shingler(size)
         for batch in batches:
             n, a, b = [], [], []
             for text in batch.column(1):
@@ -71,20 +89,21 @@ def _describe(docs: DataFrame) -> DataFrame:
         work, "doc_id long, n_shingles long, a long, b long")
 
 
-def _sign(docs: DataFrame) -> DataFrame:
+def _sign(docs: DataFrame, similarity: float, size: int) -> DataFrame:
     """Per row: set size, band keys and the signature's low bytes."""
+    n_bands, n_rows = banding(similarity)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
-        weights = np.random.default_rng(13).integers(1, 2**63, (BANDS, ROWS), np.uint64)
-        salt = np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        shingler = Shingler(size)
+        weights = np.random.default_rng(13).integers(1, 2**63, (n_bands, n_rows), np.uint64)
+        salt = np.arange(n_bands, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         for batch in batches:
             sizes, keys, lows = [], [], []
             for text in batch.column(1):
                 shingles = shingler.shingles(text.as_py())
-                mins = signature(shingles)
+                mins = signature(shingles, n_bands * n_rows)
                 sizes.append(len(shingles))
-                bands = (mins.reshape(BANDS, ROWS) * weights).sum(axis=1, dtype=np.uint64) + salt
+                bands = (mins.reshape(n_bands, n_rows) * weights).sum(axis=1, dtype=np.uint64) + salt
                 keys.append(bands.view(np.int64))
                 lows.append(mins.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
@@ -94,11 +113,11 @@ def _sign(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(work, "node long, size long, buckets array<long>, low binary")
 
 
-def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """The full sets (``items``) of the documents in ``nodes``."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler = Shingler(size)
         for batch in batches:
             found = [shingler.shingles(t.as_py()).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["node", "items"])
@@ -108,7 +127,7 @@ def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         work, "node long, items binary"), "sets")
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+def _confirm(pairs: DataFrame, docs: DataFrame, similarity: float, size: int) -> DataFrame:
     """Those of ``pairs`` (u, v) whose full sets are similar enough. Only sets of documents
     in some pair are built, and every pair carries its first set to the second."""
     hundredths = round(100 * similarity)
@@ -125,7 +144,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
                 keep.append(100 * common >= hundredths * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    items = _sets(docs, pairs.select(F.explode(F.array("u", "v")).alias("node")))
+    items = _sets(docs, pairs.select(F.explode(F.array("u", "v")).alias("node")), size)
     first = pairs.join(items.select(F.col("node").alias("u"), F.col("items").alias("x")), "u")
     both = settle(first, "pairs-half").join(items.select(F.col("node").alias("v"), F.col("items").alias("y")), "v")
     return both.select("u", "v", "x", "y").mapInArrow(compare, "u long, v long")
@@ -196,7 +215,7 @@ def tie_components(node: np.ndarray, owner: np.ndarray, sets: list[np.ndarray],
     return links
 
 
-def _tie(contenders: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+def _tie(contenders: DataFrame, docs: DataFrame, similarity: float, size: int) -> DataFrame:
     """Links (u, v) between components, from the full sets of those that meet."""
     hundredths = round(100 * similarity)
 
@@ -206,23 +225,23 @@ def _tie(contenders: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
         links = np.array(tie_components(node, owner, sets, hundredths), np.int64).reshape(-1, 2)
         return pa.table({"u": links[:, 0], "v": links[:, 1]})
 
-    return contenders.join(_sets(docs, contenders), "node").groupBy("bucket", "p", "q").applyInArrow(
+    return contenders.join(_sets(docs, contenders, size), "node").groupBy("bucket", "p", "q").applyInArrow(
         compare, "u long, v long")
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, size: int = SIZE) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
-    Two documents are linked if their sets have a Jaccard similarity of ``similarity``
-    (whole hundredths) or more. ``component_id`` is the smallest reachable ``doc_id``.
+    Two documents are linked if their sets of ``size``-word shingles have a Jaccard
+    similarity of ``similarity`` (whole hundredths) or more. ``component_id`` is the smallest reachable ``doc_id``.
     Texts without words are linked with nothing. Repeated rows get equal results. A row
     with a null ``doc_id`` is kept; its component is that of its exact copies, if any."""
-    rows = settle(_describe(docs), "set-digests")
+    rows = settle(_describe(docs, size), "set-digests")
     classes = settle(rows.filter("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "a", "b").agg(
         F.min("doc_id").alias("node")), "set-classes")
     heads = classes.select(F.col("node").alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = settle(_sign(texts.join(heads, "doc_id", "left_semi")), "signatures")
+    signed = settle(_sign(texts.join(heads, "doc_id", "left_semi"), similarity, size), "signatures")
     buckets = signed.select("node", "size", F.explode("buckets").alias("bucket"))
     lead = F.min(F.struct(F.xxhash64("node", "bucket").alias("draw"), "node"))
     leaders = buckets.groupBy("bucket").agg(lead.alias("lead"), F.count(F.lit(1)).alias("n"))
@@ -230,11 +249,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     shared = settle(buckets.join(leaders, "bucket"), "shared-buckets")
     pairs = shared.filter("node != leader").select(
         F.least("node", "leader").alias("u"), F.greatest("node", "leader").alias("v")).distinct()
-    links = settle(_confirm(settle(pairs, "leader-pairs"), texts, similarity), "leader-links")
+    links = settle(_confirm(settle(pairs, "leader-pairs"), texts, similarity, size), "leader-links")
     components = settle(connected_components(links), "components")
     rest = settle(_contenders(shared.select("node", "size", "bucket"), signed, components, similarity), "contenders")
     if not rest.isEmpty():
-        more = settle(_tie(rest, texts, similarity), "other-links")
+        more = settle(_tie(rest, texts, similarity, size), "other-links")
         stars = components.select(F.col("node").alias("u"), F.col("component").alias("v"))
         components = settle(connected_components(stars.unionByName(more)), "components")
 
@@ -245,8 +264,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
                           F.coalesce(F.col("doc_id") == found, F.lit(True)).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, size: int = SIZE) -> DataFrame:
     """The rows and columns of ``docs``, less the documents that resemble one with a
     smaller ``doc_id``."""
-    found = near_duplicates(docs, similarity).filter("not kept").select("doc_id").distinct()
+    found = near_duplicates(docs, similarity, size).filter("not kept").select("doc_id").distinct()
     return docs.join(settle(found, "duplicates"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

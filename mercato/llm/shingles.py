@@ -8,7 +8,8 @@ SIZE = 3
 _BASE = 0x9E3779B97F4A7C15
 _LETTERS = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
-_MIX = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], np.uint64)
+_MIX = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
+                 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -24,9 +25,12 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class Shingler:
-    """Sorted distinct 64-bit hashes of a text's word 3-grams."""
+    """Sorted distinct 64-bit hashes of a text's runs of ``size`` words (5 at most)."""
 
-    def __init__(self):
+    def __init__(self, size: int = SIZE):
+        if not 1 <= size <= len(_MIX):
+            raise ValueError(f"shingles have 1 to {len(_MIX)} words, not {size}")
+        self.size = size
         self._up = self._down = np.empty(0, np.uint64)
 
     def words(self, text: str) -> np.ndarray:
@@ -42,10 +46,11 @@ class Shingler:
         return _mix((sums[ends] - sums[starts]) * self._down[starts])
 
     def shingles(self, text: str | None) -> np.ndarray:
-        """The text's set: fewer than three words are one shingle, no words none."""
+        """The text's set: fewer words than ``size`` are one shingle, no words none."""
         w = self.words(text) if text else np.empty(0, np.uint64)
         if not len(w):
             return w
-        if len(w) < SIZE:
+        if len(w) < self.size:
             return _mix(np.array([int((w * _MIX[:len(w)]).sum(dtype=np.uint64)) ^ len(w)], np.uint64))
-        return np.unique(_mix(w[:-2] * _MIX[0] + w[1:-1] * _MIX[1] + w[2:] * _MIX[2]))
+        n = len(w) - self.size + 1
+        return np.unique(_mix(sum(w[i:i + n] * _MIX[i] for i in range(self.size))))
