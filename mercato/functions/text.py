@@ -37,10 +37,6 @@ def letter_tokens(c) -> Column:
     return F.coalesce(F.regexp_extract_all(_c(c), F.lit(LETTERS_PATTERN), 0), F.array().cast("array<string>"))
 
 
-def is_blank(c) -> Column:
-    return _c(c).isNull() | (strip_ws(c) == "")
-
-
 def combine_text(cols=("title", "description", "content")) -> Column:
     """The non-null fields joined with one space, then stripped at both ends; empty
     fields still take part, so two spaces can meet inside."""

@@ -80,50 +80,43 @@ def holdout_rows(split: DataFrame, models: DataFrame, keys=None) -> DataFrame:
     return forecast(models, hold, keys)
 
 
-def holdout_accuracy(history: DataFrame, keys=None, n_valid: int = S.HOLDOUT_ROWS, m: int = SEASON) -> DataFrame:
-    """Per eligible series: training length, beta and hold-out RMSE, MAE, R², MAPE.
+def accuracy(split: DataFrame, keys=None, m: int = SEASON) -> DataFrame:
+    """Per series of ``split``: training length, beta and hold-out RMSE, MAE, R² and MAPE.
 
-    Series: daily sums with exactly-zero days dropped; at least ``n_valid + 1`` rows
-    and no sum at or below -1. Series whose hold-out cannot be forecast from their
-    training rows are left out (see ``holdout_status``)."""
+    With less than a season of training rows, some hold-out rows have no forecast; the
+    metrics skip those."""
     keys = S._keys(keys)
-    split = prepared_split(history, keys, n_valid)
-    models = fit(split, keys, m)
-    rows = holdout_rows(split, models, keys)
-    acc = rows.groupBy(*keys).agg(
-        F.first("train_rows").alias("train_rows"),
+    rows = holdout_rows(split, fit(split, keys, m), keys).filter(F.col("predicted").isNotNull())
+    return rows.groupBy(*keys).agg(
+        F.first("train_rows").cast("int").alias("train_rows"),
         F.first("beta").alias("beta"),
-        F.count_if(F.col("predicted").isNull() | F.isnan("predicted")).alias("unforecast"),
         M.rmse("actual").alias("rmse"),
         M.mae("actual").alias("mae"),
         M.r2("actual").alias("r2"),
         M.mape("actual").alias("mape"),
     )
-    return acc.filter(F.col("unforecast") == 0).select(*keys, F.col("train_rows").cast("int"), "beta", "rmse", "mae", "r2", "mape")
 
 
-def prepared_split(history: DataFrame, keys=None, n_valid: int = S.HOLDOUT_ROWS) -> DataFrame:
-    """Daily sums, exactly-zero days dropped, hold-out split, log-safe series only."""
+def split_series(daily: DataFrame, keys=None, n_valid: int = S.HOLDOUT_ROWS) -> DataFrame:
+    """Training and hold-out rows of all daily series that have a model: exactly-zero days
+    dropped, at least ``n_valid + 1`` rows left, and no day at or below -1."""
     keys = S._keys(keys)
-    daily = S.drop_zero_periods(S.aggregate_series(history, keys))
-    return S.loggable(S.holdout_split(daily, keys, n_valid), keys)
-
-
-def future_forecast(history: DataFrame, future: DataFrame, keys=None, n_valid: int = S.HOLDOUT_ROWS,
-                    m: int = SEASON, forecast_keys=None, refit: bool = False) -> DataFrame:
-    """Forecast every future store row from the model of its series.
-
-    ``forecast_keys`` are the series keys the model is fitted on (default ``keys``);
-    with ``["family"]`` every store of a family receives the whole-family forecast for
-    the date. With ``refit`` the hold-out rows are training rows too, and the forecast
-    starts after the last day of the history. Rows of series without a model, or with less
-    than a season of training rows, are absent."""
-    fkeys = S._keys(forecast_keys or keys)
-    split = prepared_split(history, fkeys, n_valid)
-    if refit:
-        split = split.withColumn("role", F.lit("train")).withColumn("train_rows", F.col("train_rows") + n_valid)
-    models = fit(split, fkeys, m).filter(F.size("anchor_y") == m)
-    steps = S.aggregate_future(future, fkeys).select(*fkeys, "date", "step", "onpromo")
-    fc = forecast(models, steps, fkeys).filter(F.col("predicted").isNotNull()).select(*fkeys, "date", F.col("predicted").alias("predicted_sales"))
+    return S.loggable(S.holdout_split(S.drop_zero_periods(daily), keys, n_valid), keys)
+
+
+def all_training(split: DataFrame) -> DataFrame:
+    """The same series with nothing held out."""
+    return split.withColumns({"role": F.lit("train"), "step": F.col("idx").cast("int"), "train_rows": F.col("n")})
+
+
+def forecast_future(models: DataFrame, future: DataFrame, keys=None) -> DataFrame:
+    """Forecast every future store row whose series has a model.
+
+    Models of whole families give every store of a family the same forecast for a date.
+    The first future date follows the last training row. Dates that lack a row a season
+    earlier get a null."""
+    keys = S._keys(keys)
+    steps = S.aggregate_future(future, keys).select(*keys, "date", "step", "onpromo")
+    ahead = forecast(models, steps, keys).select(*keys, "date", F.col("predicted").alias("predicted_sales"))
     rows = future.select("id", "date", "store_nbr", "family")
-    return rows.join(fc, [*fkeys, "date"]).select("id", "date", "store_nbr", "family", "predicted_sales")
+    return rows.join(ahead, [*keys, "date"]).select("id", "date", "store_nbr", "family", "predicted_sales")

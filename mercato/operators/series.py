@@ -139,9 +139,8 @@ def holdout_split(series: DataFrame, keys=None, n_valid: int = HOLDOUT_ROWS) ->
 def loggable(split: DataFrame, keys=None) -> DataFrame:
     """Keep series whose sales never fall to -1 or below, where ``ln(1 + sales)`` is
     defined on every row."""
-    keys = _keys(keys)
-    bad = split.filter(F.col("sales") <= -1).select(*keys).distinct()
-    return split.join(bad, keys, "left_anti")
+    least = F.min("sales").over(Window.partitionBy(*_keys(keys)))
+    return split.withColumn("_least", least).filter(F.col("_least") > -1).drop("_least")
 
 
 def fit_scaler(train: DataFrame, keys=None) -> DataFrame:

@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import text as TX
+from mercato.operators import backtest as BT
+from mercato.operators import metrics as M
+from mercato.operators import model_store as MS
+from mercato.operators import regression as RG
 from mercato.operators import seasonal_diff as SD
 from mercato.operators import series as S
 from mercato.plans.common import load, materialize
-from mercato.session import output_dir
+from mercato.plans.news_jobs import daily_news_sentiment
+from mercato.session import input_key, output_dir, output_root
 from mercato.sources import tables
 
 log = logging.getLogger("mercato")
@@ -131,23 +136,39 @@ def family_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return fam.select("family", TX.safe_file_name("family").alias("file_name"), TX.early_model_name("family").alias("early_name"))
 
 
+def _stored_series(spark: SparkSession, data_dir: str, keys=FAMILY) -> DataFrame:
+    """Daily series, written once: everything else a forecasting job does reads this small
+    table, and the sales history is scanned once."""
+    return materialize(spark, S.aggregate_series(load(spark, data_dir, "sales_history"), keys), "daily_series")
+
+
+def _report_left_out(daily: DataFrame, kept: DataFrame, keys=FAMILY, path: str | None = None) -> None:
+    left_out = daily.select(*keys).distinct().join(kept.select(*keys), keys, "left_anti")
+    left_out = left_out.withColumn("reason", F.lit("too short, or a day's sales at or below -1")).collect()
+    if left_out:
+        log.warning("%d series have no model: %s", len(left_out), [tuple(r)[:-1] for r in left_out[:20]])
+    if path:
+        spark = daily.sparkSession
+        tables.write_report(spark.createDataFrame(left_out, ", ".join(f"{k} string" for k in [*keys, "reason"])), path)
+
+
+def _score_holdout(daily: DataFrame, path: str, keys=FAMILY) -> DataFrame:
+    """Hold-out accuracy, written as a table with a header; families without a model and
+    those with less than a season of training rows are reported."""
+    spark = daily.sparkSession
+    scored = materialize_csv(spark, SD.accuracy(SD.split_series(daily, keys), keys), path)
+    _report_left_out(daily, scored, keys)
+    short = scored.filter(F.col("train_rows") < S.SEASON).count()
+    if short:
+        log.warning("%d series have less than a season of training rows", short)
+    return scored
+
+
 def holdout_accuracy_fixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE, MAE, R² and MAPE of the fixed seasonal-difference model per
     family; the table is written with a header, and families that cannot be scored
     are reported while the others continue."""
-    history = load(spark, data_dir, "sales_history")
-    acc = SD.holdout_accuracy(history, FAMILY)
-    out = output_dir(spark, "holdout_accuracy")
-    result = materialize_csv(spark, acc, f"{out}/metrics")
-    _report_skipped(load(spark, data_dir, "sales_history"), result, FAMILY)
-    return result
-
-
-def _report_skipped(history: DataFrame, scored: DataFrame, keys) -> None:
-    skipped = history.select(*keys).distinct().join(scored.select(*keys), keys, "left_anti")
-    n = skipped.count()
-    if n:
-        log.warning("%d series were not scored (too short, log-unsafe or unforecastable)", n)
+    return _score_holdout(_stored_series(spark, data_dir), f"{output_dir(spark, 'holdout_accuracy')}/metrics")
 
 
 def materialize_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -164,76 +185,135 @@ def future_forecast_fixed_order(spark: SparkSession, data_dir: str) -> DataFrame
 
     Writes the forecasts sorted by family, date and store, one folder per family named
     after it, and the hold-out metrics beside them."""
-    history = load(spark, data_dir, "sales_history")
-    future = load(spark, data_dir, "sales_future")
-    fc = SD.future_forecast(history, future, forecast_keys=FAMILY)
+    daily, future = _stored_series(spark, data_dir), load(spark, data_dir, "sales_future")
     out = output_dir(spark, "future_forecast")
-    fc.write.mode("overwrite").parquet(f"{out}/forecast.parquet")
+    models = SD.fit(SD.split_series(daily))
+    SD.forecast_future(models, future).write.parquet(f"{out}/forecast.parquet")
     stored = spark.read.parquet(f"{out}/forecast.parquet")
     tables.write_table(stored.orderBy("family", "date", "store_nbr"), f"{out}/forecast.csv", fmt="csv")
     named = stored.withColumn("file_name", TX.safe_file_name("family"))
     tables.write_per_series(named, f"{out}/by_family", FAMILY, name_col="file_name")
-    SD.holdout_accuracy(history, FAMILY).write.mode("overwrite").option("header", True).csv(f"{out}/metrics.csv")
+    _score_holdout(daily, f"{out}/metrics")
     return stored
 
 
 def future_forecast_refitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every future store row with the whole-family forecast of a model fitted to the full
     history. Saves the models, the forecasts, and the families left without a model."""
-    history, future = load(spark, data_dir, "sales_history"), load(spark, data_dir, "sales_future")
+    daily, future = _stored_series(spark, data_dir), load(spark, data_dir, "sales_future")
     out = output_dir(spark, "future_forecast_refitted")
-    split = SD.prepared_split(history, FAMILY)
-    split = split.withColumn("role", F.lit("train")).withColumn("train_rows", F.col("train_rows") + S.HOLDOUT_ROWS)
-    SD.fit(split, FAMILY).write.parquet(f"{out}/models")
-    SD.future_forecast(history, future, forecast_keys=FAMILY, refit=True).write.parquet(f"{out}/forecast.parquet")
-    stored = spark.read.parquet(f"{out}/forecast.parquet")
-    tables.write_table(stored, f"{out}/forecast.csv", fmt="csv")
-    modelled = spark.read.parquet(f"{out}/models").select("family")
-    reason = F.lit("too short, or a day's sales at or below -1")
-    left_out = history.select("family").distinct().join(modelled, "family", "left_anti").withColumn("reason", reason)
-    tables.write_report(left_out, f"{out}/left_out.json")
+    SD.fit(SD.all_training(SD.split_series(daily))).write.parquet(f"{out}/models")
+    models = spark.read.parquet(f"{out}/models")
+    stored = materialize_csv(spark, SD.forecast_future(models, future), f"{out}/forecast")
+    _report_left_out(daily, models, path=f"{out}/left_out.json")
     return stored
 
 
 def store_family_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of the fixed model for every store-and-family series."""
-    acc = SD.holdout_accuracy(load(spark, data_dir, "sales_history"), STORE_FAMILY)
-    return acc.select("store_nbr", "family", "train_rows", "beta", "rmse", "mae", "r2", "mape")
+    daily = S.aggregate_series(load(spark, data_dir, "sales_history"), STORE_FAMILY)
+    return SD.accuracy(SD.split_series(daily, STORE_FAMILY), STORE_FAMILY)
 
 
 def store_family_future_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each future store row forecast from its own store-and-family series."""
-    return SD.future_forecast(load(spark, data_dir, "sales_history"), load(spark, data_dir, "sales_future"), forecast_keys=STORE_FAMILY)
+    daily = S.aggregate_series(load(spark, data_dir, "sales_history"), STORE_FAMILY)
+    models = SD.fit(SD.split_series(daily, STORE_FAMILY), STORE_FAMILY)
+    return SD.forecast_future(models, load(spark, data_dir, "sales_future"), STORE_FAMILY)
 
 
 def relative_rmse_fixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE as a percentage of the family's mean daily sales (whole series)."""
-    history = load(spark, data_dir, "sales_history")
-    acc = SD.holdout_accuracy(history, FAMILY).select("family", "rmse")
-    means = S.drop_zero_periods(S.aggregate_series(history, FAMILY)).groupBy("family").agg(F.avg("sales").alias("mean_sales"))
-    j = acc.join(means, "family")
+    split = SD.split_series(_stored_series(spark, data_dir))
+    means = split.groupBy("family").agg(F.avg("sales").alias("mean_sales"))
+    j = SD.accuracy(split).select("family", "rmse").join(means, "family")
     return j.select("family", "rmse", "mean_sales", (100 * F.try_divide(F.col("rmse"), F.col("mean_sales"))).alias("relative_rmse"))
 
 
+def rank_series(accuracy: DataFrame) -> DataFrame:
+    """Series from best to worst hold-out RMSE; ties by family text."""
+    # One row per family: ranking this small result on one partition is intended.
+    return accuracy.withColumn("rank", F.row_number().over(Window.orderBy("rmse", "family")).cast("int"))
+
+
 def rank_families_by_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families from best to worst hold-out RMSE; ties broken by family text."""
-    acc = SD.holdout_accuracy(load(spark, data_dir, "sales_history"), FAMILY).select("family", "rmse")
-    # One row per family: ranking this small result on one partition is intended.
-    w = Window.orderBy("rmse", "family")
-    return acc.withColumn("rank", F.row_number().over(w).cast("int"))
+    daily = S.aggregate_series(load(spark, data_dir, "sales_history"), FAMILY)
+    return rank_series(SD.accuracy(SD.split_series(daily)).select("family", "rmse"))
 
 
 def recent_history_with_forecast(spark: SparkSession, data_dir: str, start: str = "2023-04-01") -> DataFrame:
     """Recent daily history and the future forecast of each forecast family on one
     time axis."""
-    history = load(spark, data_dir, "sales_history")
-    future = load(spark, data_dir, "sales_future")
-    split = SD.prepared_split(history, FAMILY)
-    models = SD.fit(split, FAMILY)
-    steps = S.aggregate_future(future, FAMILY).select("family", "date", "step", "onpromo")
-    fc = SD.forecast(models, steps, FAMILY).filter(F.col("predicted").isNotNull())
-    fc_rows = fc.select("family", "date", F.lit("forecast").alias("kind"), F.col("predicted").alias("value"))
-    fams = fc.select("family").distinct()
-    hist = S.since(S.aggregate_series(history, FAMILY), start).join(fams, "family", "left_semi")
-    hist_rows = hist.select("family", "date", F.lit("history").alias("kind"), F.col("sales").alias("value"))
-    return hist_rows.unionByName(fc_rows)
+    daily = _stored_series(spark, data_dir)
+    steps = S.aggregate_future(load(spark, data_dir, "sales_future")).select("family", "date", "step", "onpromo")
+    ahead = SD.forecast(SD.fit(SD.split_series(daily)), steps)
+    ahead = ahead.select("family", "date", F.lit("forecast").alias("kind"), F.col("predicted").alias("value"))
+    past = S.since(daily, start).join(ahead.select("family").distinct(), "family", "left_semi")
+    return past.select("family", "date", F.lit("history").alias("kind"), F.col("sales").alias("value")).unionByName(ahead)
+
+
+def rolling_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How accurate the fixed-order model would have been on every earlier stretch of 14
+    selling days, fitted each time to the days before it."""
+    folds = BT.rolling_accuracy(S.aggregate_series(load(spark, data_dir, "sales_history"), FAMILY))
+    return materialize_csv(spark, folds, f"{output_dir(spark, 'rolling_accuracy')}/metrics")
+
+
+def refresh_store_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily upkeep of stored models, played over the last two days of the history: the
+    first run sees all days but the latest, the second all. The second run fits only series
+    with new selling days and reuses the rest."""
+    daily = _stored_series(spark, data_dir, STORE_FAMILY)
+    store = f"{output_dir(spark, 'store_models')}/models"
+    latest = daily.agg(F.max("date")).first()[0]
+    for run, seen in ((1, daily.filter(F.col("date") < F.lit(latest))), (2, daily)):
+        series = SD.all_training(SD.split_series(seen, STORE_FAMILY))
+        models = MS.refresh_models(series, store, STORE_FAMILY, run)
+    return models.select(*STORE_FAMILY, "train_rows", F.col("last_train_date").alias("last_date"), "beta", "fitted_run")
+
+
+def _family_models(daily: DataFrame, data_dir: str) -> DataFrame:
+    """Models fitted to the training rows of each family, from the store that all runs over
+    this input share; missing ones are fitted and added."""
+    store = f"{output_root(daily.sparkSession)}/family_models/{input_key(data_dir)}"
+    return MS.refresh_models(SD.split_series(daily), store, FAMILY, 1)
+
+
+def forecast_with_model_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families ranked by hold-out RMSE, with models taken from the store where it has them."""
+    daily = _stored_series(spark, data_dir)
+    models = _family_models(daily, data_dir)
+    rows = SD.holdout_rows(SD.split_series(daily), models).filter("predicted is not null")
+    scored = rows.groupBy("family").agg(
+        F.first("train_rows").alias("train_rows"), F.first("beta").alias("beta"), M.rmse().alias("rmse"))
+    return rank_series(scored)
+
+
+def forecast_from_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales forecast by each family's stored model, for its hold-out days (with the actual
+    sales) and for its future days."""
+    daily = _stored_series(spark, data_dir)
+    models = _family_models(daily, data_dir)
+    held_out = SD.holdout_rows(SD.split_series(daily), models).withColumn("kind", F.lit("holdout"))
+    steps = S.aggregate_future(load(spark, data_dir, "sales_future")).select("family", "date", "step", "onpromo")
+    ahead = SD.forecast(models, steps).withColumns({"kind": F.lit("future"), "actual": F.lit(None).cast("double")})
+    columns = ["family", "kind", "step", "date", "onpromo", "actual", "predicted"]
+    return held_out.select(columns).unionByName(ahead.select(columns))
+
+
+def forecast_with_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether daily news sentiment improves each family's hold-out forecast beyond what
+    promotions explain. A day's sentiment counts 14 selling days later, so that forecasts
+    use only news from before the hold-out; days without news count as neutral."""
+    split = SD.split_series(_stored_series(spark, data_dir))
+    news = daily_news_sentiment(spark, data_dir).select(F.col("day").alias("news_day"), "mean_polarity")
+    earlier = F.lag("date", S.HOLDOUT_ROWS).over(Window.partitionBy("family").orderBy("idx"))
+    split = split.withColumn("news_day", earlier).join(news, "news_day", "left")
+    split = materialize(spark, split.fillna({"mean_polarity": 0.0}), "news_forecast", "series")
+    base = RG.accuracy(split, ["onpromo"]).select("family", F.col("rmse").alias("rmse_base"))
+    both = RG.accuracy(split, ["onpromo", "mean_polarity"]).join(base, "family")
+    gain = 100 * F.try_divide(F.col("rmse_base") - F.col("rmse"), F.col("rmse_base"))
+    found = both.select("family", F.col("coefficients")[0].alias("beta"), F.col("coefficients")[1].alias("gamma"),
+                        "rmse_base", F.col("rmse").alias("rmse_news"), gain.alias("gain_pct"))
+    return materialize_csv(spark, found, f"{output_dir(spark, 'news_forecast')}/comparison")

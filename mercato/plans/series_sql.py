@@ -152,7 +152,7 @@ SELECT {k}, CAST(any_value(nt) AS INTEGER) AS train_rows, any_value(beta) AS bet
        CASE WHEN sum((a - ma) ^ 2) = 0 THEN CASE WHEN sum((a - p) ^ 2) = 0 THEN 1.0 ELSE 0.0 END
             ELSE 1 - sum((a - p) ^ 2) / sum((a - ma) ^ 2) END AS r2,
        100 * avg(CASE WHEN a <> 0 THEN abs(a - p) / abs(a) END) AS mape
-FROM g GROUP BY {k} HAVING count(*) = 14
+FROM g GROUP BY {k}
 """
 
 
@@ -169,7 +169,7 @@ fc AS (SELECT {", ".join("fx." + c for c in keys)}, fx.date,
               exp(a.y + a.beta * (fx.x - a.onpromo)) - 1 AS predicted_sales
        FROM fx JOIN anchor a ON {on} AND a.idx = a.nt - 6 + ((fx.i - 1) % 7))
 SELECT s.id, s.date, s.store_nbr, s.family, fc.predicted_sales
-FROM sales_future s JOIN fc USING ({using})
+FROM (SELECT * FROM sales_future SEMI JOIN b USING ({k})) s LEFT JOIN fc USING ({using})
 """
 
 

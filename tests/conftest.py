@@ -6,17 +6,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    path = os.path.join(data_root(), name)
-    if not os.path.isdir(path):
-        pytest.skip(f"no test tables under {path}")
-    return path
-
-
 @pytest.fixture(scope="session")
 def spark():
     from mercato.session import build_session, ship_package

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from oracle import assert_same_rows
 
 from mercato.operators import classify as CL

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from oracle import assert_same_rows, run_sql
 
 from mercato.plans import news_jobs as J

@@ -164,7 +164,7 @@ def test_scaling_round_trips_and_centres_training_rows(spark):
     assert means.agg(F.max(F.abs("m"))).first()[0] < 1e-9
 
 
-def test_fixed_order_skips_series_without_a_full_season_of_training(spark):
+def test_fixed_order_scores_the_forecasts_that_a_short_series_has(spark):
     import datetime as dt
 
     from mercato.operators import seasonal_diff as SD
@@ -178,6 +178,9 @@ def test_fixed_order_skips_series_without_a_full_season_of_training(spark):
     rows.append((999, dt.date(2023, 1, 3), 2, "OK", 5.0, None))
     rows.append((1000, dt.date(2023, 1, 5), 1, "NEG", -30.0, 0))
     hist = spark.createDataFrame(rows, "id long, date date, store_nbr int, family string, sales double, onpromotion long")
-    got = {r["family"]: r for r in SD.holdout_accuracy(hist, ["family"]).collect()}
-    assert set(got) == {"OK"}
-    assert got["OK"]["train_rows"] == 7
+    split = SD.split_series(S.aggregate_series(hist)).cache()
+    got = {r["family"]: r for r in SD.accuracy(split).collect()}
+    assert {f: r["train_rows"] for f, r in got.items()} == {"OK": 7, "SHORT": 2}
+    # Hold-out rows 6, 7, 13 and 14 have a row one or two seasons earlier; beta is 0.
+    errors = [(10 + i % 5) - (10 + j % 5) for i, j in ((7, 0), (8, 1), (14, 0), (15, 1))]
+    assert got["SHORT"]["mae"] == pytest.approx(sum(map(abs, errors)) / 4)

@@ -1,7 +1,7 @@
 """Plan checks: labelling stays in the JVM, filters and columns reach the scan, and
 per-series windows are partitioned by the series keys."""
 
-from conftest import data_dir
+from folders import data_dir
 
 from mercato.operators import labelling as LB
 from mercato.operators import series as S

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from mercato.operators import sampling as SM
 from mercato.plans import training_jobs as T
 
@@ -116,7 +116,7 @@ def test_insert_term_round_trip(spark):
         assert words[:i] + words[i + 1:] == "w1 w2 w3 w4 w5".split()
 
 
-def test_length_grouped_batches(spark):
+def test_batches_by_a_length_column(spark):
     d = data_dir("sf0.01")
     df = spark.read.parquet(f"{d}/news_clean.parquet").select("article_id", F.length("content_clean").alias("n"))
     df = df.fillna({"n": 0})

@@ -3,7 +3,7 @@ sf0.01 tables and on the small table with nulls, repeats and odd keys."""
 
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from oracle import assert_same_rows, run_sql
 
 from mercato.plans import series_jobs as J

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from oracle import assert_same_rows, run_sql
 
 from mercato.plans import evaluation_jobs as E

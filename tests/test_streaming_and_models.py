@@ -4,7 +4,7 @@ saved models are found again."""
 import tempfile
 from collections import Counter
 
-from conftest import data_dir
+from folders import data_dir
 from oracle import assert_same_rows
 
 from mercato.plans import classifier_jobs as C
