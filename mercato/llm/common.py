@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from mercato.session import checkpoint_dir, ship_package
 
 
+# Functions are sent to Python workers as soon as they are used on a table.
+ship_package()
+
 # Texts can be long: small batches keep the memory of Python workers small.
 BATCH_ROWS = 1000
 
 
 def prepare(spark: SparkSession) -> None:
-    """Let Python workers run this package's functions on small batches of texts."""
-    ship_package()
+    """Let Python workers read texts in small batches."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 

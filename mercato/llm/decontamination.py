@@ -101,7 +101,9 @@ def is_contaminated() -> Column:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows and columns of ``docs`` less the contaminated documents. Rows with a null
-    ``doc_id`` are kept."""
-    bad = settle(find_contamination(docs, benchmark).filter(is_contaminated()).select("doc_id").distinct(), "contaminated")
-    return docs.join(bad, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The rows and columns of ``docs`` less those with a contaminated text, whatever their
+    ``doc_id``."""
+    key = F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"))
+    found = find_contamination(docs.select(key.alias("doc_id"), "text"), benchmark)
+    bad = settle(found.filter(is_contaminated()).select(F.col("doc_id").alias("key")).distinct(), "contaminated")
+    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(bad, "key", "left_anti").select("row.*")

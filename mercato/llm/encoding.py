@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 
@@ -11,6 +12,8 @@ import numpy as np
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# White space as the split pattern means it, in runs too long for the pattern's look-ahead.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def read_ranks(folder: str | None = None) -> bytes:
@@ -30,7 +33,18 @@ class Encoder:
         table = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self._bpe = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=table,
                                       special_tokens={END_OF_TEXT: len(table)})
+        self._unsplit = tiktoken.Encoding("unsplit", pat_str=r"(?s:.+)", mergeable_ranks=table, special_tokens={})
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of the whole text as unsigned 32-bit integers; none for a null."""
-        return self._bpe.encode_to_numpy(text or "", allowed_special="all")
+        text, done, ids = text or "", 0, []
+        for run in LONG_SPACE.finditer(text):
+            # The split pattern leaves a run's last character to a word that follows.
+            end = run.end()
+            if end < len(text) and not text.startswith(END_OF_TEXT, end):
+                end -= 1
+            ids.append(self._bpe.encode_to_numpy(text[done:run.start()], allowed_special="all"))
+            ids.append(self._unsplit.encode_to_numpy(run[0][:end - run.start()]))
+            done = end
+        ids.append(self._bpe.encode_to_numpy(text[done:], allowed_special="all"))
+        return np.concatenate(ids) if len(ids) > 1 else ids[0]

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,18 +47,17 @@ def banding(similarity: float) -> tuple[int, int]:
     return best
 
 
-@cache
-def _hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+def hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts of ``n`` universal hash functions."""
     rng = np.random.default_rng(11)
     factors = (rng.integers(0, 2**31, n, np.uint32) << np.uint32(1)) | np.uint32(1)
     return factors, rng.integers(0, 2**32, n, np.uint32)
 
 
-def signature(shingles: np.ndarray, n: int) -> np.ndarray:
-    """The smallest value of each of ``n`` hash functions over the set."""
-    factors, shifts = _hash_functions(n)
+def signature(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+    """The smallest value of each hash function over the set."""
     x = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
-    least = np.full(n, 2**32 - 1, np.uint32)
+    least = np.full(len(factors), 2**32 - 1, np.uint32)
     for i in range(0, len(x), 1024):
         np.minimum(least, (x[i:i + 1024] * factors + shifts).min(axis=0), out=least)
     return least
@@ -92,6 +90,7 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
 def _sign(docs: DataFrame, similarity: float, size: int) -> DataFrame:
     """Per row: set size, band keys and the signature's low bytes."""
     n_bands, n_rows = banding(similarity)
+    functions = hash_functions(n_bands * n_rows)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(size)
@@ -101,7 +100,7 @@ def _sign(docs: DataFrame, similarity: float, size: int) -> DataFrame:
             sizes, keys, lows = [], [], []
             for text in batch.column(1):
                 shingles = shingler.shingles(text.as_py())
-                mins = signature(shingles, n_bands * n_rows)
+                mins = signature(shingles, *functions)
                 sizes.append(len(shingles))
                 bands = (mins.reshape(n_bands, n_rows) * weights).sum(axis=1, dtype=np.uint64) + salt
                 keys.append(bands.view(np.int64))
@@ -265,7 +264,20 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, size: int =
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, size: int = SIZE) -> DataFrame:
-    """The rows and columns of ``docs``, less the documents that resemble one with a
-    smaller ``doc_id``."""
-    found = near_duplicates(docs, similarity, size).filter("not kept").select("doc_id").distinct()
-    return docs.join(settle(found, "duplicates"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One row of each group of similar documents, with all columns of ``docs``: that with the
+    smallest ``doc_id``, if any has one. Rows that share a ``doc_id`` but not their text count as
+    different documents. Texts without words stay, but equal rows among them do so once."""
+    key = F.xxhash64("doc_id", F.col("text").cast("string")).alias("key")
+    rows = docs.select(F.struct("*").alias("row"), key)
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), similarity, size)
+    groups = settle(found.select(F.col("doc_id").alias("key"), "component_id"), "row-groups")
+    crowded = groups.groupBy("component_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    members = settle(groups.join(crowded, "component_id"), "crowded-groups")
+    named = members.distinct().join(docs.select(key, F.col("doc_id").alias("id")), "key")
+    first = F.min_by("key", F.struct(F.col("id").isNull(), F.col("id"), F.col("key")))
+    keepers = named.groupBy("component_id").agg(first.alias("key"))
+    dropped = settle(members.select("key").distinct().join(keepers.select("key"), "key", "left_anti"), "dropped-rows")
+    repeated = settle(members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key"), "repeated-rows")
+    kept = rows.join(dropped, "key", "left_anti")
+    once = kept.join(repeated, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row"))
+    return kept.join(repeated, "key", "left_anti").select("row.*").unionByName(once.select("row.*"))

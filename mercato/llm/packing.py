@@ -30,9 +30,9 @@ from mercato.operators.sampling import seeded_rank
 
 CAPACITY = 2048
 SEPARATOR = 0
-# Pieces above this share of the capacity are grouped; the rest fill gaps.
-LARGE_SHARE = 0.125
-# Few groups suit corpora with many short texts, many groups those without.
+# Pieces above a share of the capacity are grouped; the rest fill gaps. Large shares suit
+# corpora with many short texts, many groups those without. All are tried.
+LARGE_SHARES = (0.125, 0.25, 0.4, 0.5)
 GROUPS = (32, 128)
 # Leading hash bits that spread the pieces of one length over tasks.
 SPREAD_BITS = 8
@@ -100,7 +100,8 @@ def _configuration(sizes: list[int], left: list[int], capacity: int) -> list[int
     return list(best[max(best)])
 
 
-def plan(counts: dict[int, int], capacity: int = CAPACITY, n_groups: int = GROUPS[0]) -> list[tuple[int, int, int, int, int]]:
+def plan(counts: dict[int, int], capacity: int = CAPACITY, n_groups: int = GROUPS[0],
+         large_share: float = LARGE_SHARES[0]) -> list[tuple[int, int, int, int, int]]:
     """Places for all pieces, given how many have each length. A row (length, first, n,
     sequence, offset) puts the pieces of that length numbered ``first`` to ``first + n - 1``
     at ``offset`` of ``n`` consecutive sequences."""
@@ -117,7 +118,7 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY, n_groups: int = GROUP
         put(capacity, counts[capacity], 0, 0)
         next_sequence = counts[capacity]
     rest = {k: v for k, v in counts.items() if k < capacity}
-    groups = _groups({k: v for k, v in rest.items() if k > capacity * LARGE_SHARE}, n_groups)
+    groups = _groups({k: v for k, v in rest.items() if k > capacity * large_share}, n_groups)
     sizes = [g[0][0] for g in groups]
     left = [sum(n for _, n in g) for g in groups]
     gaps: list[tuple[int, int, int]] = []  # (room, first sequence, sequences), sorted
@@ -144,7 +145,7 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY, n_groups: int = GROUP
         for sequence, n, offset in runs:
             if offset < capacity:
                 insort(gaps, (capacity - offset, sequence, n))
-    for length in sorted((k for k in rest if k <= capacity * LARGE_SHARE), reverse=True):
+    for length in sorted((k for k in rest if k <= capacity * large_share), reverse=True):
         remaining = rest[length]
         while remaining:
             at = bisect_left(gaps, (length, -1, -1))
@@ -168,7 +169,7 @@ def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to settled pieces. Pieces of one length are
     numbered in hash order, in buckets, so a very common length is no task's burden."""
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    plans = [plan(counts, capacity, n) for n in GROUPS]
+    plans = [plan(counts, capacity, n, share) for share in LARGE_SHARES for n in GROUPS]
     shortest = min(plans, key=lambda p: max((first + n for _, _, n, first, _ in p), default=0))
     rows = np.array(sorted(shortest) or np.empty((0, 5)), np.int64)
     shift = 1 << 44

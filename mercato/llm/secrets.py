@@ -82,21 +82,27 @@ def find_secrets(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text")
     return docs.withColumn("spans", spans_of(F.col(text).cast("string")))
 
 
+def blank(text: str, spans: list[tuple], mark: str) -> str:
+    """``text`` with every span replaced by ``mark``, overlapping ones together."""
+    parts, done = [], 0
+    for start, _, end in spans:
+        if start >= done:
+            parts += [text[done:start], mark]
+        done = max(done, end)
+    return "".join(parts) + text[done:]
+
+
 def redact(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """The same rows and columns, with every match in ``text`` replaced by ``mark``.
     Overlapping matches are replaced once, from the first start to the last end."""
-    found = find_secrets(docs.select("*", F.col(text).alias("_secret_text")), rules, "_secret_text")
-    t = F.col("_secret_text")
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("end"))
-
-    def step(done, span):
-        fresh = span["start"] >= done["end"]
-        between = F.substring(t, (done["end"] + 1).cast("int"), (span["start"] - done["end"]).cast("int"))
-        return F.struct(F.when(fresh, F.concat(done["done"], between, F.lit(mark))).otherwise(done["done"]).alias("done"),
-                        F.greatest(done["end"], span["end"]).alias("end"))
+    prepare(docs.sparkSession)
+    automaton = Automaton([r.scan for r in rules])
+    compiled = [re.compile(r.pattern) for r in rules]
 
-    def finish(done):
-        return F.concat(done["done"], F.substring(t, (done["end"] + 1).cast("int"), F.length(t)))
+    @F.arrow_udf("string")
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = _batch_spans(texts, automaton, rules, compiled)
+            yield pa.array([t.as_py() if not s else blank(t.as_py(), s, mark) for t, s in zip(texts, found)], pa.string())
 
-    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, finish)).otherwise(t)
-    return found.select(*[clean.alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns])
+    return docs.withColumn(text, clean(F.col(f"`{text}`").cast("string")))

@@ -29,7 +29,9 @@ RECORD_END = "\r\n\r\n"
 # Archives are read as a whole, so they stay small.
 ARCHIVE_BYTES = 16 << 20
 RANGE_ROWS = 100_000
+# Captures are dated within about eight years of the first.
 FIRST_CAPTURE = "2024-01-01 00:00:00"
+CAPTURE_SECONDS = 1 << 28
 
 ENTRY = ("url_key string, captured_at string, page_id long, archive string, position long, record_type string, "
          "payload_bytes long, payload_digest string, refers_to long")
@@ -49,7 +51,7 @@ def sha1_base32(payload: Column) -> Column:
 
 def _with_digest(pages: DataFrame) -> DataFrame:
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    when = F.timestamp_seconds(F.unix_timestamp(F.lit(FIRST_CAPTURE)) + F.coalesce(F.col("page_id"), F.lit(0)))
+    when = F.timestamp_seconds(F.unix_timestamp(F.lit(FIRST_CAPTURE)) + F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(CAPTURE_SECONDS)))
     chosen = pages.select(F.col("page_id").cast("long"), F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"),
                           payload.alias("payload"), F.sha1(payload.cast("binary")).alias("sha1"),
                           F.date_format(when, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured_at"))
@@ -60,7 +62,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """One record per page. Of pages with equal payloads of at least ``least_bytes``, that
     with the smallest ``page_id`` is a response; the others are revisits, which keep the
     page's HTTP head but not its payload. Pages have no capture time of their own, so they
-    are dated one second apart, by ``page_id``. White space in a url is escaped."""
+    are dated by ``page_id``, one second apart. White space in a url is escaped."""
     described = _with_digest(pages)
     first = described.filter(F.col("size") >= least_bytes).groupBy("digest").agg(
         F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
