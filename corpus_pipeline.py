@@ -19,8 +19,8 @@ from mercato.llm.encoding import read_ranks
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents less those that are more likely toxic than not."""
     model = toxicity.learn_toxicity(docs, read(spark, sf_dir, "labels"))
-    scored = model.score(docs.withColumn("_text", F.col("text")), "_text")
-    return scored.filter("score < 0.5").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return model.score(rows).filter("score < 0.5").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
