@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import (decontamination, kd_shards, length_histogram, near_duplicates, outliers, packing, page_text,
-                         secrets, toxicity, warc)
+from mercato.llm import (decontamination, kd_shards, languages, length_histogram, near_duplicates, outliers, packing,
+                         page_text, secrets, toxicity, warc)
 from mercato.llm.common import read
 from mercato.llm.encoding import read_ranks
 
@@ -90,3 +90,16 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] < 3)
     return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+LANGUAGE_FOLDS = 3
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of all documents; a third of them is held out from learning."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % LANGUAGE_FOLDS == 1
+    model = languages.learn_languages(docs.filter(~held_out))
+    found = model.identify(docs.select("doc_id", "text"))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("language.name").alias("lang_pred"),
+                        F.col("language.score").alias("score"))
