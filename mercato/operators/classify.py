@@ -6,16 +6,16 @@ other rows and scoring needs no vocabulary. Two trainers are offered:
 
 * ``fit_weighted_logistic``: MLlib multinomial logistic regression with per-row class
   weights, stopped early on validation loss.
-* ``FocalSoftmax``: a softmax classifier trained under focal loss. Each optimisation
-  step is one distributed pass: the weights are broadcast, every partition computes
-  its partial gradient with NumPy inside ``mapInPandas``, and the partial gradients
-  are summed by a ``groupBy`` on the feature index. Only the model (``n_features`` x
-  classes numbers) ever reaches the driver.
+* ``FocalSoftmax``: a softmax classifier trained under focal loss. In each epoch every
+  partition starts from the same weights and trains on its own rows in small batches;
+  the partitions' models are then averaged by their rows, in a tree of merging tasks.
+  Only the average, ``n_features`` x classes numbers, ever reaches the driver.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,7 @@ from mercato.operators import evaluation as EV
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 N_FEATURES = 1 << 15
+MODELS_PER_MERGE = 32
 
 
 def token_ids(text, n_features: int = N_FEATURES, max_tokens: int | None = None) -> Column:
@@ -70,92 +71,93 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+class Adam:
+    """Steps of even size, whatever the scale of each weight's gradients."""
+
+    def __init__(self, params: list[np.ndarray], lr: float, b1: float = 0.9, b2: float = 0.999):
+        self.params, self.lr, self.b1, self.b2, self.t = params, lr, b1, b2, 0
+        self.means, self.squares = ([np.zeros_like(p) for p in params] for _ in range(2))
+
+    def step(self, gradients: list[np.ndarray]) -> None:
+        self.t += 1
+        for p, g, m, v in zip(self.params, gradients, self.means, self.squares):
+            m += (1 - self.b1) * (g - m)
+            v += (1 - self.b2) * (g * g - v)
+            p -= self.lr * m / (1 - self.b1 ** self.t) / (np.sqrt(v / (1 - self.b2 ** self.t)) + 1e-8)
+
+
+def focal_gradient(p: np.ndarray, y: np.ndarray, alpha: float, gamma: float) -> tuple[np.ndarray, float]:
+    """Gradient of the focal loss by each row's logits, and the loss itself, summed."""
+    rows = np.arange(len(y))
+    pt = np.clip(p[rows, y], 1e-12, 1.0)
+    ce = -np.log(pt)
+    scale = alpha * ((1 - pt) ** gamma + gamma * (1 - pt) ** max(gamma - 1, 0) * pt * ce)
+    g = p.copy()
+    g[rows, y] -= 1.0
+    return g * scale[:, None], float(np.sum(alpha * (1 - pt) ** gamma * ce))
+
+
 class FocalSoftmax:
     """Softmax classifier over hashed features trained under focal loss
-    ``alpha (1 - p)^gamma (-ln p)`` with Adam steps on full-batch gradients."""
+    ``alpha (1 - p)^gamma (-ln p)``."""
 
     def __init__(self, n_classes: int = 3, n_features: int = N_FEATURES, alpha: float = 1.0, gamma: float = 2.0,
-                 lr: float = 0.2, l2: float = 1e-4, steps_per_epoch: int = 4, max_tokens: int | None = None):
+                 lr: float = 0.2, l2: float = 1e-4, batch_rows: int = 64, max_tokens: int | None = None):
         self.k, self.f = n_classes, n_features
         self.alpha, self.gamma, self.lr, self.l2 = alpha, gamma, lr, l2
-        self.steps_per_epoch = steps_per_epoch
-        self.max_tokens = max_tokens
+        self.batch_rows, self.max_tokens = batch_rows, max_tokens
         self.w = np.zeros((n_features, n_classes))
         self.b = np.zeros(n_classes)
-        self._m = [np.zeros_like(self.w), np.zeros_like(self.b)]
-        self._v = [np.zeros_like(self.w), np.zeros_like(self.b)]
-        self._t = 0
+        self.epochs = 0
 
     def features(self, df: DataFrame, text: str) -> DataFrame:
         return df.withColumn("_ids", token_ids(text, self.f, self.max_tokens))
 
-    def _gradient(self, feats: DataFrame, label: str):
-        spark = feats.sparkSession
-        bw = spark.sparkContext.broadcast((self.w, self.b))
-        k, f, alpha, gamma = self.k, self.f, self.alpha, self.gamma
-
-        def partial(batches):
-            w, b = bw.value
-            for pdf in batches:
-                if len(pdf) == 0:
-                    continue
-                r, c, v, n = _design(pdf["_ids"], f)
-                p = _softmax(_logits(r, c, v, n, w, b))
-                y = pdf[label].to_numpy().astype(int)
-                pt = np.clip(p[np.arange(n), y], 1e-12, 1.0)
-                ce = -np.log(pt)
-                scale = alpha * ((1 - pt) ** gamma + gamma * (1 - pt) ** max(gamma - 1, 0) * pt * ce)
-                onehot = np.zeros_like(p)
-                onehot[np.arange(n), y] = 1.0
-                g = (p - onehot) * scale[:, None]
-                grads = np.zeros((f, k))
-                for j in range(k):
-                    grads[:, j] = np.bincount(c, weights=v * g[r, j], minlength=f)
-                nz = np.nonzero(np.any(grads != 0, axis=1))[0]
-                loss = float(np.sum(alpha * (1 - pt) ** gamma * ce))
-                idx = np.concatenate([nz, [-1]])
-                vals = np.vstack([grads[nz], g.sum(axis=0)[None, :]])
-                yield pd.DataFrame({"j": idx.astype(np.int64), "g": list(vals), "loss": [0.0] * len(nz) + [loss],
-                                    "n": [0] * len(nz) + [n]})
-
-        schema = "j long, g array<double>, loss double, n long"
-        parts = feats.select("_ids", label).mapInPandas(partial, schema)
-        summed = parts.groupBy("j").agg(
-            F.array(*[F.sum(F.element_at("g", i + 1)) for i in range(k)]).alias("g"),
-            F.sum("loss").alias("loss"), F.sum("n").alias("n"),
-        )
-        rows = summed.collect()
-        bw.unpersist()
-        gw = np.zeros((f, k))
-        gb = np.zeros(k)
-        n_rows, loss = 0, 0.0
-        for row in rows:
-            if row["j"] < 0:
-                gb = np.asarray(row["g"])
-                n_rows, loss = row["n"], row["loss"]
-            else:
-                gw[row["j"]] = row["g"]
-        n_rows = max(n_rows, 1)
-        return gw / n_rows + self.l2 * self.w, gb / n_rows, loss / n_rows
-
-    def _adam(self, grads, b1=0.9, b2=0.999, eps=1e-8):
-        self._t += 1
-        params = [self.w, self.b]
-        for i, g in enumerate(grads):
-            self._m[i] = b1 * self._m[i] + (1 - b1) * g
-            self._v[i] = b2 * self._v[i] + (1 - b2) * g * g
-            mh = self._m[i] / (1 - b1 ** self._t)
-            vh = self._v[i] / (1 - b2 ** self._t)
-            params[i] -= self.lr * mh / (np.sqrt(vh) + eps)
-
     def epoch(self, feats: DataFrame, label: str) -> float:
-        """One epoch: ``steps_per_epoch`` Adam steps, each one distributed pass.
-        Returns the mean training focal loss of the last pass."""
-        loss = 0.0
-        for _ in range(self.steps_per_epoch):
-            gw, gb, loss = self._gradient(feats, label)
-            self._adam([gw, gb])
-        return loss
+        """Train every partition on its rows once, from the present weights, and take the
+        average of the models. Steps get shorter from epoch to epoch. Returns the mean focal
+        loss met on the way."""
+        sc = feats.sparkSession.sparkContext
+        start = sc.broadcast((self.w, self.b))
+        self.epochs += 1
+        k, f, alpha, gamma, l2, size = self.k, self.f, self.alpha, self.gamma, self.l2, self.batch_rows
+        lr = self.lr / self.epochs
+
+        def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            w, b = (x.copy() for x in start.value)
+            adam, loss, n_rows = Adam([w, b], lr), 0.0, 0
+            for rows in batches:
+                for at in range(0, len(rows), size):
+                    part = rows.iloc[at:at + size]
+                    r, c, v, n = _design(part["_ids"], f)
+                    g, lost = focal_gradient(_softmax(_logits(r, c, v, n, w, b)), part[label].to_numpy().astype(int), alpha, gamma)
+                    by_feature = [np.bincount(c, weights=v * g[r, j], minlength=f) for j in range(k)]
+                    adam.step([np.stack(by_feature, axis=1) / n + l2 * w, g.mean(axis=0)])
+                    loss, n_rows = loss + lost, n_rows + n
+            if n_rows:
+                yield pd.DataFrame({"model": [(n_rows * np.vstack([w, b])).tobytes()], "loss": [loss], "n": [n_rows]})
+
+        def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total, loss, n_rows = np.zeros((f + 1) * k), 0.0, 0
+            for rows in batches:
+                for model in rows["model"]:
+                    total += np.frombuffer(model)
+                loss, n_rows = loss + rows["loss"].sum(), n_rows + int(rows["n"].sum())
+            yield pd.DataFrame({"model": [total.tobytes()], "loss": [loss], "n": [n_rows]})
+
+        schema = "model binary, loss double, n long"
+        models = feats.select("_ids", label).mapInPandas(train, schema)
+        # Each merging task adds up the models of a few cores; one more adds up theirs.
+        for tasks in (sc.defaultParallelism // MODELS_PER_MERGE, 1):
+            if tasks:
+                models = models.repartition(tasks).mapInPandas(merge, schema)
+        merged = models.first()
+        start.unpersist()
+        if not merged["n"]:
+            return 0.0
+        total = np.frombuffer(merged["model"]).reshape(f + 1, k) / merged["n"]
+        self.w, self.b = total[:-1].copy(), total[-1].copy()
+        return merged["loss"] / merged["n"]
 
     def score(self, feats: DataFrame) -> DataFrame:
         """Add ``logits`` (array of class scores) with an Arrow-batched pandas UDF."""
@@ -202,16 +204,12 @@ class FocalSoftmax:
 
 
 def evaluate(model: FocalSoftmax, feats: DataFrame, label: str) -> dict:
-    """Focal loss, accuracy and macro-F1 of the model on labelled rows, as Spark
-    aggregates over the scored rows."""
-    scored = model.score(feats).select(F.lit(0).alias("run_id"), F.lit("eval").alias("split"),
-                                       F.col(label).alias("label"), "logits").cache()
-    loss = EV.focal_loss_table(scored, ["run_id", "split"], gamma=model.gamma, alpha=model.alpha).first()
-    preds = scored.select("run_id", "split", "label", EV.argmax().alias("predicted"))
-    m = EV.summary_metrics(preds).first()
-    scored.unpersist()
-    return {"val_loss": loss["focal_loss"] if loss else None, "val_accuracy": m["accuracy"] if m else None,
-            "val_macro_f1": m["macro_f1"] if m else None}
+    """Focal loss, accuracy and macro-F1 of the model on labelled rows, in one pass."""
+    loss = EV.focal(EV.cross_entropy("logits", "label"), model.gamma, model.alpha)
+    scored = model.score(feats.select("_ids", F.col(label).alias("label")))
+    rows = scored.select(F.lit("validation").alias("split"), "label", EV.argmax().alias("predicted"), loss.alias("loss"))
+    found = EV.summary_metrics(rows, ["split"], loss="loss").first()
+    return {f"val_{c}": found[c] if found else None for c in ("loss", "accuracy", "macro_f1")}
 
 
 def train_with_early_stopping(model: FocalSoftmax, train: DataFrame, val: DataFrame, label: str,

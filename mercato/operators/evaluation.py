@@ -73,8 +73,8 @@ def confusion(preds: DataFrame, keys=("run_id", "split"), label: str = "label",
                       F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
 
 
-def _per_class(preds: DataFrame, keys, label: str, pred: str) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("n")]
+def _per_class(preds: DataFrame, keys, label: str, pred: str, more=()) -> DataFrame:
+    aggs = [F.count(F.lit(1)).alias("n"), *more]
     for c in range(N_CLASSES):
         aggs += [
             F.count_if((F.col(label) == c) & (F.col(pred) == c)).alias(f"tp{c}"),
@@ -124,17 +124,18 @@ def report(preds: DataFrame, keys=("run_id", "split"), label: str = "label", pre
     )
 
 
-def summary_metrics(preds: DataFrame, keys=("run_id", "split"), label: str = "label", pred: str = "predicted") -> DataFrame:
+def summary_metrics(preds: DataFrame, keys=("run_id", "split"), label: str = "label", pred: str = "predicted",
+                    loss: str | None = None) -> DataFrame:
     """Accuracy, macro-F1 over the classes seen in either column, and F1 weighted by
-    true-class support."""
+    true-class support; the mean of the ``loss`` column too, if one is named."""
     keys = list(keys)
-    pc = _per_class(preds, keys, label, pred)
+    pc = _per_class(preds, keys, label, pred, [F.avg(loss).alias("loss")] if loss else [])
     seen = [((F.col(f"sup{c}") + F.col(f"pp{c}")) > 0).cast("double") for c in range(N_CLASSES)]
     fs = [_prf(c)[2] for c in range(N_CLASSES)]
     macro = _ratio(sum(f * s for f, s in zip(fs, seen)), sum(seen))
     weighted = _ratio(sum(f * F.col(f"sup{c}") for c, f in enumerate(fs)), F.col("n").cast("double"))
     return pc.select(*keys, F.col("n").alias("n_rows"), (F.col("correct") / F.col("n")).alias("accuracy"),
-                     macro.alias("macro_f1"), weighted.alias("weighted_f1"))
+                     macro.alias("macro_f1"), weighted.alias("weighted_f1"), *(["loss"] if loss else []))
 
 
 # Early-stopping rule per training configuration: watched metric, whether higher is

@@ -125,16 +125,36 @@ def three_way_split(df: DataFrame, key: str, label: str, held_share: float = 0.2
     return j.withColumn("split", split).drop("q_held", "q_test")
 
 
+def lowest_share(key: str, share: Column, seed: int = SEED) -> Column:
+    """Whether a row is in the first ``share`` of the seeded order, by its hash alone."""
+    limit = share * float(1 << 64) - float(1 << 63)
+    return seeded_hash(seed, key).cast("double") <= limit
+
+
 def downsample(df: DataFrame, key: str, label: str, caps: dict, keep, seed: int = SEED) -> DataFrame:
     """Keep every row of the ``keep`` classes and at most ``caps[c]`` rows of each
-    capped class, drawn without replacement in seeded order; other labels vanish."""
-    classes = list(keep) + list(caps)
-    rows = df.filter(F.col(label).isin(classes))
-    ranked = seeded_rank(rows, key, seed, within=[label])
-    cap = F.lit(None).cast("long")
-    for c, v in caps.items():
-        cap = F.when(F.col(label) == c, F.lit(int(v))).otherwise(cap)
-    return ranked.filter(cap.isNull() | (F.col("rank") < cap)).drop("rank")
+    capped class, drawn without replacement in seeded order; other labels vanish.
+
+    Only rows below a hash threshold are ranked. It follows from the class's count, with
+    room for chance; where too few rows fall below it, the whole class is ranked."""
+    capped = df.filter(F.col(label).isin(list(caps)))
+    counts = {r[label]: r["n_c"] for r in class_counts(capped, label).collect()}
+
+    def drawn_from(room: float) -> DataFrame:
+        share = F.lit(1.0)
+        for c, n in counts.items():
+            share = F.when(F.col(label) == c, F.lit(min(1.0, (caps[c] + room * (caps[c] ** 0.5 + 1)) / n))).otherwise(share)
+        return capped.filter(lowest_share(key, share, seed))
+
+    few = drawn_from(6)
+    found = {r[label]: r["n_c"] for r in class_counts(few, label).collect()}
+    if any(found.get(c, 0) < min(caps[c], n) for c, n in counts.items()):
+        few, found = capped, counts
+    cap = F.lit(0)
+    for c in counts:
+        cap = F.when(F.col(label) == c, F.lit(int(caps[c]))).otherwise(cap)
+    drawn = seeded_rank(few, key, seed, within=[label], n_rows=sum(found.values())).filter(F.col("rank") < cap)
+    return df.filter(F.col(label).isin(list(keep))).unionByName(drawn.drop("rank"))
 
 
 def swap_words(df: DataFrame, text: str, out: str, seed_hash1: Column, seed_hash2: Column,

@@ -82,7 +82,7 @@ def fit_weighted_logistic(train: DataFrame, val: DataFrame, patience: int = 2, f
     fits with 5, 10, 20, … iterations (doubling each round) and keeps the best,
     stopping after ``patience`` rounds without a strictly lower loss."""
     best, best_loss, waited = None, None, 0
-    train = train.cache()
+    train, val = train.cache(), val.cache()
     for r in range(max_rounds):
         model = _weighted_pipeline(first * (2 ** r)).fit(train)
         loss = _log_loss(model, val)
@@ -92,7 +92,7 @@ def fit_weighted_logistic(train: DataFrame, val: DataFrame, patience: int = 2, f
             waited += 1
             if waited >= patience:
                 break
-    train.unpersist()
+    train.unpersist(), val.unpersist()
     return best
 
 
@@ -219,7 +219,9 @@ def _sentiment_job(spark: SparkSession, data_dir: str, job: str, metric: str, pa
     ratio = TJ.imbalance(split, "label").first()
     log.info("imbalance ratio %s (augment: %s)", ratio["ratio"], ratio["flagged"])
     train_rows = split.filter(F.col("split") == "train").select("article_id", "label", "training_text")
-    # Only training rows are augmented; validation and test rows are never copied.
+    # Articles can be fetched twice: no text that is held out may be trained on. Only
+    # training rows are augmented; validation and test rows are never copied.
+    train_rows = train_rows.join(split.filter(F.col("split") != "train").select("training_text"), "training_text", "left_anti")
     augmented = SM.oversample(train_rows, "article_id", "label", "training_text", grow=[0, 2], seed=SEED)
     augmented.write.mode("overwrite").parquet(f"{out}/train")
     train_aug = spark.read.parquet(f"{out}/train")

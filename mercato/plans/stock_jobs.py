@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import text as TX
+from mercato.operators import summaries as SU
 from mercato.plans.common import load, materialize
 from mercato.plans.series_jobs import future_forecast_refitted
 from mercato.session import output_dir
@@ -57,3 +58,60 @@ def store_demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = plan.withColumn("share", share).select(
         *keys, "n_days", "past_sales", "share", (F.col("share") * F.col("ahead")).alias("demand"))
     return materialize(spark, plan, "store_demand_plan", "plan")
+
+
+def sales_quantiles_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and peak daily store sales per family and quarter. Each family's day is
+    summarised once; quarters, like any other range of days, are read from the summaries."""
+    days = SU.summarise(clean_sales_history(spark, data_dir), ["family", "date"], "sales")
+    days = materialize(spark, days, "sales_quantiles", "days")
+    quarter = F.trunc("date", "quarter").alias("quarter_start")
+    return SU.quantiles(days, ["family", quarter], {"p50": 0.5, "p90": 0.9, "p95": 0.95})
+
+
+def reorder_levels(spark: SparkSession, data_dir: str, days: int = 364, span: int = 7, share: float = 0.95) -> DataFrame:
+    """The stock at which a store should reorder a family, so that a week's demand is covered
+    in 95 % of all weeks (any 7 days in a row) of the last 52 weeks. Days without a row count
+    as no demand; series of less than a week are left out."""
+    keys = ["store_nbr", "family"]
+    clean = clean_sales_history(spark, data_dir).select(*keys, "date", "sales")
+    end = clean.agg(F.max("date")).first()[0]
+    first = F.greatest(F.min("date"), F.date_sub(F.lit(end), days - 1))
+    series = clean.groupBy(*keys).agg(first.alias("first")).filter(F.date_add("first", span - 1) <= F.lit(end))
+    calendar = series.select(*keys, F.posexplode(F.sequence("first", F.lit(end))).alias("day", "date"))
+    daily = calendar.join(clean, [*keys, "date"], "left").fillna({"sales": 0.0})
+    last_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(1 - span, 0)
+    weeks = daily.withColumn("demand", F.sum("sales").over(last_days)).filter(F.col("day") >= span - 1)
+    weeks = weeks.withColumns({
+        "place": F.row_number().over(Window.partitionBy(*keys).orderBy("demand")),
+        "n_weeks": F.count(F.lit(1)).over(Window.partitionBy(*keys))})
+    # In hundredths, as a share such as 0.95 isn't exact.
+    needed = F.ceil(round(100 * share) * F.col("n_weeks") / 100)
+    levels = weeks.groupBy(*keys).agg(
+        F.max("n_weeks").cast("int").alias("n_weeks"), F.avg("demand").alias("mean_demand"),
+        F.max(F.when(F.col("place") == needed, F.col("demand"))).alias("reorder_level"))
+    levels = levels.withColumn("safety_stock", F.col("reorder_level") - F.col("mean_demand"))
+    return materialize(spark, levels, "reorder_levels", "levels")
+
+
+def suspected_stock_outs(spark: SparkSession, data_dir: str, recent: int = 8, least: float = 5.0) -> DataFrame:
+    """Spells in which an open store sold nothing of a family that it normally sells. Normal is
+    the mean of the latest ``recent`` days with sales, if it is ``least`` or more; the same mean
+    estimates the sales lost on each day."""
+    keys = ["store_nbr", "family"]
+    rows = clean_sales_history(spark, data_dir).select(*keys, "date", "sales").withColumn("sold", F.col("sales") > 0)
+    open_days = rows.filter("sold").select("store_nbr", "date").distinct().withColumn("open", F.lit(True))
+    in_order = Window.partitionBy(*keys).orderBy("date")
+    with_sales = Window.partitionBy(*keys, "sold").orderBy("date").rowsBetween(1 - recent, 0)
+    mean = F.when(F.col("sold") & (F.count("sales").over(with_sales) == recent), F.avg("sales").over(with_sales))
+    rows = rows.withColumn("mean", mean)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("expected", F.last("mean", ignorenulls=True).over(earlier)).join(open_days, ["store_nbr", "date"], "left")
+    suspect = (F.col("sales") == 0) & F.col("open").isNotNull() & (F.col("expected") >= least)
+    rows = rows.withColumn("suspect", F.coalesce(suspect, F.lit(False)))
+    # Rows that aren't suspect part the spells.
+    rows = rows.withColumn("spell", F.count_if(~F.col("suspect")).over(in_order)).filter("suspect")
+    spells = rows.groupBy(*keys, "spell").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).cast("int").alias("n_days"),
+        F.first("expected").alias("expected"))
+    return spells.drop("spell").withColumn("lost_sales", F.col("expected") * F.col("n_days"))

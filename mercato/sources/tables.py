@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.functions import text as TX
+
 log = logging.getLogger("mercato")
 
 SALES_HISTORY_SCHEMA = T.StructType(
@@ -36,6 +38,10 @@ NEWS_SCHEMA = T.StructType(
 )
 
 
+# CSV fields that are null; an empty text is an empty field in quotes.
+NULL_MARK = "\\N"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -47,7 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _read_with_schema(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
     if fmt == "csv":
-        return spark.read.schema(schema).csv(path, header=True, multiLine=True, escape='"')
+        return spark.read.schema(schema).csv(path, header=True, multiLine=True, escape='"', nullValue=NULL_MARK)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -74,7 +80,7 @@ def read_news(spark: SparkSession, path: str, fmt: str = "parquet", expected=NEW
     A column missing from the file is added as all null and named in a warning; the
     read does not fail for it. Text is kept byte for byte."""
     if fmt == "csv":
-        raw = spark.read.csv(path, header=True, multiLine=True, escape='"')
+        raw = spark.read.csv(path, header=True, multiLine=True, escape='"', nullValue=NULL_MARK)
     else:
         raw = spark.read.parquet(path)
     return conform_news(raw, expected)
@@ -97,10 +103,11 @@ def missing_columns(df: DataFrame, expected=NEWS_EXPECTED) -> list[str]:
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
     """Write a result. CSV gets a header, quotes multi-line text and keeps leading
-    and trailing spaces so text reads back equal. No index column is ever added."""
+    and trailing spaces, so text reads back equal; nulls are marked, as empty text isn't null.
+    No index column is ever added."""
     w = df.write.mode(mode)
     if fmt == "csv":
-        (w.option("header", True).option("escape", '"')
+        (w.option("header", True).option("escape", '"').option("nullValue", NULL_MARK)
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     elif fmt == "json":
         w.json(path)
@@ -110,7 +117,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
 
 
 def read_csv_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).csv(path, header=True, multiLine=True, escape='"')
+    return spark.read.schema(schema).csv(path, header=True, multiLine=True, escape='"', nullValue=NULL_MARK)
 
 
 def write_per_series(df: DataFrame, path: str, keys: list[str], name_col: str | None = None, fmt: str = "csv") -> str:
@@ -121,7 +128,7 @@ def write_per_series(df: DataFrame, path: str, keys: list[str], name_col: str |
     out = df.hint("rebalance", F.col(part))
     w = out.write.mode("overwrite").partitionBy(part)
     if fmt == "csv":
-        (w.option("header", True).option("escape", '"')
+        (w.option("header", True).option("escape", '"').option("nullValue", NULL_MARK)
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         w.parquet(path)
@@ -132,3 +139,10 @@ def write_report(df: DataFrame, path: str) -> str:
     """Evaluation results or training history as JSON lines."""
     df.write.mode("overwrite").json(path)
     return path
+
+
+def preview(df: DataFrame, by: list, n: int = 5, width: int = 50) -> DataFrame:
+    """The first ``n`` rows in the order of ``by``, with long texts cut for reading. Spark
+    keeps only ``n`` rows of every partition on the way."""
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.orderBy(*by).limit(n).select(*[TX.ellipsize(c, width).alias(c) if c in texts else c for c in df.columns])

@@ -27,7 +27,7 @@ def article_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.conform_news(raw)
 
 
-def _places(spark: SparkSession, data_dir: str, job: str, sink: str | None, checkpoint: str | None) -> tuple[str, str]:
+def stream_places(spark: SparkSession, data_dir: str, job: str, sink: str | None, checkpoint: str | None) -> tuple[str, str]:
     """Where a stream keeps its results and its progress. Both follow from the input, so
     that the same job over the same table goes on where it stopped."""
     root = f"{output_root(spark)}/streams/{job}/{input_key(data_dir)}"
@@ -45,7 +45,7 @@ def label_news_stream(spark: SparkSession, data_dir: str, sink: str | None = Non
                       checkpoint: str | None = None) -> DataFrame:
     """Label arriving articles exactly as the batch labelling job does and append
     them to ``sink``; returns the labelled table once the available input is done."""
-    sink, checkpoint = _places(spark, data_dir, "label_news", sink, checkpoint)
+    sink, checkpoint = stream_places(spark, data_dir, "label_news", sink, checkpoint)
     lexicon = LB.PolarityLexicon(tables.read_table(spark, data_dir, "polarity_lexicon"))
     labelled = LB.label_articles(article_stream(spark, data_dir), lexicon)
     _run(labelled, sink, checkpoint)
@@ -56,7 +56,7 @@ def score_news_stream(spark: SparkSession, data_dir: str, sink: str | None = Non
                       checkpoint: str | None = None) -> DataFrame:
     """Score arriving articles with the saved sentiment classifier (fixed during the
     stream) and append logits and predicted class to ``sink``."""
-    sink, checkpoint = _places(spark, data_dir, "score_news", sink, checkpoint)
+    sink, checkpoint = stream_places(spark, data_dir, "score_news", sink, checkpoint)
     model = CJ.sentiment_model(spark, data_dir)
     texts = TJ.training_examples(article_stream(spark, data_dir))
     scored = CJ.score_texts(model, texts)

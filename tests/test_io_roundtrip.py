@@ -6,22 +6,26 @@ import tempfile
 from pyspark.sql import functions as F
 
 from folders import data_dir
-from oracle import assert_same_rows
 
 from mercato.operators import classify as CL
 from mercato.sources import tables
 
 
 def test_news_csv_round_trip_keeps_text(spark):
-    # Made-up article text for the test: line breaks, quotes and padding. CSV has one
-    # spelling for empty and null fields, so exact nulls are kept by the Parquet copy.
+    # Made-up article text for the test: line breaks, quotes, padding, empty and null fields.
     rows = [(1, '  Title "quoted"  ', "line one\nline two", " x ", "2023-03-14T09:21:07Z", "https://x.example/1"),
             (2, None, "tab\tand nbsp", None, "unknown", "https://x.example/2")]
     df = spark.createDataFrame(rows, tables.NEWS_SCHEMA)
     path = tempfile.mkdtemp(prefix="run-") + "/news.csv"
     tables.write_table(df, path, fmt="csv")
     back = tables.read_csv_back(spark, path, tables.NEWS_SCHEMA)
-    assert_same_rows(back, df.toPandas(), key=["article_id"])
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_preview_is_short_and_in_order(spark):
+    df = spark.createDataFrame([(i, "x" * i) for i in range(40, 70)], "id long, text string").repartition(4)
+    assert tables.preview(df, [F.desc("id")], 2, 60).collect() == [(69, "x" * 60 + "..."), (68, "x" * 60 + "...")]
+    assert tables.preview(df, ["id"], 1).collect() == [(40, "x" * 40)]
 
 
 def test_sales_csv_round_trip(spark):
@@ -37,7 +41,7 @@ def test_sales_csv_round_trip(spark):
 def test_focal_model_save_load_same_logits(spark):
     df = spark.createDataFrame([(0, "strong gains ahead"), (1, "steady as before"), (2, "losses and fears")] * 5,
                                "label int, text string")
-    m = CL.FocalSoftmax(n_features=1024, steps_per_epoch=3)
+    m = CL.FocalSoftmax(n_features=1024, batch_rows=4)
     feats = m.features(df, "text")
     m.epoch(feats, "label")
     path = tempfile.mkdtemp(prefix="run-") + "/model"

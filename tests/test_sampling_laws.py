@@ -150,3 +150,15 @@ def test_length_grouped_batches(spark):
     assert sorted(sizes) == list(range(len(sizes))) and all(sizes[b] == 32 for b in range(len(sizes) - 1))
     by_batch = {b: [r["length"] for r in rows if r["batch"] == b] for b in sizes}
     assert all(max(by_batch[b + 1]) <= min(by_batch[b]) for b in range(len(sizes) - 1) if b // m == (b + 1) // m)
+
+
+def test_downsampling_draws_the_first_rows_of_the_seeded_order(spark):
+    """Also where the hash threshold lets too few rows through."""
+    df = spark.range(3000).select("id", F.when(F.col("id") % 3 == 0, "a").when(F.col("id") % 7 == 0, "b").otherwise("c").alias("label"))
+    for caps in ({"c": 80}, {"c": 80, "b": 5000}, {"c": 1, "b": 0}):
+        got = Counter(r["label"] for r in SM.downsample(df, "id", "label", caps, ["a"]).collect())
+        sizes = {"b": 286, "c": 1714}
+        assert got == Counter({"a": 1000} | {c: min(n, sizes[c]) for c, n in caps.items() if n})
+    ranked = SM.seeded_rank(df, "id", within=["label"])
+    want = {r["id"] for r in ranked.filter("label = 'c' and rank < 80").collect()}
+    assert {r["id"] for r in SM.downsample(df, "id", "label", {"c": 80}, []).collect()} == want
