@@ -72,3 +72,22 @@ def safe_file_name(c) -> Column:
 def early_model_name(c) -> Column:
     """Upper case, space and '/' become '_', commas removed."""
     return F.translate(F.upper(_c(c)), " /,", "__")
+
+
+def clean_words(c, most: int | None = None) -> Column:
+    """Lower case, with everything but letters, marks and numbers as word ends and single
+    spaces between words, of which the first ``most`` are kept. Null stays null."""
+    low = F.lower(_c(c))
+    found = F.regexp_extract_all(low, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.when(low.isNotNull(), F.array_join(F.slice(found, 1, most) if most else found, " "))
+
+
+def published_at(c) -> Column:
+    """The instant of a publication time: a date as YYYY-MM-DD or DD/MM/YYYY, 'T' or a space,
+    hours and minutes, perhaps seconds, and perhaps 'Z' or an offset (else UTC). Null for
+    any other text and for impossible times."""
+    parts = r"\A(?:(\d{4})-(\d{2})-(\d{2})|(\d{2})/(\d{2})/(\d{4}))[T ](\d{2}:\d{2})(:\d{2})?(Z|[+-]\d{2}:\d{2})?\z"
+    p = [F.regexp_extract(_c(c), parts, i) for i in range(10)]
+    day = F.concat(p[1], p[6], F.lit("-"), p[2], F.when(p[1] == "", p[5]).otherwise(""), F.lit("-"), p[3], F.when(p[1] == "", p[4]).otherwise(""))
+    time = F.concat(p[7], F.when(p[8] == "", ":00").otherwise(p[8]), F.when(p[9] == "", "Z").otherwise(p[9]))
+    return F.when(p[0] != "", F.concat(day, F.lit("T"), time).try_cast("timestamp"))

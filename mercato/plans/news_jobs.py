@@ -20,6 +20,7 @@ from mercato.sources import tables
 log = logging.getLogger("mercato")
 
 HIGH_CONFIDENCE = 0.7
+CONTENT_WORDS = 200
 
 
 def ingest_news_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,3 +208,41 @@ def daily_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     undated = stored.filter("day is null").select(F.col("n_articles").alias("articles_without_day"))
     tables.write_report(undated, f"{output_dir(spark, 'daily_news_sentiment')}/undated.json")
     return stored.filter("day is not null")
+
+
+def daily_news_digest(spark: SparkSession, data_dir: str, most: int = 3) -> DataFrame:
+    """For each day, the positive and the negative articles with the strongest wording, as
+    short title previews. An article that was fetched again counts once, as first fetched."""
+    fetched = load(spark, data_dir, "news_articles").groupBy("url").agg(
+        F.min_by(F.struct("article_id", "title", "publishedAt"), "article_id").alias("a")).select("a.*")
+    labels = labelled_articles(spark, data_dir).filter("stock_sentiment != 'Neutral'")
+    labels = labels.select("article_id", "stock_sentiment", "confidence_score", "polarity_score")
+    rows = fetched.join(labels, "article_id").withColumn("day", written_day()).filter("day is not null")
+    # Equal means can differ in their last digits.
+    strength = F.round(F.when(F.col("stock_sentiment") == "Positive", -F.col("polarity_score")).otherwise(F.col("polarity_score")), 9)
+    place = F.row_number().over(Window.partitionBy("day", "stock_sentiment").orderBy(strength, "article_id"))
+    return rows.withColumn("rank", place).filter(F.col("rank") <= most).select(
+        "day", "stock_sentiment", "rank", "article_id", TX.ellipsize("title", 50).alias("title_preview"),
+        "confidence_score", "polarity_score")
+
+
+def fetched_articles(raw: DataFrame) -> DataFrame:
+    """One cleaned row per url of fetched news, from its latest version. ``news_id`` is a hash
+    of the url, so it stays the same in later runs."""
+    texts = ["title", "description", "content"]
+    rows = raw.select("url", TX.published_at("publishedAt").alias("published"), *texts)
+    latest = rows.groupBy("url").agg(F.max(F.struct("published", *texts)).alias("a"), F.count(F.lit(1)).alias("n_fetched"))
+    return latest.select(
+        F.xxhash64("url").alias("news_id"), "url", "a.published", TX.clean_words("a.title").alias("title_clean"),
+        TX.clean_words("a.description").alias("description_clean"), TX.clean_words("a.content", CONTENT_WORDS).alias("content_clean"),
+        "n_fetched")
+
+
+def prepare_fetched_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole ingestion job for news files as fetched, without ids: one cleaned row per
+    article, ready for a classifier trained on the cleaned news."""
+    raw = spread(tables.conform_news(tables.read_table(spark, data_dir, "news_articles").drop("article_id")))
+    unreadable = raw.filter(F.col("publishedAt").isNotNull() & TX.published_at("publishedAt").isNull()).count()
+    if unreadable:
+        log.warning("%d publication times are unreadable", unreadable)
+    return materialize(spark, fetched_articles(raw), "prepare_fetched_news", "articles")

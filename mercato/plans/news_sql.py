@@ -122,3 +122,17 @@ SELECT a.word AS sentiment, upper(b.word[1]) || b.word[2:] AS stock_sentiment,
        agreement, CASE WHEN e < 1 THEN (agreement - e) / (1 - e) END AS kappa
 FROM words a CROSS JOIN words b CROSS JOIN chance CROSS JOIN agreed
 """
+
+DAILY_NEWS_DIGEST_SQL = f"""
+WITH a AS (SELECT article_id, title, publishedAt AS p FROM news_articles
+           QUALIFY row_number() OVER (PARTITION BY url ORDER BY article_id) = 1),
+l AS (SELECT a.*, s.stock_sentiment, s.confidence_score, s.polarity_score,
+             CAST(coalesce(try_strptime(regexp_extract(p, '^\\d{{4}}-\\d{{2}}-\\d{{2}}'), '%Y-%m-%d'),
+                           try_strptime(regexp_extract(p, '^\\d{{2}}/\\d{{2}}/\\d{{4}}'), '%d/%m/%Y')) AS DATE) AS day
+      FROM a JOIN ({LABEL_NEWS_ARTICLES_SQL}) s USING (article_id) WHERE s.stock_sentiment <> 'Neutral'),
+r AS (SELECT *, row_number() OVER (PARTITION BY day, stock_sentiment ORDER BY -round(abs(polarity_score) * CASE
+             WHEN (polarity_score > 0) = (stock_sentiment = 'Positive') THEN 1 ELSE -1 END, 9), article_id) AS rank FROM l WHERE day IS NOT NULL)
+SELECT day, stock_sentiment, CAST(rank AS INTEGER) AS rank, article_id,
+       CASE WHEN length(title) > 50 THEN substring(title, 1, 50) || '...' ELSE title END AS title_preview, confidence_score, polarity_score
+FROM r WHERE rank <= 3
+"""

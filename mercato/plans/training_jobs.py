@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import text as TX
+from mercato.operators import labelling as LB
 from mercato.operators import sampling as SM
 from mercato.plans.common import load
 from mercato.session import output_dir
@@ -207,3 +208,23 @@ def training_examples(news: DataFrame, max_words: int = MAX_WORDS, min_chars: in
 def training_text_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classifier training text per article; texts of 10 characters or fewer dropped."""
     return training_examples(load(spark, data_dir, "news_articles"))
+
+
+def mine_sentiment_terms(spark: SparkSession, data_dir: str, least: float = 3.0) -> DataFrame:
+    """Words and word pairs that mark good or bad news but that the default lexicon misses.
+
+    ``score`` is the log ratio of a term's shares of positive and of negative rows, in
+    standard errors. Terms are counted once per row, before any shuffle."""
+    rows = _valid(spark, data_dir).select("sentiment", F.lower(TX.join_clean_text()).alias("text"))
+    totals = {r["sentiment"]: r["n_c"] for r in SM.class_counts(rows, "sentiment").collect()}
+    words = rows.select("sentiment", TX.words("text").alias("words"))
+    pairs = F.zip_with(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), F.slice("words", 2, F.size("words")),
+                       lambda a, b: F.concat_ws(" ", a, b))
+    terms = words.select("sentiment", F.explode(F.array_distinct(F.concat("words", pairs))).alias("term"))
+    counts = terms.groupBy("term").agg(*[F.count_if(F.col("sentiment") == c).alias(f"n_{c}") for c in ("negative", "neutral", "positive")])
+    good, bad = F.col("n_positive") + 1, F.col("n_negative") + 1
+    ratio = F.log(good / (totals.get("positive", 0) + 2)) - F.log(bad / (totals.get("negative", 0) + 2))
+    found = counts.withColumn("score", ratio / F.sqrt(1 / good + 1 / bad)).filter(F.abs("score") >= least)
+    hits = LB.lexicon_hits(F.col("term"))
+    return found.filter((hits["pos_hits"] + hits["neg_hits"] + hits["neu_hits"]) == 0).withColumn(
+        "leaning", F.when(F.col("score") > 0, "positive").otherwise("negative"))

@@ -4,6 +4,8 @@ instead)."""
 
 from __future__ import annotations
 
+from mercato.functions import lexicon as LX
+
 # Unicode white space as Python's str.isspace() defines it, in RE2 syntax.
 _WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _WORD = r"[^\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
@@ -57,3 +59,16 @@ WITH f AS (
 SELECT article_id, concat_ws(' ', t, d, c) AS training_text FROM f
 WHERE length(concat_ws(' ', t, d, c)) > 10
 """
+
+_KNOWN = " OR ".join(f"contains(term, '{t}')" for t in LX.POSITIVE_TERMS + LX.NEGATIVE_TERMS + LX.NEUTRAL_TERMS)
+
+MINE_SENTIMENT_TERMS_SQL = f"""
+WITH v AS (SELECT sentiment, regexp_extract_all(lower(text), '{_WORD}') AS w FROM ({CLEAN_TEXT_JOIN_SQL}) WHERE {_VALID}),
+t AS (SELECT sentiment, unnest(list_distinct(w || [w[i] || ' ' || w[i + 1] FOR i IN range(1, len(w))])) AS term FROM v),
+c AS (SELECT term, count(*) FILTER (WHERE sentiment = 'negative') AS n_negative, count(*) FILTER (WHERE sentiment = 'neutral') AS n_neutral,
+             count(*) FILTER (WHERE sentiment = 'positive') AS n_positive FROM t GROUP BY term),
+s AS (SELECT c.*, (ln((n_positive + 1) / ((SELECT count(*) FROM v WHERE sentiment = 'positive') + 2))
+                   - ln((n_negative + 1) / ((SELECT count(*) FROM v WHERE sentiment = 'negative') + 2)))
+                  / sqrt(1 / (n_positive + 1) + 1 / (n_negative + 1)) AS score FROM c)
+SELECT *, CASE WHEN score > 0 THEN 'positive' ELSE 'negative' END AS leaning FROM s WHERE abs(score) >= 3 AND NOT ({_KNOWN})
+"""

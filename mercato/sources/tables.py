@@ -78,7 +78,8 @@ def read_news(spark: SparkSession, path: str, fmt: str = "parquet", expected=NEW
     """Raw articles: ``article_id`` plus the expected text columns as strings.
 
     A column missing from the file is added as all null and named in a warning; the
-    read does not fail for it. Text is kept byte for byte."""
+    read does not fail for it. Files as fetched carry no ``article_id``: its column is
+    null then. Text is kept byte for byte."""
     if fmt == "csv":
         raw = spark.read.csv(path, header=True, multiLine=True, escape='"', nullValue=NULL_MARK)
     else:
@@ -91,7 +92,8 @@ def conform_news(raw: DataFrame, expected=NEWS_EXPECTED) -> DataFrame:
     missing = [c for c in expected if c not in present]
     if missing:
         log.warning("news input lacks expected columns %s; they are treated as null", missing)
-    cols = [F.col("article_id").cast("bigint").alias("article_id")]
+    article_id = F.col("article_id") if "article_id" in present else F.lit(None)
+    cols = [article_id.cast("bigint").alias("article_id")]
     for c in expected:
         cols.append(F.col(c).cast("string").alias(c) if c in present else F.lit(None).cast("string").alias(c))
     return raw.select(*cols)

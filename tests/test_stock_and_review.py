@@ -12,10 +12,14 @@ from mercato.plans import news_jobs as N
 from mercato.plans import news_sql as NQ
 from mercato.plans import stock_jobs as K
 from mercato.plans import stock_sql as KQ
+from mercato.plans import training_jobs as T
+from mercato.plans import training_sql as TQ
 
 CASES = [
     (K.clean_sales_history, KQ.CLEAN_SALES_HISTORY_SQL),
     (N.daily_news_sentiment, NQ.DAILY_NEWS_SENTIMENT_SQL),
+    (N.daily_news_digest, NQ.DAILY_NEWS_DIGEST_SQL),
+    (T.mine_sentiment_terms, TQ.MINE_SENTIMENT_TERMS_SQL),
     (N.label_agreement, NQ.LABEL_AGREEMENT_SQL),
     (E.doubtful_labels, EQ.DOUBTFUL_LABELS_SQL),
 ]
