@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.session import checkpoint_dir, ship_package
 
@@ -38,3 +39,9 @@ def settle(df: DataFrame, name: str) -> DataFrame:
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def bounded(df: DataFrame, most: int = 10_000) -> DataFrame:
+    """A settled table, to be broadcast in joins if it has at most ``most`` rows. A larger one
+    is joined by a shuffle, in which Spark splits keys with very many rows."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df

@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.common import settle
+from mercato.llm.common import bounded, settle
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -141,9 +141,9 @@ def robust_estimates(features: DataFrame) -> DataFrame:
         for j in range(i + 1):
             start = start.withColumn(f"l{i}{j}", F.lit(LEAST_SPREAD[i] if i == j else 0.0))
     for _ in range(STEPS):
-        far = rows.join(start, "group_key").select("group_key", *FEATURES, _distance().alias("distance"))
+        far = rows.join(bounded(start), "group_key").select("group_key", *FEATURES, _distance().alias("distance"))
         cut = settle(far.groupBy("group_key").agg(F.percentile_approx("distance", CORE).alias("cut")), "core-limits")
-        core = far.join(cut, "group_key").filter("distance <= cut")
+        core = far.join(bounded(cut), "group_key").filter("distance <= cut")
         start = settle(_estimate(core), "estimates")
     return settle(start.join(medians.select("group_key", "n"), "group_key"), "robust-estimates")
 
@@ -159,7 +159,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         usable).groupBy("lang", "source").agg(F.min_by("group_key", "level").alias("group_key")), "group-choice")
     choice = groups.select(_group_keys()[0].alias("own_key"), "group_key").join(estimates, "group_key").drop("group_key", "n")
     choice = settle(choice, "chosen-estimates")
-    far = features.withColumn("own_key", _group_keys()[0]).join(choice, "own_key").withColumn("distance", _distance())
+    far = features.withColumn("own_key", _group_keys()[0]).join(bounded(choice), "own_key").withColumn("distance", _distance())
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return far.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),

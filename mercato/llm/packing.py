@@ -34,8 +34,8 @@ SEPARATOR = 0
 # corpora with many short texts, many groups those without. All are tried.
 LARGE_SHARES = (0.125, 0.25, 0.4, 0.5)
 GROUPS = (32, 128)
-# Leading hash bits that spread the pieces of one length over tasks.
-SPREAD_BITS = 8
+# Pieces that one task numbers, if all have the same length.
+BUCKET_PIECES = 2_000
 
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
@@ -166,9 +166,10 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY, n_groups: int = GROUP
 
 
 def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to settled pieces. Pieces of one length are
-    numbered in hash order, in buckets, so a very common length is no task's burden."""
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    """Add ``sequence_id`` and ``offset`` to settled pieces. Full pieces are sequences of their
+    own, with negative numbers, and stay where they are. The others of one length are numbered
+    in hash order, in buckets of bounded size, so a very common length is no task's burden."""
+    counts = {r["length"]: r["count"] for r in pieces.filter(F.col("length") < capacity).groupBy("length").count().collect()}
     plans = [plan(counts, capacity, n, share) for share in LARGE_SHARES for n in GROUPS]
     shortest = min(plans, key=lambda p: max((first + n for _, _, n, first, _ in p), default=0))
     rows = np.array(sorted(shortest) or np.empty((0, 5)), np.int64)
@@ -181,10 +182,13 @@ def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         found = rows[at]
         return pd.DataFrame({"sequence_id": found[:, 3] + rank.to_numpy() - found[:, 1], "offset": found[:, 4]})
 
-    keyed = pieces.withColumn("piece_key", F.struct("doc_id", "piece"))
-    ranked = seeded_rank(keyed, "piece_key", within=["length"], bits=SPREAD_BITS)
-    return ranked.withColumn("at", look_up("length", "rank")).select(
-        *pieces.columns, "at.sequence_id", "at.offset")
+    full = pieces.filter(F.col("length") == capacity).select(
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    keyed = pieces.filter(F.col("length") < capacity).withColumn("piece_key", F.struct("doc_id", "piece"))
+    bits = max(0, (sum(counts.values()) // BUCKET_PIECES).bit_length())
+    ranked = seeded_rank(keyed, "piece_key", within=["length"], bits=bits)
+    return full.unionByName(ranked.withColumn("at", look_up("length", "rank")).select(
+        *pieces.columns, "at.sequence_id", "at.offset"))
 
 
 def pack(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFrame:
