@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from mercato.operators import model_store as MS
 from mercato.operators import regression as RG
 from mercato.operators import seasonal_diff as SD
 from mercato.operators import series as S
+from mercato.operators import shared_demand as SH
 from mercato.plans.common import load, materialize
 from mercato.plans.news_jobs import daily_news_sentiment
 from mercato.session import input_key, output_dir, output_root
@@ -317,3 +319,19 @@ def forecast_with_news_sentiment(spark: SparkSession, data_dir: str) -> DataFram
     found = both.select("family", F.col("coefficients")[0].alias("beta"), F.col("coefficients")[1].alias("gamma"),
                         "rmse_base", F.col("rmse").alias("rmse_news"), gain.alias("gain_pct"))
     return materialize_csv(spark, found, f"{output_dir(spark, 'news_forecast')}/comparison")
+
+
+def train_shared_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One demand model learned from all store and family series together, and its forecast of
+    each series' hold-out. The model is saved, forecasts come from the saved copy, and the
+    accuracy per family is written as a table with a header."""
+    split = materialize(spark, SD.split_series(_stored_series(spark, data_dir, STORE_FAMILY), STORE_FAMILY), "shared_demand", "series")
+    out = output_dir(spark, "shared_demand")
+    SH.fit(split, STORE_FAMILY).write().save(f"{out}/model")
+    model = PipelineModel.load(f"{out}/model")
+    SH.forecast(model, split, STORE_FAMILY).write.parquet(f"{out}/forecast")
+    stored = spark.read.parquet(f"{out}/forecast")
+    scores = stored.groupBy("family").agg(
+        M.rmse("sales").alias("rmse"), M.mae("sales").alias("mae"), M.r2("sales").alias("r2"), M.mape("sales").alias("mape"))
+    materialize_csv(spark, scores, f"{out}/metrics")
+    return stored
