@@ -12,6 +12,8 @@ shuffle; it runs unchanged on a streaming DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,23 +21,53 @@ from mercato.functions import lexicon as LX
 from mercato.functions import text as TX
 
 
-def _count_terms(text: Column, terms) -> Column:
+# Default terms of every kind of hit; callers may pass lists of any length instead.
+MARKET_TERMS = {
+    "pos_hits": LX.POSITIVE_TERMS,
+    "neg_hits": LX.NEGATIVE_TERMS,
+    "neu_hits": LX.NEUTRAL_TERMS,
+    "strong_hits": LX.STRONG_POSITIVE_TERMS + LX.STRONG_NEGATIVE_TERMS,
+}
+# With more terms than this, one pass with hash tests takes the place of a search for each term,
+# which would be slower and too deep an expression.
+FEW_TERMS = 200
+# Characters of the pieces in which a text is read; finding a place takes time by its distance
+# from the start.
+PIECE = 128
+
+
+def _terms_in(text: Column, terms: list[str]) -> Column:
+    """The distinct ``terms`` in the text. At every character, the next few are looked up among
+    the terms' beginnings; only where they are known are the terms' lengths tried."""
+    lengths = sorted({len(t) for t in terms})
+    heads = sorted({t[:lengths[0]] for t in terms})
+    pieces = F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / PIECE).cast("int")),
+                         lambda i: F.substring(text, i * PIECE + 1, F.lit(PIECE + lengths[-1] - 1)))
+    places = F.sequence(F.lit(1), F.lit(PIECE))
+
+    def search(piece: Column) -> Column:
+        starts = F.filter(places, lambda i: F.substring(piece, i, F.lit(lengths[0])).isin(heads))
+        words = F.transform(starts, lambda i: F.array(*[F.substring(piece, i, F.lit(n)) for n in lengths]))
+        return F.filter(F.flatten(words), lambda word: word.isin(terms))
+
+    return F.array_distinct(F.flatten(F.transform(pieces, search)))
+
+
+def _count_terms(text: Column, terms: Iterable[str]) -> Column:
+    terms = [t for t in dict.fromkeys(terms) if t]
+    if len(terms) > FEW_TERMS:
+        return F.size(_terms_in(text, terms))
     total = F.lit(0)
     for t in terms:
         total = total + F.when(F.instr(text, t) > 0, F.lit(1)).otherwise(F.lit(0))
     return total.cast("int")
 
 
-def lexicon_hits(lower_text: Column) -> dict[str, Column]:
-    """Distinct positive, negative, neutral and strong terms occurring in the text,
-    word boundaries ignored ('gain' matches inside 'again')."""
+def lexicon_hits(lower_text: Column, terms: Mapping[str, Iterable[str]] = MARKET_TERMS) -> dict[str, Column]:
+    """For every kind of ``terms``, how many distinct ones occur in the text, word boundaries
+    ignored ('gain' matches inside 'again'). Terms are lower-case."""
     t = F.coalesce(lower_text, F.lit(""))
-    return {
-        "pos_hits": _count_terms(t, LX.POSITIVE_TERMS),
-        "neg_hits": _count_terms(t, LX.NEGATIVE_TERMS),
-        "neu_hits": _count_terms(t, LX.NEUTRAL_TERMS),
-        "strong_hits": _count_terms(t, LX.STRONG_POSITIVE_TERMS + LX.STRONG_NEGATIVE_TERMS),
-    }
+    return {kind: _count_terms(t, listed) for kind, listed in terms.items()}
 
 
 class PolarityLexicon:
@@ -111,12 +143,14 @@ def confidence(strong_hits: Column, polarity: Column) -> Column:
 
 
 def label_articles(articles: DataFrame, lexicon: PolarityLexicon,
-                   cols=("title", "description", "content")) -> DataFrame:
+                   cols=("title", "description", "content"),
+                   terms: Mapping[str, Iterable[str]] = MARKET_TERMS) -> DataFrame:
     """The input columns plus ``stock_sentiment``, ``confidence_score`` and
-    ``polarity_score``. Blank combined text is Neutral with zero scores."""
+    ``polarity_score``. Blank combined text is Neutral with zero scores. ``terms`` replaces
+    the default market terms; it has the same four kinds."""
     text = TX.combine_text(cols)
     base = articles.withColumn("_lt", F.lower(text))
-    hits = lexicon_hits(F.col("_lt"))
+    hits = lexicon_hits(F.col("_lt"), terms)
     withp = polarity_columns(base, "_lt", lexicon)
     blank = F.col("_lt") == ""
     pol = F.when(blank, F.lit(0.0)).otherwise(F.col("polarity"))
