@@ -1,10 +1,13 @@
 """Toxic texts, told apart by how well two dictionaries compress them.
 
-From labelled texts, one zstandard dictionary is made of words typical of toxic texts and
-one of the common words of ordinary texts. Each word of a text, with its borders, is a
-window. It is compressed with both, and a window that gets shorter with the toxic dictionary
-by a threshold counts as a hit. A logistic curve turns a text's hits into a score; curve and
-threshold are those that fit the labelled texts best.
+From labelled texts, one zstandard dictionary is made of word beginnings typical of toxic texts
+and one of the common ones of ordinary texts. Each word's beginning in a text is a window. It is
+compressed with both, and a window that gets shorter with the toxic dictionary by a threshold
+counts as a hit. A logistic curve turns a text's hits into a score; curve and threshold are
+those that fit the labelled texts best.
+
+Beginnings catch the forms of a word together. They are written in UTF-16, as a match of a few
+single bytes would save less than the frame around it costs.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.common import settle
@@ -23,18 +26,21 @@ from mercato.llm.common import settle
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # About so many labelled texts are learnt from, whatever the size of the corpus.
 SAMPLE = 20_000
-# A typical toxic word is in this share of the toxic texts, and so many times more often
-# than in ordinary ones.
-LEAST_SHARE, LEAST_LIFT = 0.008, 30
-LEAST_TEXTS = 5
-DICTIONARY_BYTES = 16_384
+# Characters of a window. A shorter word ends in a space.
+WINDOW = 5
+# A typical beginning is so many times more often in toxic texts than in ordinary ones, with a
+# log-likelihood ratio that chance rarely reaches.
+LEAST_LIFT, LEAST_EVIDENCE = 5, 12
+# Beginnings in each dictionary, the most frequent ones if there are more.
+DICTIONARY_WORDS = 4096
 # Thresholds tried, in bytes saved by the toxic dictionary.
-GAINS = range(1, 7)
+GAINS = range(1, 12)
 MEMO = 500_000
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return WORD.findall(text.encode().lower()) if text else []
+def windows_of(text: str | None) -> list[str]:
+    """The beginning of every word of the text."""
+    return [(w.decode() + " ")[:WINDOW] for w in WORD.findall(text.encode().lower())] if text else []
 
 
 class Windows:
@@ -50,22 +56,22 @@ class Windows:
 
         self._toxic, self._ordinary, self._memo = compressor(toxic), compressor(ordinary), {}
 
-    def _gain(self, word: bytes) -> int:
-        known = self._memo.get(word)
+    def _gain(self, start: str) -> int:
+        known = self._memo.get(start)
         if known is None:
             if len(self._memo) > MEMO:
                 self._memo.clear()
-            window = b" " + word + b" "
-            known = self._memo[word] = len(self._ordinary.compress(window)) - len(self._toxic.compress(window))
+            window = f" {start}".encode("utf-16-le")
+            known = self._memo[start] = len(self._ordinary.compress(window)) - len(self._toxic.compress(window))
         return known
 
     def gains(self, text: str | None) -> np.ndarray:
-        """Bytes that the toxic dictionary saves, for every word of the whole text."""
-        return np.array([self._gain(w) for w in words_of(text)], np.int64)
+        """Bytes that the toxic dictionary saves, for every window of the whole text."""
+        return np.array([self._gain(w) for w in windows_of(text)], np.int64)
 
 
 def _features(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(hits)), hits > 0, np.log1p(100 * hits / np.maximum(words, 1))])
+    return np.column_stack([np.ones(len(hits)), hits > 0, np.log1p(hits), np.log1p(100 * hits / np.maximum(words, 1))])
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
@@ -100,30 +106,39 @@ class ToxicityModel:
         return docs.withColumn("score", score_of(F.col(text).cast("string")))
 
 
-def _word_sets(docs: DataFrame) -> DataFrame:
-    """Distinct words of each text and a key that near copies share: the smallest hash of
-    its 3-word runs."""
+def _window_sets(docs: DataFrame) -> DataFrame:
+    """Distinct windows of each text and a key that near copies share: the smallest hash of
+    three in a row."""
     import zlib
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets, keys = [], []
             for text in batch.column(1):
-                w = words_of(text.as_py())
-                sets.append([x.decode() for x in set(w)])
-                keys.append(min((zlib.crc32(b" ".join(w[i:i + 3])) for i in range(max(1, len(w) - 2))), default=0))
+                w = windows_of(text.as_py())
+                sets.append(list(set(w)))
+                keys.append(min((zlib.crc32(" ".join(w[i:i + 3]).encode()) for i in range(max(1, len(w) - 2))), default=0))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.string()))],
-                ["toxic", "copy_key", "words"])
+                ["toxic", "copy_key", "windows"])
 
     return docs.select(F.col("toxic").cast("int"), F.col("text").cast("string")).mapInArrow(
-        work, "toxic int, copy_key long, words array<string>")
+        work, "toxic int, copy_key long, windows array<string>")
 
 
-def _joined(words: list[str]) -> bytes:
-    """Dictionary content; the most common words stand last, where matches are cheapest."""
-    content = (" " + " ".join(words) + " ").encode() if words else b""
-    return content[-DICTIONARY_BYTES:]
+def _joined(starts: list[str]) -> bytes:
+    """Dictionary content; the most common beginnings stand last, where matches are cheapest."""
+    return f" {' '.join(s.strip() for s in reversed(starts))} ".encode("utf-16-le") if starts else b""
+
+
+def _evidence(n_toxic: int, n_ordinary: int) -> Column:
+    """Log-likelihood ratio of the counts ``toxic`` and ``ordinary`` against equal shares."""
+    share = n_toxic / max(1, n_toxic + n_ordinary)
+    used = F.col("toxic") + F.col("ordinary")
+    cells = [(F.col("toxic"), used * share), (F.col("ordinary"), used * (1 - share)),
+             (n_toxic - F.col("toxic"), n_toxic - used * share),
+             (n_ordinary - F.col("ordinary"), n_ordinary - used * (1 - share))]
+    return 2 * sum((F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells), F.lit(0.0))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
@@ -135,18 +150,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     share = min(1.0, sample / max(1, known.count()))
     chosen = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 30)) < int(share * (1 << 30)))
     texts = settle(docs.select("doc_id", "text").join(settle(chosen, "labelled-ids"), "doc_id").select("toxic", "text"), "labelled-texts")
-    sets = settle(_word_sets(texts).dropDuplicates(["toxic", "copy_key"]), "word-sets")
+    sets = settle(_window_sets(texts).dropDuplicates(["toxic", "copy_key"]), "window-sets")
     count = {r["toxic"]: r["count"] for r in sets.groupBy("toxic").count().collect()}
     n_toxic, n_ordinary = count.get(1, 0), count.get(0, 0)
-    used = sets.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+    used = sets.select("toxic", F.explode("windows").alias("start")).groupBy("start").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
-    used = settle(used.filter("toxic + ordinary > 1"), "word-counts")
+    used = settle(used.filter("toxic + ordinary > 1"), "window-counts")
     lift = (F.col("toxic") * max(n_ordinary, 1)) / ((F.col("ordinary") + 1) * max(n_toxic, 1))
-    typical = used.filter((F.col("toxic") >= max(LEAST_TEXTS, LEAST_SHARE * n_toxic)) & (lift >= LEAST_LIFT))
-    pick = [[r["word"] for r in part.orderBy(F.desc(by), "word").limit(DICTIONARY_BYTES // 4).collect()][::-1]
-            for part, by in ((typical, "toxic"), (used, "ordinary"))]
-    bad = set(pick[0])
-    toxic, ordinary = _joined(pick[0]), _joined([w for w in pick[1] if w not in bad])
+    typical = (lift >= LEAST_LIFT) & (_evidence(n_toxic, n_ordinary) >= LEAST_EVIDENCE)
+    toxic, ordinary = (
+        _joined([r["start"] for r in part.orderBy(F.desc(by), "start").limit(DICTIONARY_WORDS).collect()])
+        for part, by in ((used.filter(typical), "toxic"), (used.filter(~typical & (F.col("ordinary") > 0)), "ordinary")))
 
     def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(toxic, ordinary)
