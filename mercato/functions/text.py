@@ -2,7 +2,7 @@
 
 Python's ``str.strip`` and ``str.split`` treat every Unicode white-space character as
 white space, while Spark's ``trim`` removes only spaces and ``\\s`` is ASCII. The
-patterns below name the Unicode white space explicitly so results agree with Python.
+patterns below take in all Unicode white space so results agree with Python.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 # Unicode white space as Python's str.isspace() defines it: ASCII controls 0x09-0x0D and
 # 0x1C-0x1F, space, NEL, NBSP, and the Unicode space separators.
-WS_CLASS = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-WORD_PATTERN = r"[^\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+# \p{Z} stands for all the separators: Java tests it far faster than a list of them.
+WS_CLASS = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]"
+WORD_PATTERN = r"[^\s\p{Z}\x{1c}-\x{1f}\x{85}]+"
 LETTERS_PATTERN = r"\p{L}+"
 
 

@@ -201,8 +201,9 @@ def oversample_minority_classes(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def training_examples(news: DataFrame, max_words: int = MAX_WORDS, min_chars: int = MIN_CHARS) -> DataFrame:
-    text = TX.training_text(max_words=max_words)
-    return news.select("article_id", text.alias("training_text")).filter(F.char_length("training_text") > min_chars)
+    # A filter after the projection would make every text a second time.
+    text = F.filter(F.array(TX.training_text(max_words=max_words)), lambda t: F.char_length(t) > min_chars)
+    return news.select("article_id", F.explode(text).alias("training_text"))
 
 
 def training_text_examples(spark: SparkSession, data_dir: str) -> DataFrame:
