@@ -1,9 +1,10 @@
 """Work that must not grow faster than its tables: uneven files, repeated passes, extra shuffles."""
 
 
+import pytest
 from pyspark.sql import functions as F
 
-from mercato.plans import training_jobs
+from mercato.plans import common, training_jobs
 
 
 def plan(df) -> str:
@@ -17,5 +18,24 @@ def articles(spark, n=400):
         F.concat(F.lit("https://news.example/"), "id").alias("url"))
 
 
+@pytest.fixture
+def one_row_group(spark, tmp_path):
+    """A folder whose news is one row group, read in many splits of which one has rows."""
+    articles(spark).coalesce(1).write.parquet(f"{tmp_path}/news_articles.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    yield str(tmp_path)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def rows_by_split(df):
+    return [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_rows_of_one_row_group_are_spread(spark, one_row_group):
+    raw = spark.read.parquet(f"{one_row_group}/news_articles.parquet")
+    assert raw.rdd.getNumPartitions() > 4 and rows_by_split(raw) == [400]
+    assert max(rows_by_split(common.spread(raw))) <= 200
+
+
 def test_training_text_is_made_once(spark):
     assert plan(training_jobs.training_examples(articles(spark))).count("regexp_extract_all(") == 1
