@@ -59,7 +59,7 @@ def _count_terms(text: Column, terms: Iterable[str]) -> Column:
         return F.size(_terms_in(text, terms))
     total = F.lit(0)
     for t in terms:
-        total = total + F.when(F.instr(text, t) > 0, F.lit(1)).otherwise(F.lit(0))
+        total = total + F.when(F.contains(text, F.lit(t)), F.lit(1)).otherwise(F.lit(0))
     return total.cast("int")
 
 
@@ -150,8 +150,10 @@ def label_articles(articles: DataFrame, lexicon: PolarityLexicon,
     the default market terms; it has the same four kinds."""
     text = TX.combine_text(cols)
     base = articles.withColumn("_lt", F.lower(text))
-    hits = lexicon_hits(F.col("_lt"), terms)
-    withp = polarity_columns(base, "_lt", lexicon)
+    # Columns of their own: the vote reads every count several times.
+    hits = {kind: F.col(f"_{kind}") for kind in terms}
+    counted = base.withColumns({f"_{kind}": found for kind, found in lexicon_hits(F.col("_lt"), terms).items()})
+    withp = polarity_columns(counted, "_lt", lexicon)
     blank = F.col("_lt") == ""
     pol = F.when(blank, F.lit(0.0)).otherwise(F.col("polarity"))
     out = withp.select(

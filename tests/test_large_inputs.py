@@ -4,6 +4,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from mercato.operators import labelling as LB
 from mercato.plans import common, training_jobs
 
 
@@ -39,3 +40,10 @@ def test_rows_of_one_row_group_are_spread(spark, one_row_group):
 
 def test_training_text_is_made_once(spark):
     assert plan(training_jobs.training_examples(articles(spark))).count("regexp_extract_all(") == 1
+
+
+def test_every_market_term_is_searched_once(spark):
+    lexicon = LB.PolarityLexicon(spark.createDataFrame([("good", 0.7, None, "word")], "word string, polarity double, intensity double, kind string"))
+    found = LB.label_articles(articles(spark), lexicon)
+    assert plan(found).count("uptrend") == 1
+    assert found.select("stock_sentiment").distinct().collect() == [("Positive",)]
