@@ -24,7 +24,8 @@ def article_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     # A pattern, as a stream's plain path has to be a folder.
     path = tables.table_path(data_dir, "news_[a]rticles")
     raw = spark.readStream.schema(tables.NEWS_SCHEMA).parquet(path)
-    return tables.conform_news(raw)
+    # One large file may be a single piece to read; its texts are still worked on by all cores.
+    return tables.conform_news(raw).repartition(spark.sparkContext.defaultParallelism)
 
 
 def stream_places(spark: SparkSession, data_dir: str, job: str, sink: str | None, checkpoint: str | None) -> tuple[str, str]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import labelling as LB
 from mercato.plans import common, training_jobs
+from mercato.streaming import news_stream
 
 
 def plan(df) -> str:
@@ -38,6 +39,12 @@ def test_rows_of_one_row_group_are_spread(spark, one_row_group):
     assert max(rows_by_split(common.spread(raw))) <= 200
 
 
+def test_arriving_articles_are_spread(spark, one_row_group):
+    stream = news_stream.article_stream(spark, one_row_group).withColumn("task", F.spark_partition_id())
+    news_stream._run(stream, f"{one_row_group}/rows", f"{one_row_group}/progress")
+    assert spark.read.parquet(f"{one_row_group}/rows").select("task").distinct().count() > 1
+
+
 def test_training_text_is_made_once(spark):
     assert plan(training_jobs.training_examples(articles(spark))).count("regexp_extract_all(") == 1
 
