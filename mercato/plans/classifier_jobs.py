@@ -23,7 +23,7 @@ from mercato.operators import evaluation as EV
 from mercato.operators import sampling as SM
 from mercato.plans import news_jobs as NJ
 from mercato.plans import training_jobs as TJ
-from mercato.plans.common import load, spread
+from mercato.plans.common import load, materialize, spread
 from mercato.session import input_key, output_dir, output_root
 from mercato.sources import tables
 
@@ -209,7 +209,8 @@ def labelled_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sentiment_job(spark: SparkSession, data_dir: str, job: str, metric: str, patience: int,
                    max_tokens: int | None) -> DataFrame:
-    rows = labelled_training_rows(spark, data_dir)
+    # Splitting and augmenting read their rows several times, so these are written first.
+    rows = materialize(spark, labelled_training_rows(spark, data_dir), job, "rows")
     out = output_dir(spark, job)
     split = SM.three_way_split(rows, "article_id", "label", 0.25, 0.3, SEED)
     split.write.mode("overwrite").parquet(f"{out}/split")
@@ -222,6 +223,7 @@ def _sentiment_job(spark: SparkSession, data_dir: str, job: str, metric: str, pa
     # Articles can be fetched twice: no text that is held out may be trained on. Only
     # training rows are augmented; validation and test rows are never copied.
     train_rows = train_rows.join(split.filter(F.col("split") != "train").select("training_text"), "training_text", "left_anti")
+    train_rows = materialize(spark, train_rows, job, "train_rows")
     augmented = SM.oversample(train_rows, "article_id", "label", "training_text", grow=[0, 2], seed=SEED)
     augmented.write.mode("overwrite").parquet(f"{out}/train")
     train_aug = spark.read.parquet(f"{out}/train")

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators import labelling as LB
+from mercato.operators import sampling as SM
+from mercato.plans import classifier_jobs as CJ
 from mercato.plans import common, training_jobs
 from mercato.streaming import news_stream
 
@@ -54,3 +56,20 @@ def test_every_market_term_is_searched_once(spark):
     found = LB.label_articles(articles(spark), lexicon)
     assert plan(found).count("uptrend") == 1
     assert found.select("stock_sentiment").distinct().collect() == [("Positive",)]
+
+
+@pytest.mark.parametrize("job", [CJ.train_sentiment_classifier, CJ.train_accuracy_stopped_classifier])
+def test_training_rows_are_written_before_they_are_split(spark, tmp_path, monkeypatch, job):
+    class Seen(Exception):
+        pass
+
+    def split(rows, *_):
+        raise Seen(plan(rows))
+
+    articles(spark).write.parquet(f"{tmp_path}/news_articles.parquet")
+    spark.createDataFrame([("good", 0.7, None, "word")], "word string, polarity double, intensity double, kind string").write.parquet(
+        f"{tmp_path}/polarity_lexicon.parquet")
+    monkeypatch.setattr(SM, "three_way_split", split)
+    with pytest.raises(Seen) as seen:
+        job(spark, str(tmp_path))
+    assert "regexp" not in str(seen.value) and "Join" not in str(seen.value)
