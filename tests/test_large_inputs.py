@@ -73,3 +73,7 @@ def test_training_rows_are_written_before_they_are_split(spark, tmp_path, monkey
     with pytest.raises(Seen) as seen:
         job(spark, str(tmp_path))
     assert "regexp" not in str(seen.value) and "Join" not in str(seen.value)
+
+
+def test_ranking_sorts_few_texts_at_a_time():
+    assert 2 ** SM.bucket_bits(400_000) >= 8
