@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mercato.functions import text as TX
 from mercato.operators import labelling as LB
 from mercato.operators import sampling as SM
-from mercato.plans.common import load
+from mercato.plans.common import load, materialize
 from mercato.session import output_dir
 from mercato.sources import tables
 
@@ -226,6 +226,8 @@ def mine_sentiment_terms(spark: SparkSession, data_dir: str, least: float = 3.0)
     good, bad = F.col("n_positive") + 1, F.col("n_negative") + 1
     ratio = F.log(good / (totals.get("positive", 0) + 2)) - F.log(bad / (totals.get("negative", 0) + 2))
     found = counts.withColumn("score", ratio / F.sqrt(1 / good + 1 / bad)).filter(F.abs("score") >= least)
+    # Written first: else Spark would test every word of every row, not each term once.
+    found = materialize(spark, found, "mine_sentiment_terms", "scored_terms")
     hits = LB.lexicon_hits(F.col("term"))
     return found.filter((hits["pos_hits"] + hits["neg_hits"] + hits["neu_hits"]) == 0).withColumn(
         "leaning", F.when(F.col("score") > 0, "positive").otherwise("negative"))

@@ -77,3 +77,13 @@ def test_training_rows_are_written_before_they_are_split(spark, tmp_path, monkey
 
 def test_ranking_sorts_few_texts_at_a_time():
     assert 2 ** SM.bucket_bits(400_000) >= 8
+
+
+def test_terms_are_tested_after_counting(spark, tmp_path):
+    rows = articles(spark).select("article_id", F.when(F.col("article_id") % 2 == 0, "positive").otherwise("negative").alias("sentiment"),
+                                  F.lit("firm").alias("title_clean"), F.lit("news").alias("description_clean"),
+                                  F.when(F.col("article_id") % 2 == 0, "splendid growth").otherwise("dreadful").alias("content_clean"))
+    rows.write.parquet(f"{tmp_path}/news_clean.parquet")
+    found = training_jobs.mine_sentiment_terms(spark, str(tmp_path))
+    assert "Generate" not in plan(found)
+    assert {"splendid", "dreadful"} <= {r["term"] for r in found.collect()}
