@@ -16,18 +16,25 @@ from mercato.sources import tables
 SHARE_DAYS = 364
 
 
+def versions_by_day(rows: DataFrame) -> DataFrame:
+    """Per store, family and day, the ``best`` row with sales and the numbers of rows, of
+    versions and of versions with sales. One shuffle, by series, settles copies and corrections."""
+    sold = F.struct("id", "sales", "onpromotion")
+    keys = ["store_nbr", "family", "date"]
+    versions = rows.repartition("store_nbr", "family").groupBy(*keys, "id").agg(
+        F.max(F.when(F.col("sales").isNotNull(), sold)).alias("version"), F.count(F.lit(1)).alias("n"))
+    return versions.groupBy(*keys).agg(
+        F.max("version").alias("best"), F.sum("n").alias("n_rows"), F.count("id").alias("n_versions"),
+        F.count("version.id").alias("n_sold"))
+
+
 def clean_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per store, family and day: of all rows with sales, that with the highest id,
     as corrections arrive later. Families are spelt in upper case without outer white space.
     Rows without sales go to a quarantine table, and a report counts what was left out."""
     rows = load(spark, data_dir, "sales_history").withColumn("family", F.upper(TX.strip_ws("family")))
     sold = F.col("sales").isNotNull()
-    # Copies share an id and so a day; one shuffle settles copies and corrections.
-    days = rows.groupBy("store_nbr", "family", "date").agg(
-        F.max(F.when(sold, F.struct("id", "sales", "onpromotion"))).alias("best"),
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("id").alias("n_versions"),
-        F.count_distinct(F.when(sold, F.col("id"))).alias("n_sold"))
-    days = materialize(spark, days, "clean_sales_history", "days")
+    days = materialize(spark, versions_by_day(rows), "clean_sales_history", "days")
     out = output_dir(spark, "clean_sales_history")
     rows.filter(~sold).dropDuplicates(["id"]).write.parquet(f"{out}/quarantine")
     tables.write_report(days.agg(

@@ -1,5 +1,6 @@
 """Work that must not grow faster than its tables: uneven files, repeated passes, extra shuffles."""
 
+import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from mercato.operators import labelling as LB
 from mercato.operators import sampling as SM
 from mercato.plans import classifier_jobs as CJ
-from mercato.plans import common, training_jobs
+from mercato.plans import common, stock_jobs, training_jobs
 from mercato.streaming import news_stream
 
 
@@ -87,3 +88,16 @@ def test_terms_are_tested_after_counting(spark, tmp_path):
     found = training_jobs.mine_sentiment_terms(spark, str(tmp_path))
     assert "Generate" not in plan(found)
     assert {"splendid", "dreadful"} <= {r["term"] for r in found.collect()}
+
+
+def sales(spark, rows):
+    return spark.createDataFrame(rows, "id long, date date, store_nbr int, family string, sales double, onpromotion long")
+
+
+def test_copies_and_corrections_take_one_shuffle(spark):
+    day = datetime.date(2023, 1, 1)
+    days = stock_jobs.versions_by_day(sales(spark, [
+        (1, day, 1, "EGGS", 5.0, 0), (1, day, 1, "EGGS", 5.0, 0), (2, day, 1, "EGGS", 6.0, 1), (3, day, 1, "EGGS", None, 0)]))
+    assert "Expand" not in plan(days) and plan(days).count("Exchange") == 1
+    r = days.first()
+    assert (tuple(r["best"]), r["n_rows"], r["n_versions"], r["n_sold"]) == ((2, 6.0, 1), 4, 3, 2)
