@@ -86,7 +86,8 @@ def reorder_levels(spark: SparkSession, data_dir: str, days: int = 364, span: in
     first = F.greatest(F.min("date"), F.date_sub(F.lit(end), days - 1))
     series = clean.groupBy(*keys).agg(first.alias("first")).filter(F.date_add("first", span - 1) <= F.lit(end))
     calendar = series.select(*keys, F.posexplode(F.sequence("first", F.lit(end))).alias("day", "date"))
-    daily = calendar.join(clean, [*keys, "date"], "left").fillna({"sales": 0.0})
+    recent = clean.filter(F.col("date") > F.date_sub(F.lit(end), days))
+    daily = calendar.join(recent, [*keys, "date"], "left").fillna({"sales": 0.0})
     last_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(1 - span, 0)
     weeks = daily.withColumn("demand", F.sum("sales").over(last_days)).filter(F.col("day") >= span - 1)
     weeks = weeks.withColumns({
