@@ -108,17 +108,17 @@ def suspected_stock_outs(spark: SparkSession, data_dir: str, recent: int = 8, le
     estimates the sales lost on each day."""
     keys = ["store_nbr", "family"]
     rows = clean_sales_history(spark, data_dir).select(*keys, "date", "sales").withColumn("sold", F.col("sales") > 0)
-    open_days = rows.filter("sold").select("store_nbr", "date").distinct().withColumn("open", F.lit(True))
+    open_days = rows.filter("sold").select("store_nbr", "date").distinct()
     in_order = Window.partitionBy(*keys).orderBy("date")
     with_sales = Window.partitionBy(*keys, "sold").orderBy("date").rowsBetween(1 - recent, 0)
     mean = F.when(F.col("sold") & (F.count("sales").over(with_sales) == recent), F.avg("sales").over(with_sales))
-    rows = rows.withColumn("mean", mean)
+    # All windows over whole series use this one shuffle.
+    rows = rows.repartition(*keys).withColumn("mean", mean)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("expected", F.last("mean", ignorenulls=True).over(earlier)).join(open_days, ["store_nbr", "date"], "left")
-    suspect = (F.col("sales") == 0) & F.col("open").isNotNull() & (F.col("expected") >= least)
-    rows = rows.withColumn("suspect", F.coalesce(suspect, F.lit(False)))
-    # Rows that aren't suspect part the spells.
-    rows = rows.withColumn("spell", F.count_if(~F.col("suspect")).over(in_order)).filter("suspect")
+    rows = rows.withColumns({"expected": F.last("mean", ignorenulls=True).over(earlier), "place": F.row_number().over(in_order)})
+    suspects = rows.filter((F.col("sales") == 0) & (F.col("expected") >= least)).join(open_days, ["store_nbr", "date"], "left_semi")
+    # Places without a gap make a spell.
+    rows = suspects.withColumn("spell", F.col("place") - F.row_number().over(in_order))
     spells = rows.groupBy(*keys, "spell").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).cast("int").alias("n_days"),
         F.first("expected").alias("expected"))

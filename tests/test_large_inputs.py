@@ -101,3 +101,15 @@ def test_copies_and_corrections_take_one_shuffle(spark):
     assert "Expand" not in plan(days) and plan(days).count("Exchange") == 1
     r = days.first()
     assert (tuple(r["best"]), r["n_rows"], r["n_versions"], r["n_sold"]) == ((2, 6.0, 1), 4, 3, 2)
+
+
+def test_stock_outs_shuffle_whole_series_once(spark, tmp_path):
+    start = datetime.date(2023, 1, 1)
+    rows = [(100 * f + d, start + datetime.timedelta(d), 1, family, 0.0 if f == 0 and d in (10, 11, 14) else 9.0, 0)
+            for f, family in enumerate(("EGGS", "MILK")) for d in range(20)]
+    sales(spark, rows).write.parquet(f"{tmp_path}/sales_history.parquet")
+    spells = stock_jobs.suspected_stock_outs(spark, str(tmp_path))
+    before_windows = plan(spells).split("Window")[-1]
+    assert plan(spells).count("Exchange hashpartitioning(store_nbr") + plan(spells).count("Exchange hashpartitioning(family") <= 4
+    assert before_windows.count("Exchange") >= 1
+    assert sorted((r["first_date"].day, r["n_days"], r["lost_sales"]) for r in spells.collect()) == [(11, 2, 18.0), (15, 1, 9.0)]
