@@ -23,8 +23,11 @@ def _c(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove Unicode white space from both ends only."""
-    return F.regexp_replace(_c(c), rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    """Remove Unicode white space from both ends only. The pattern tries every space of a text,
+    so it is left out where neither end is one."""
+    text = _c(c)
+    ends = F.concat(F.left(text, F.lit(1)), F.right(text, F.lit(1)))
+    return F.when(ends.rlike(WS_CLASS), F.regexp_replace(text, rf"^{WS_CLASS}+|{WS_CLASS}+$", "")).otherwise(text)
 
 
 def words(c) -> Column:

@@ -57,13 +57,16 @@ def article_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("article_id", "polarity", "n_scored")
 
 
-def labelled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every article with its lexicon label, confidence and polarity.
+def labelled_articles(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The id of every article with its lexicon label, confidence and polarity, and with those
+    of its own ``columns`` that the job needs.
 
     The labels are written once under the job's output folder and read back, so
     reports that filter or aggregate them reuse the stored rows instead of
-    re-running the text scoring inside their own plans."""
+    re-running the text scoring inside their own plans. Texts that no one reads are not
+    stored, and jobs take other columns from here too, as the articles' file is slow to read."""
     labelled = LB.label_articles(load(spark, data_dir, "news_articles"), lexicon_from(spark, data_dir))
+    labelled = labelled.select("article_id", *columns, "stock_sentiment", "confidence_score", "polarity_score")
     out = output_dir(spark, "labelled_articles")
     labelled.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -151,7 +154,7 @@ def title_previews(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_confidence_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles labelled with confidence of at least 0.7, with a title preview and
     their number on every row."""
-    labelled = labelled_articles(spark, data_dir)
+    labelled = labelled_articles(spark, data_dir, "title")
     high = labelled.filter(F.col("confidence_score") >= HIGH_CONFIDENCE).select(
         "article_id", "stock_sentiment", "confidence_score", TX.ellipsize("title", 50).alias("title_preview")
     )
@@ -197,8 +200,9 @@ def daily_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles, labels and mean polarity per day of publication. An article that was
     fetched again counts once, as first fetched; those without a day are counted in a report."""
     facts = F.struct("publishedAt", "stock_sentiment", "polarity_score")
-    fetched = load(spark, data_dir, "news_articles").select("article_id", "url", "publishedAt")
-    labels = labelled_articles(spark, data_dir).select("article_id", "stock_sentiment", "polarity_score")
+    labelled = labelled_articles(spark, data_dir, "url", "publishedAt")
+    fetched = labelled.select("article_id", "url", "publishedAt")
+    labels = labelled.select("article_id", "stock_sentiment", "polarity_score")
     articles = fetched.join(labels, "article_id").groupBy("url").agg(F.min_by(facts, "article_id").alias("a")).select("a.*")
     counts = [F.count_if(F.col("stock_sentiment") == label).alias(f"n_{label.lower()}")
               for label in ("Positive", "Neutral", "Negative")]
@@ -213,9 +217,10 @@ def daily_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_news_digest(spark: SparkSession, data_dir: str, most: int = 3) -> DataFrame:
     """For each day, the positive and the negative articles with the strongest wording, as
     short title previews. An article that was fetched again counts once, as first fetched."""
-    fetched = load(spark, data_dir, "news_articles").groupBy("url").agg(
+    labelled = labelled_articles(spark, data_dir, "url", "title", "publishedAt")
+    fetched = labelled.groupBy("url").agg(
         F.min_by(F.struct("article_id", "title", "publishedAt"), "article_id").alias("a")).select("a.*")
-    labels = labelled_articles(spark, data_dir).filter("stock_sentiment != 'Neutral'")
+    labels = labelled.filter("stock_sentiment != 'Neutral'")
     labels = labels.select("article_id", "stock_sentiment", "confidence_score", "polarity_score")
     rows = fetched.join(labels, "article_id").withColumn("day", written_day()).filter("day is not null")
     # Equal means can differ in their last digits.
