@@ -72,18 +72,30 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 class Adam:
-    """Steps of even size, whatever the scale of each weight's gradients."""
+    """Steps of even size, whatever the scale of each weight's gradients. The weights are many
+    and the steps short, so all work is done in place."""
 
     def __init__(self, params: list[np.ndarray], lr: float, b1: float = 0.9, b2: float = 0.999):
         self.params, self.lr, self.b1, self.b2, self.t = params, lr, b1, b2, 0
-        self.means, self.squares = ([np.zeros_like(p) for p in params] for _ in range(2))
+        self.means, self.squares, self.spare, self.scale = ([np.zeros_like(p) for p in params] for _ in range(4))
 
     def step(self, gradients: list[np.ndarray]) -> None:
         self.t += 1
-        for p, g, m, v in zip(self.params, gradients, self.means, self.squares):
-            m += (1 - self.b1) * (g - m)
-            v += (1 - self.b2) * (g * g - v)
-            p -= self.lr * m / (1 - self.b1 ** self.t) / (np.sqrt(v / (1 - self.b2 ** self.t)) + 1e-8)
+        for p, g, m, v, x, scale in zip(self.params, gradients, self.means, self.squares, self.spare, self.scale):
+            np.subtract(g, m, out=x)
+            x *= 1 - self.b1
+            m += x
+            np.multiply(g, g, out=x)
+            x -= v
+            x *= 1 - self.b2
+            v += x
+            np.divide(v, 1 - self.b2 ** self.t, out=scale)
+            np.sqrt(scale, out=scale)
+            scale += 1e-8
+            np.multiply(m, self.lr, out=x)
+            x /= 1 - self.b1 ** self.t
+            x /= scale
+            p -= x
 
 
 def focal_gradient(p: np.ndarray, y: np.ndarray, alpha: float, gamma: float) -> tuple[np.ndarray, float]:

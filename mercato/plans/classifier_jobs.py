@@ -199,8 +199,9 @@ def train_focal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training text of each article with its lexicon label coded 0..2."""
-    texts = TJ.training_examples(load(spark, data_dir, "news_articles"))
-    labels = NJ.labelled_articles(spark, data_dir).select("article_id", "stock_sentiment")
+    labelled = NJ.labelled_articles(spark, data_dir, "title", "description", "content")
+    texts = TJ.training_examples(labelled)
+    labels = labelled.select("article_id", "stock_sentiment")
     code = F.lit(None).cast("int")
     for k, v in NEWS_LABELS.items():
         code = F.when(F.col("stock_sentiment") == k, F.lit(v)).otherwise(code)
