@@ -73,29 +73,38 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 class Adam:
     """Steps of even size, whatever the scale of each weight's gradients. The weights are many
-    and the steps short, so all work is done in place."""
+    and the steps short, so all work is done in place, on blocks that stay in the processor's cache."""
+
+    BLOCK = 16_384
 
     def __init__(self, params: list[np.ndarray], lr: float, b1: float = 0.9, b2: float = 0.999):
         self.params, self.lr, self.b1, self.b2, self.t = params, lr, b1, b2, 0
-        self.means, self.squares, self.spare, self.scale = ([np.zeros_like(p) for p in params] for _ in range(4))
+        self.means, self.squares = ([np.zeros_like(p) for p in params] for _ in range(2))
+        self.spare, self.scale = np.empty(self.BLOCK), np.empty(self.BLOCK)
 
     def step(self, gradients: list[np.ndarray]) -> None:
         self.t += 1
-        for p, g, m, v, x, scale in zip(self.params, gradients, self.means, self.squares, self.spare, self.scale):
-            np.subtract(g, m, out=x)
-            x *= 1 - self.b1
-            m += x
-            np.multiply(g, g, out=x)
-            x -= v
-            x *= 1 - self.b2
-            v += x
-            np.divide(v, 1 - self.b2 ** self.t, out=scale)
-            np.sqrt(scale, out=scale)
-            scale += 1e-8
-            np.multiply(m, self.lr, out=x)
-            x /= 1 - self.b1 ** self.t
-            x /= scale
-            p -= x
+        for arrays in zip(self.params, gradients, self.means, self.squares):
+            flat = [a.reshape(-1) for a in arrays]
+            for at in range(0, len(flat[0]), self.BLOCK):
+                self._update(*(a[at:at + self.BLOCK] for a in flat))
+
+    def _update(self, p: np.ndarray, g: np.ndarray, m: np.ndarray, v: np.ndarray) -> None:
+        x, scale = self.spare[:len(p)], self.scale[:len(p)]
+        np.subtract(g, m, out=x)
+        x *= 1 - self.b1
+        m += x
+        np.multiply(g, g, out=x)
+        x -= v
+        x *= 1 - self.b2
+        v += x
+        np.divide(v, 1 - self.b2 ** self.t, out=scale)
+        np.sqrt(scale, out=scale)
+        scale += 1e-8
+        np.multiply(m, self.lr, out=x)
+        x /= 1 - self.b1 ** self.t
+        x /= scale
+        p -= x
 
 
 def focal_gradient(p: np.ndarray, y: np.ndarray, alpha: float, gamma: float) -> tuple[np.ndarray, float]:
@@ -109,6 +118,16 @@ def focal_gradient(p: np.ndarray, y: np.ndarray, alpha: float, gamma: float) ->
     return g * scale[:, None], float(np.sum(alpha * (1 - pt) ** gamma * ce))
 
 
+def weight_gradient(r: np.ndarray, c: np.ndarray, v: np.ndarray, g: np.ndarray, w: np.ndarray, l2: float) -> np.ndarray:
+    """Mean gradient by each weight from the gradients ``g`` by each row's logits, with decay."""
+    f, k = w.shape
+    places = c[:, None] * k + np.arange(k)
+    found = np.bincount(places.ravel(), weights=(v[:, None] * g[r]).ravel(), minlength=f * k).reshape(f, k)
+    found /= len(g)
+    found += l2 * w
+    return found
+
+
 class FocalSoftmax:
     """Softmax classifier over hashed features trained under focal loss
     ``alpha (1 - p)^gamma (-ln p)``."""
@@ -143,8 +162,7 @@ class FocalSoftmax:
                     part = rows.iloc[at:at + size]
                     r, c, v, n = _design(part["_ids"], f)
                     g, lost = focal_gradient(_softmax(_logits(r, c, v, n, w, b)), part[label].to_numpy().astype(int), alpha, gamma)
-                    by_feature = [np.bincount(c, weights=v * g[r, j], minlength=f) for j in range(k)]
-                    adam.step([np.stack(by_feature, axis=1) / n + l2 * w, g.mean(axis=0)])
+                    adam.step([weight_gradient(r, c, v, g, w, l2), g.mean(axis=0)])
                     loss, n_rows = loss + lost, n_rows + n
             if n_rows:
                 yield pd.DataFrame({"model": [(n_rows * np.vstack([w, b])).tobytes()], "loss": [loss], "n": [n_rows]})

@@ -2,9 +2,11 @@
 
 import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mercato.operators import classify as CL
 from mercato.operators import labelling as LB
 from mercato.operators import sampling as SM
 from mercato.plans import classifier_jobs as CJ
@@ -76,6 +78,28 @@ def test_training_rows_are_written_before_they_are_split(spark, tmp_path, monkey
     assert "regexp" not in str(seen.value) and "Join" not in str(seen.value)
 
 
+def test_weights_are_updated_in_blocks_of_bounded_size():
+    draw = np.random.default_rng(3)
+    start, gradients = draw.normal(size=(20_000, 3)), draw.normal(size=(2, 20_000, 3))
+    weights, plain = start.copy(), start.copy()
+    adam = CL.Adam([weights], 0.1)
+    mean, square = np.zeros_like(start), np.zeros_like(start)
+    for t, g in enumerate(gradients, 1):
+        adam.step([g])
+        mean, square = 0.9 * mean + 0.1 * g, 0.999 * square + 0.001 * g * g
+        plain -= 0.1 * mean / (1 - 0.9 ** t) / (np.sqrt(square / (1 - 0.999 ** t)) + 1e-8)
+    assert np.allclose(weights, plain, rtol=1e-9, atol=1e-12)
+    assert np.size(adam.spare) < weights.size and np.size(adam.scale) < weights.size
+
+
+def test_gradient_by_weight_adds_up_the_rows():
+    r, c, v = np.array([0, 0, 1]), np.array([2, 0, 2]), np.array([1.0, 2.0, 3.0])
+    g, w = np.array([[1.0, -1.0], [0.5, 2.0]]), np.ones((4, 2))
+    dense = np.zeros((2, 4))
+    dense[r, c] = v
+    assert np.allclose(CL.weight_gradient(r, c, v, g, w, 0.1), dense.T @ g / 2 + 0.1)
+
+
 def test_ranking_sorts_few_texts_at_a_time():
     assert 2 ** SM.bucket_bits(400_000) >= 8
 
