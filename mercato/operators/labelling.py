@@ -12,6 +12,7 @@ shuffle; it runs unchanged on a streaming DataFrame.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -53,21 +54,39 @@ def _terms_in(text: Column, terms: list[str]) -> Column:
     return F.array_distinct(F.flatten(F.transform(pieces, search)))
 
 
-def _count_terms(text: Column, terms: Iterable[str]) -> Column:
+def distinct_words(tokens: Column) -> Column:
+    """Every different letter run of a text once, with spaces between."""
+    return F.array_join(F.array_distinct(tokens), " ")
+
+
+def _has_term(text: Column, words: Column | None, term: str) -> Column:
+    """Whether the term is in the text. Its letters stand together inside some word, so the much
+    shorter list of different words is searched first, and decides if the term is all letters."""
+    part = max(re.findall("[a-z]+", term), key=len, default="")
+    if words is None or not part:
+        return F.contains(text, F.lit(term))
+    found = F.contains(words, F.lit(part))
+    return found if part == term else found & F.contains(text, F.lit(term))
+
+
+def _count_terms(text: Column, words: Column | None, terms: Iterable[str]) -> Column:
     terms = [t for t in dict.fromkeys(terms) if t]
     if len(terms) > FEW_TERMS:
         return F.size(_terms_in(text, terms))
     total = F.lit(0)
     for t in terms:
-        total = total + F.when(F.contains(text, F.lit(t)), F.lit(1)).otherwise(F.lit(0))
+        total = total + F.when(_has_term(text, words, t), F.lit(1)).otherwise(F.lit(0))
     return total.cast("int")
 
 
-def lexicon_hits(lower_text: Column, terms: Mapping[str, Iterable[str]] = MARKET_TERMS) -> dict[str, Column]:
+def lexicon_hits(lower_text: Column, terms: Mapping[str, Iterable[str]] = MARKET_TERMS,
+                 words: Column | None = None) -> dict[str, Column]:
     """For every kind of ``terms``, how many distinct ones occur in the text, word boundaries
-    ignored ('gain' matches inside 'again'). Terms are lower-case."""
+    ignored ('gain' matches inside 'again'). Terms are lower-case. The search is faster with
+    the text's ``distinct_words``, if a column holds them."""
     t = F.coalesce(lower_text, F.lit(""))
-    return {kind: _count_terms(t, listed) for kind, listed in terms.items()}
+    w = None if words is None else F.coalesce(words, F.lit(""))
+    return {kind: _count_terms(t, w, listed) for kind, listed in terms.items()}
 
 
 class PolarityLexicon:
@@ -93,12 +112,16 @@ class PolarityLexicon:
 
 
 def polarity_columns(df: DataFrame, lower_text: str, lex: PolarityLexicon) -> DataFrame:
-    """Add ``polarity`` (mean of the scoring tokens, 0 when none) and ``n_scored``.
+    """Add ``polarity`` (mean of the scoring tokens, 0 when none) and ``n_scored``."""
+    return _polarity_of_tokens(df.withColumn("_tok", TX.letter_tokens(F.col(lower_text))), lex)
+
+
+def _polarity_of_tokens(staged: DataFrame, lex: PolarityLexicon) -> DataFrame:
+    """``polarity`` and ``n_scored`` in place of the tokens in ``_tok``.
 
     Every token is only tested for being an opinion word; values are looked up for those
     found and the one or two tokens before them. A word without a polarity is no score."""
     tok = F.col("_tok")
-    staged = df.withColumn("_tok", TX.letter_tokens(F.col(lower_text)))
     n = F.size(tok)
     positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
     words = F.filter(positions, lambda i: lex.has(F.element_at(tok, i), "word"))
@@ -149,11 +172,12 @@ def label_articles(articles: DataFrame, lexicon: PolarityLexicon,
     ``polarity_score``. Blank combined text is Neutral with zero scores. ``terms`` replaces
     the default market terms; it has the same four kinds."""
     text = TX.combine_text(cols)
-    base = articles.withColumn("_lt", F.lower(text))
+    base = articles.withColumn("_lt", F.lower(text)).withColumn("_tok", TX.letter_tokens(F.col("_lt")))
+    base = base.withColumn("_words", distinct_words(F.col("_tok")))
     # Columns of their own: the vote reads every count several times.
     hits = {kind: F.col(f"_{kind}") for kind in terms}
-    counted = base.withColumns({f"_{kind}": found for kind, found in lexicon_hits(F.col("_lt"), terms).items()})
-    withp = polarity_columns(counted, "_lt", lexicon)
+    counted = base.withColumns({f"_{kind}": found for kind, found in lexicon_hits(F.col("_lt"), terms, F.col("_words")).items()})
+    withp = _polarity_of_tokens(counted, lexicon)
     blank = F.col("_lt") == ""
     pol = F.when(blank, F.lit(0.0)).otherwise(F.col("polarity"))
     out = withp.select(

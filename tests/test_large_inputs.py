@@ -61,6 +61,20 @@ def test_every_market_term_is_searched_once(spark):
     assert found.select("stock_sentiment").distinct().collect() == [("Positive",)]
 
 
+def test_terms_are_searched_in_the_different_words_of_a_text(spark):
+    """Also inside words, over several words, and next to signs and letters of other alphabets."""
+    texts = ["again and again", "target price up", "target price, up", "target up price up", "éuptrendé buy2sell", "strong  buy", "",
+             "beat expectations beat expectations", "record-earnings rise"]
+    rows = spark.createDataFrame([(t, t) for t in texts], "title string, content string")
+    tokens = F.regexp_extract_all("title", F.lit(r"\p{L}+"), 0)
+    rows = rows.withColumn("words", LB.distinct_words(tokens))
+    kinds = {"hits": [*LB.MARKET_TERMS["pos_hits"], *LB.MARKET_TERMS["strong_hits"], "y2s", "2", "é"]}
+    found = rows.select("title", LB.lexicon_hits(F.col("title"), kinds, F.col("words"))["hits"].alias("n")).collect()
+    assert {r["title"]: r["n"] for r in found} == {t: sum(term in t for term in set(kinds["hits"])) for t in texts}
+    lexicon = LB.PolarityLexicon(spark.createDataFrame([("good", 0.7, None, "word")], "word string, polarity double, intensity double, kind string"))
+    assert "array_distinct" in plan(LB.label_articles(articles(spark), lexicon))
+
+
 @pytest.mark.parametrize("job", [CJ.train_sentiment_classifier, CJ.train_accuracy_stopped_classifier])
 def test_training_rows_are_written_before_they_are_split(spark, tmp_path, monkeypatch, job):
     class Seen(Exception):
