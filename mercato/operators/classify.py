@@ -45,9 +45,10 @@ def _design(ids_series: pd.Series, n_features: int):
     lengths = np.fromiter((0 if a is None else len(a) for a in ids_series), dtype=np.int64, count=len(ids_series))
     if lengths.sum() == 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), len(ids_series)
-    cols = np.concatenate([np.asarray(a, dtype=np.int64) for a in ids_series if a is not None and len(a)])
-    rows = np.repeat(np.arange(len(ids_series)), lengths)
-    key = rows * n_features + cols
+    cols = np.concatenate([a for a in ids_series if a is not None and len(a)])
+    # Short numbers sort faster.
+    size = np.int32 if len(ids_series) * n_features < 2 ** 31 else np.int64
+    key = np.repeat(np.arange(len(ids_series), dtype=size) * size(n_features), lengths) + cols.astype(size)
     uniq, counts = np.unique(key, return_counts=True)
     r = uniq // n_features
     c = uniq % n_features

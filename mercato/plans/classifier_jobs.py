@@ -199,8 +199,8 @@ def train_focal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training text of each article with its lexicon label coded 0..2."""
-    labelled = NJ.labelled_articles(spark, data_dir, "title", "description", "content")
-    texts = TJ.training_examples(labelled)
+    labelled = NJ.labelled_articles(spark, data_dir, TJ.training_example().alias("training_text"))
+    texts = labelled.filter(F.col("training_text").isNotNull()).select("article_id", "training_text")
     labels = labelled.select("article_id", "stock_sentiment")
     code = F.lit(None).cast("int")
     for k, v in NEWS_LABELS.items():

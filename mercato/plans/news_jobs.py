@@ -57,9 +57,9 @@ def article_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("article_id", "polarity", "n_scored")
 
 
-def labelled_articles(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def labelled_articles(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
     """The id of every article with its lexicon label, confidence and polarity, and with those
-    of its own ``columns`` that the job needs.
+    of its own ``columns``, or texts made of them, that the job needs.
 
     The labels are written once under the job's output folder and read back, so
     reports that filter or aggregate them reuse the stored rows instead of

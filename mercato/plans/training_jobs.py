@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import text as TX
@@ -200,10 +200,19 @@ def oversample_minority_classes(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def _long_enough_text(max_words: int, min_chars: int) -> Column:
+    """An array of the article's training text, or of nothing if it is too short to learn from.
+    A condition on the text itself would make every text a second time."""
+    return F.filter(F.array(TX.training_text(max_words=max_words)), lambda t: F.char_length(t) > min_chars)
+
+
+def training_example(max_words: int = MAX_WORDS, min_chars: int = MIN_CHARS) -> Column:
+    """An article's training text; null if it is too short."""
+    return F.get(_long_enough_text(max_words, min_chars), F.lit(0))
+
+
 def training_examples(news: DataFrame, max_words: int = MAX_WORDS, min_chars: int = MIN_CHARS) -> DataFrame:
-    # A filter after the projection would make every text a second time.
-    text = F.filter(F.array(TX.training_text(max_words=max_words)), lambda t: F.char_length(t) > min_chars)
-    return news.select("article_id", F.explode(text).alias("training_text"))
+    return news.select("article_id", F.explode(_long_enough_text(max_words, min_chars)).alias("training_text"))
 
 
 def training_text_examples(spark: SparkSession, data_dir: str) -> DataFrame:

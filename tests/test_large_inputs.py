@@ -75,6 +75,16 @@ def test_terms_are_searched_in_the_different_words_of_a_text(spark):
     assert "array_distinct" in plan(LB.label_articles(articles(spark), lexicon))
 
 
+def test_training_rows_are_made_without_storing_whole_articles(spark, tmp_path):
+    articles(spark).write.parquet(f"{tmp_path}/news_articles.parquet")
+    spark.createDataFrame([("good", 0.7, None, "word")], "word string, polarity double, intensity double, kind string").write.parquet(
+        f"{tmp_path}/polarity_lexicon.parquet")
+    rows = CJ.labelled_training_rows(spark, str(tmp_path))
+    stored = {c for file in rows.inputFiles() for c in spark.read.parquet(file).columns}
+    assert "training_text" in stored and "content" not in stored
+    assert rows.count() == 400 and rows.filter("label = 2 and training_text like 'Shares gain A good day Profit of firm %'").count() == 400
+
+
 @pytest.mark.parametrize("job", [CJ.train_sentiment_classifier, CJ.train_accuracy_stopped_classifier])
 def test_training_rows_are_written_before_they_are_split(spark, tmp_path, monkeypatch, job):
     class Seen(Exception):
